@@ -6,6 +6,8 @@ it with :func:`failed` to flag non-NULL input that came out NULL.
 
 from __future__ import annotations
 
+import decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,7 +28,8 @@ def fit_decimal(value: Column, precision: int, scale: int) -> Column:
     ``value`` must already be a decimal.
     """
     rounded = F.round(value, scale)
-    limit = F.lit(10 ** (precision - scale)).cast(T.DecimalType(38, 0))
+    # A narrow literal: comparing two 38-digit decimals would drop the scale.
+    limit = F.lit(decimal.Decimal(10 ** (precision - scale)))
     return F.when(F.abs(rounded) < limit, rounded.cast(T.DecimalType(precision, scale)))
 
 
@@ -46,7 +49,7 @@ def integer_from_text(c: Column | str, dtype: T.DataType = T.LongType()) -> Colu
 def date_from_text(c: Column | str) -> Column:
     """Parse a real calendar date written yyyy-MM-dd."""
     text = _col(c)
-    return F.when(text.rlike(DATE_TEXT), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(DATE_TEXT), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def timestamp_from_text(c: Column | str) -> Column:
