@@ -41,15 +41,20 @@ def read_bucketed(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def merge_into(spark: SparkSession, path: str, changes: DataFrame, keys: Sequence[str],
-               combine: Callable[[DataFrame, DataFrame], DataFrame], buckets: int) -> None:
+               combine: Callable[[DataFrame, DataFrame], DataFrame], buckets: int,
+               touched_keys: DataFrame | None = None) -> None:
     """Merge ``changes`` into the bucketed table at ``path``.
 
     ``combine(old, new)`` gets the stored rows of the touched buckets and the
     changes, both without the bucket column, and returns every row those
-    buckets must hold afterwards.
+    buckets must hold afterwards. ``touched_keys`` names keys whose rows may
+    change without a new row (deletes); by default the changes' keys.
     """
-    keyed = changes.withColumn(BUCKET, bucket_of(keys, buckets))
-    touched = [r[0] for r in keyed.select(BUCKET).distinct().collect()]
+    key_rows = changes.select(*keys)
+    if touched_keys is not None:
+        key_rows = key_rows.unionByName(touched_keys.select(*keys))
+    touched = [r[0] for r in key_rows.select(bucket_of(keys, buckets).alias(BUCKET))
+               .distinct().collect()]
     if not touched:
         return
     if path_exists(spark, path):
