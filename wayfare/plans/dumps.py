@@ -59,7 +59,7 @@ def typed_positional(fields: Column, spec_columns) -> tuple[list[Column], Column
 
 def flight_tuples_with_ids(lines: DataFrame) -> DataFrame:
     """Single-line flight tuples with 13 fields, typed, with ``converts``."""
-    rows = dumps.ingest_rows(lines).where((F.col("table_name") == "flights")
+    rows = dumps.as_text(lines).rows.where((F.col("table_name") == "flights")
                                           & (F.size("fields") == len(FLIGHT_COLUMNS)))
     typed, ok = typed_positional(F.col("fields"), TABLES["flights"].columns)
     return rows.select("file_name", "line_no", "tuple_no", *typed, ok.alias("converts"))
@@ -71,7 +71,7 @@ def flights_without_ids(lines: DataFrame) -> DataFrame:
     Listed columns take their typed value (an explicit NULL stays NULL);
     omitted columns take their declared defaults.
     """
-    batches = dumps.ingest_batches(lines).where(
+    batches = dumps.as_text(lines).batches.where(
         (F.col("table_name") == "flights")
         & ~F.map_contains_key("field_map", "fli_id"))
     cols = []
@@ -85,7 +85,7 @@ def flights_without_ids(lines: DataFrame) -> DataFrame:
 
 def flight_high_water_mark(lines: DataFrame, flights: DataFrame) -> int:
     """Largest flight id in the table and in dump tuples that carry ids."""
-    rows = dumps.ingest_rows(lines).where(F.col("table_name") == "flights")
+    rows = dumps.as_text(lines).rows.where(F.col("table_name") == "flights")
     in_dumps = rows.select(integer_from_text(F.element_at("fields", 1)).alias("id"))
     top = (flights.select(F.col("fli_id").alias("id")).unionByName(in_dumps)
            .agg(F.max("id")).collect()[0][0])
@@ -116,7 +116,7 @@ HOTEL_TEXT_LIMITS = {"hot_price_currency": 6, "hot_address": 50, "hot_telephone_
 
 def hotel_candidates(lines: DataFrame, hotels: DataFrame, cities: DataFrame) -> DataFrame:
     """Hotel tuples with their typed values and the first rule each breaks (or NULL)."""
-    rows = dumps.ingest_rows(lines).where((F.col("table_name") == "hotels")
+    rows = dumps.as_text(lines).rows.where((F.col("table_name") == "hotels")
                                           & (F.size("fields") == len(HOTEL_COLUMNS)))
 
     def f(i: int) -> Column:
@@ -161,7 +161,7 @@ def append_hotels(lines: DataFrame, hotels: DataFrame, cities: DataFrame):
 
 def customers_from_dumps(lines: DataFrame, customers: DataFrame):
     """(new customer rows numbered above the largest id, quarantined tuples)."""
-    batches = dumps.ingest_batches(lines).where(F.col("table_name") == "customers")
+    batches = dumps.as_text(lines).batches.where(F.col("table_name") == "customers")
     cols = [F.element_at("field_map", F.lit(c)).alias(c) for c in CUSTOMER_COLUMNS[1:]]
     rows = batches.select("file_name", "line_no", *cols)
     widths = TABLES["customers"].widths
@@ -194,12 +194,14 @@ def _finished(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
-def load_travel_dumps(spark: SparkSession, lines: DataFrame, tables: Tables, out: str) -> DataFrame:
+def load_travel_dumps(spark: SparkSession, lines: dumps.DumpText | DataFrame, tables: Tables,
+                      out: str) -> DataFrame:
     """Load every dump into hotels, flights and customers under ``out``.
 
     Each stage is written once; running again with the same ``out`` resumes
     after the last finished stage. Returns (table_name, accepted, rejected).
     """
+    lines = dumps.as_text(lines)
     rejects = _stage(spark, out, "dump_rejects", lambda: dumps.reject_tuples(lines))
     new_hotels, hotel_rejects = append_hotels(lines, tables["hotels"], tables["cities"])
     hotels = _stage(spark, out, "hotels", lambda: new_hotels)
@@ -240,25 +242,25 @@ def dump_ingest_batches_job(spark: SparkSession, root: str) -> DataFrame:
 
 def dump_reject_tuples_job(spark: SparkSession, root: str) -> DataFrame:
     """Write the extracted tuples and, beside them, the rejects; return the rejects."""
-    lines = Tables(spark, root).dump_lines
+    lines = dumps.DumpText(Tables(spark, root).dump_lines)
     out = run_dir(spark, "dump_reject_tuples")
-    write_table(dumps.ingest_rows(lines), f"{out}/tuples.parquet")
+    write_table(lines.rows, f"{out}/tuples.parquet")
     return write_and_read(spark, dumps.reject_tuples(lines), f"{out}/rejects.parquet")
 
 
 def column_defaults_job(spark: SparkSession, root: str) -> DataFrame:
-    return flights_without_ids(Tables(spark, root).dump_lines)
+    return flights_without_ids(dumps.DumpText(Tables(spark, root).dump_lines, materialize=False))
 
 
 def surrogate_keys_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return surrogate_flight_ids(t.dump_lines, t.flights)
+    return surrogate_flight_ids(dumps.DumpText(t.dump_lines), t.flights)
 
 
 def delete_and_reload_job(spark: SparkSession, root: str) -> DataFrame:
     """Replace all flights with the dump flights; write the table and the quarantine."""
     t = Tables(spark, root)
-    good, bad = reloaded_flights(t.dump_lines)
+    good, bad = reloaded_flights(dumps.DumpText(t.dump_lines))
     out = run_dir(spark, "delete_and_reload")
     write_table(bad, f"{out}/flights_quarantine.parquet")
     return write_and_read(spark, delete_and_reload(t.flights, good), f"{out}/flights.parquet")
@@ -267,7 +269,7 @@ def delete_and_reload_job(spark: SparkSession, root: str) -> DataFrame:
 def append_rows_job(spark: SparkSession, root: str) -> DataFrame:
     """Append dump hotels under the hotel rules; write table and quarantine."""
     t = Tables(spark, root)
-    new_hotels, rejected = append_hotels(t.dump_lines, t.hotels, t.cities)
+    new_hotels, rejected = append_hotels(dumps.DumpText(t.dump_lines), t.hotels, t.cities)
     out = run_dir(spark, "append_rows")
     write_table(rejected, f"{out}/hotels_quarantine.parquet")
     return write_and_read(spark, new_hotels, f"{out}/hotels.parquet")
@@ -275,5 +277,6 @@ def append_rows_job(spark: SparkSession, root: str) -> DataFrame:
 
 def load_travel_dumps_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return load_travel_dumps(spark, t.dump_lines, t, run_dir(spark, "load_travel_dumps"))
+    return load_travel_dumps(spark, dumps.DumpText(t.dump_lines), t,
+                             run_dir(spark, "load_travel_dumps"))
 

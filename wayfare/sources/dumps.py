@@ -38,6 +38,7 @@ FIELD = rf"(?:{QUOTED}|[^,'()\s]++)"
 TUPLE = rf"\(\s*{FIELD}(?:\s*,\s*{FIELD})*+\s*\)"
 NAME = r"(`[^`]+`|[A-Za-z_][A-Za-z0-9_$]*)"
 ROW_STATEMENT = rf"(?is)^\s*INSERT\s+INTO\s+{NAME}\s*VALUES\s*({TUPLE}(?:\s*,\s*{TUPLE})*+)\s*;\s*$"
+ROW_PARTS = rf"(?is)^\s*INSERT\s+INTO\s+{NAME}\s*VALUES\s*(.*);\s*$"
 HEADER = r"(?is)^\s*INSERT\s+INTO\s+" + NAME + r"\s*\(([^()]*)\)\s*VALUES\s*$"
 TUPLE_LINE = rf"(?s)^\s*({TUPLE})\s*[,;]\s*$"
 INSERT_START = r"(?is)^\s*INSERT\s+INTO\b"
@@ -56,8 +57,13 @@ def _fields(tuple_text: Column) -> Column:
 
 
 def unescape_field(f: Column) -> Column:
-    """The value of one field as written in a tuple; NULL for ``NULL``."""
+    """The value of one field as written in a tuple; NULL for ``NULL``.
+
+    Only quoted text that holds a backslash or a doubled quote is split into
+    escape tokens; other quoted text just loses its quotes.
+    """
     inner = F.substring(f, F.lit(2), F.length(f) - 2)
+    escaped = inner.contains("\\") | inner.contains("''")
     tokens = F.regexp_extract_all(inner, _lit(ESCAPE_TOKENS), 0)
     decoded = F.transform(tokens, lambda t: (
         F.when(t == "''", F.lit("'"))
@@ -67,7 +73,8 @@ def unescape_field(f: Column) -> Column:
               .when(F.substring(t, 2, 1) == "t", F.lit("\t"))
               .otherwise(F.substring(t, 2, 1)))
         .otherwise(t)))
-    return (F.when(f.startswith("'"), F.array_join(decoded, ""))
+    return (F.when(f.startswith("'") & escaped, F.array_join(decoded, ""))
+            .when(f.startswith("'"), inner)
             .when(F.upper(f) == "NULL", F.lit(None).cast("string"))
             .otherwise(f))
 
@@ -79,20 +86,23 @@ def _table_name(name: Column) -> Column:
 def row_statements(lines: DataFrame) -> DataFrame:
     """Lines holding a whole single-line insert, with their tuples' fields.
 
-    Columns: file_name, line_no, table_name, tuples (array of field arrays).
+    Columns: file_name, line_no, line, table_name, tuples (array of field arrays).
     """
     matched = lines.where(F.col("line").rlike(ROW_STATEMENT))
-    values = F.regexp_extract("line", ROW_STATEMENT, 2)
+    values = F.regexp_extract("line", ROW_PARTS, 2)
     tuples = F.regexp_extract_all(values, _lit(TUPLE), 0)
     return matched.select(
-        "file_name", "line_no",
-        _table_name(F.regexp_extract("line", ROW_STATEMENT, 1)).alias("table_name"),
+        "file_name", "line_no", "line",
+        _table_name(F.regexp_extract("line", ROW_PARTS, 1)).alias("table_name"),
         F.transform(tuples, _fields).alias("tuples"))
 
 
 def ingest_rows(lines: DataFrame) -> DataFrame:
     """(file_name, line_no, tuple_no, table_name, fields): one row per tuple."""
-    stmts = row_statements(lines)
+    return _tuples_of(row_statements(lines))
+
+
+def _tuples_of(stmts: DataFrame) -> DataFrame:
     return stmts.select("file_name", "line_no", F.posexplode("tuples").alias("pos", "fields"),
                         "table_name").select(
         "file_name", "line_no", (F.col("pos") + 1).cast("int").alias("tuple_no"),
@@ -101,11 +111,11 @@ def ingest_rows(lines: DataFrame) -> DataFrame:
 
 def _classified(lines: DataFrame) -> DataFrame:
     """Lines with the statement they belong to, for multi-line inserts."""
-    is_header = F.col("line").rlike(HEADER)
-    ends = F.col("line").rlike(ENDS_STATEMENT)
-    marked = latest_before(lines, "file_name", "line_no", is_header, "header_line")
-    marked = latest_before(marked, "file_name", "line_no", ends, "last_end")
-    inside = (~is_header & F.col("header_line").isNotNull()
+    flagged = lines.withColumns({"_header": F.col("line").rlike(HEADER),
+                                 "_end": F.col("line").rlike(ENDS_STATEMENT)})
+    marked = latest_before(flagged, "file_name", "line_no",
+                           {"header_line": F.col("_header"), "last_end": F.col("_end")})
+    inside = (~F.col("_header") & F.col("header_line").isNotNull()
               & (F.col("last_end").isNull() | (F.col("last_end") < F.col("header_line"))))
     return marked.where(inside).select("file_name", "line_no", "line", "header_line")
 
@@ -135,7 +145,10 @@ def batch_tuples(lines: DataFrame) -> DataFrame:
 
 def ingest_batches(lines: DataFrame) -> DataFrame:
     """(file_name, line_no, table_name, header_line, field_map) per matching tuple line."""
-    tuples = batch_tuples(lines)
+    return _good_batches(batch_tuples(lines))
+
+
+def _good_batches(tuples: DataFrame) -> DataFrame:
     good = tuples.where(F.col("fields").isNotNull()
                         & (F.size("fields") == F.size("columns"))
                         & (F.size(F.array_distinct("columns")) == F.size("columns")))
@@ -143,19 +156,72 @@ def ingest_batches(lines: DataFrame) -> DataFrame:
                        F.map_from_arrays("columns", "fields").alias("field_map"))
 
 
-def reject_tuples(lines: DataFrame, widths: Mapping[str, int] = TABLE_WIDTHS) -> DataFrame:
+class DumpText:
+    """Dump lines with their extracted tuples, each extracted once.
+
+    The extracted single-line tuples and multi-line tuple lines are
+    checkpointed on first use, so a job that reads them several times parses
+    the text once and a lost executor does not re-parse from the start.
+    """
+
+    def __init__(self, lines: DataFrame, materialize: bool = True):
+        self.lines = lines
+        self.materialize = materialize
+        self._statements: DataFrame | None = None
+        self._tuples: DataFrame | None = None
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        return df.checkpoint(eager=True) if self.materialize else df
+
+    @property
+    def statements(self) -> DataFrame:
+        """As :func:`row_statements`."""
+        if self._statements is None:
+            self._statements = self._keep(row_statements(self.lines))
+        return self._statements
+
+    @property
+    def rows(self) -> DataFrame:
+        """As :func:`ingest_rows`."""
+        return _tuples_of(self.statements)
+
+    @property
+    def tuples(self) -> DataFrame:
+        """As :func:`batch_tuples`."""
+        if self._tuples is None:
+            self._tuples = self._keep(batch_tuples(self.lines))
+        return self._tuples
+
+    @property
+    def batches(self) -> DataFrame:
+        """As :func:`ingest_batches`."""
+        return _good_batches(self.tuples)
+
+
+def as_text(dump: DumpText | DataFrame) -> DumpText:
+    return dump if isinstance(dump, DumpText) else DumpText(dump, materialize=False)
+
+
+def reject_tuples(dump: DumpText | DataFrame,
+                  widths: Mapping[str, int] = TABLE_WIDTHS) -> DataFrame:
     """(file_name, line_no, tuple_no, reason, line) for everything that cannot load."""
+    text = as_text(dump)
+    lines = text.lines
     starts = F.col("line").rlike(INSERT_START) & ~F.col("line").rlike(COLUMN_LIST_START)
     unparsable_rows = (lines.where(starts & ~F.col("line").rlike(ROW_STATEMENT))
                        .select("file_name", "line_no", F.lit(None).cast("int").alias("tuple_no"),
                                F.lit("unparsable").alias("reason"), "line"))
     width_map = F.create_map(*[x for k, v in widths.items() for x in (F.lit(k), F.lit(v))])
-    counted = ingest_rows(lines).withColumn("_width", F.element_at(width_map, F.col("table_name")))
-    wrong_rows = (counted.where(F.col("_width").isNull() | (F.size("fields") != F.col("_width")))
-                  .join(lines.select("file_name", "line_no", "line"), ["file_name", "line_no"])
-                  .select("file_name", "line_no", "tuple_no", F.lit("field_count").alias("reason"),
-                          "line"))
-    tuples = batch_tuples(lines)
+    width = F.element_at(width_map, F.col("table_name"))
+    wrong = (width.isNull()
+             | F.exists("tuples", lambda t: F.size(t) != F.element_at(width_map, F.col("table_name"))))
+    exploded = (text.statements.where(wrong)
+                .select("file_name", "line_no", "line", width.alias("_width"),
+                        F.posexplode("tuples").alias("pos", "fields")))
+    wrong_rows = (exploded.where(F.col("_width").isNull() | (F.size("fields") != F.col("_width")))
+                  .select("file_name", "line_no", (F.col("pos") + 1).cast("int").alias("tuple_no"),
+                          F.lit("field_count").alias("reason"), "line"))
+    tuples = text.tuples
     bad_batch = tuples.where(
         F.col("fields").isNull() | (F.size("fields") != F.size("columns"))
         | (F.size(F.array_distinct("columns")) != F.size("columns")))

@@ -27,9 +27,9 @@ def dump_ingest_stream(spark: SparkSession, source: str, out: str, pattern: str
     stream = file_stream(spark, source, TABLES["dump_lines"].struct, pattern, max_files)
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        lines = batch.checkpoint(eager=True)
-        write_epoch(dumps.ingest_rows(lines), f"{out}/tuples", epoch)
-        write_epoch(dumps.reject_tuples(lines), f"{out}/rejects", epoch)
+        text = dumps.DumpText(batch)
+        write_epoch(text.rows, f"{out}/tuples", epoch)
+        write_epoch(dumps.reject_tuples(text), f"{out}/rejects", epoch)
 
     query = (stream.writeStream.foreachBatch(apply).option("checkpointLocation",
                                                             f"{out}/_checkpoint")
