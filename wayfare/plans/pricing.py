@@ -48,11 +48,15 @@ def city_hotel_rate(hotels: DataFrame) -> DataFrame:
                          F.col("rate").cast(PRICE).alias("rate"), "ambiguous")
 
 
+def city_prices(hotels: DataFrame, fares: DataFrame) -> DataFrame:
+    """(city_id, rate, hotels, fare, round_trips): everything pricing reads, per city."""
+    return hotel_rates(hotels).join(cheapest_round_trip(fares), "city_id", "full")
+
+
 def _priced_inputs(packages: DataFrame, hotels: DataFrame, fares: DataFrame) -> DataFrame:
-    rates = hotel_rates(hotels).withColumnRenamed("city_id", "pack_location_id")
-    trips = cheapest_round_trip(fares).withColumnRenamed("city_id", "pack_location_id")
-    return (packages.join(rates, "pack_location_id", "left")
-            .join(trips, "pack_location_id", "left")
+    # One join of the (wide) package rows with one per-city table.
+    per_city = city_prices(hotels, fares).withColumnRenamed("city_id", "pack_location_id")
+    return (packages.join(per_city, "pack_location_id", "left")
             .withColumn("nights", F.datediff("pack_end_date", "pack_start_date"))
             .withColumn("has_hotel", F.coalesce(F.col("hotels"), F.lit(0)) > 0))
 
