@@ -10,7 +10,6 @@ SETS = ["sf0.01", "odd"]
 @pytest.mark.parametrize("name", SETS)
 @pytest.mark.parametrize("job,sql", [
     (lists.destination_list_job, lists.DESTINATION_LIST_SQL),
-    (lists.continent_city_list_job, lists.CONTINENT_CITY_LIST_SQL),
     (lists.hotel_city_list_job, lists.HOTEL_CITY_LIST_SQL),
     (lists.customer_destination_list_job, lists.CUSTOMER_DESTINATION_LIST_SQL),
 ])
@@ -57,3 +56,24 @@ def test_names_sort_ignoring_case_and_accents_then_by_code_points(spark):
     assert got == "Bern; Emile; emile; emile; émile; zoe"
     hotels = spark.createDataFrame([(1,), (2,), (4,)], "hot_loc_id long")
     assert rows_of(lists.hotel_city_list(cities, hotels))[0][0] == "Bern, émile"
+
+
+@pytest.mark.parametrize("name", SETS)
+def test_continent_city_list_matches_sql(spark, name):
+    root = data_set(name)
+    from wayfare.sources.tables import Tables
+    t = Tables(spark, root)
+    names = t.continents.select("cont_name").union(
+        spark.createDataFrame([("europe",), ("Nowhere",)], "n string"))
+    got = lists.continent_city_list(t.continents, t.countries, t.cities, names)
+    sql = """
+    SELECT r.name AS continent_name,
+           coalesce((SELECT string_agg(ci.cit_name, ',' ORDER BY ci.cit_id)
+                     FROM continents k JOIN countries n ON n.id_cont = k.cont_id
+                     JOIN cities ci ON ci.id_country = n.ctry_id
+                     WHERE lower(strip_accents(k.cont_name)) = lower(strip_accents(r.name))),
+                    'No cities served for this continent.') AS cities
+    FROM (SELECT DISTINCT name FROM (SELECT cont_name AS name FROM continents
+          UNION ALL SELECT 'europe' UNION ALL SELECT 'Nowhere')) r
+    """
+    assert_matches_sql(got, root, sql)

@@ -37,10 +37,15 @@ def test_rules_on_small_rows(spark):
 
 
 @pytest.mark.parametrize("name", SETS)
-def test_upsert_equals_the_full_report(spark, name):
-    root = data_set(name)
-    t = Tables(spark, root)
-    merged = loading.customer_spend_upsert_job(spark, root)
+def test_upsert_equals_the_full_report(spark, name, tmp_path):
+    t = Tables(spark, data_set(name))
+    path = str(tmp_path / "spend")
+    first = t.bookings.where(F.col("book_customer_id") % 3 != 0)
+    second = t.bookings.where(F.col("book_customer_id") % 3 == 0)
+    loading.merge_spend(spark, path, first, t.customers, t.packages, "first")
+    loading.merge_spend(spark, path, second, t.customers, t.packages, "second")
+    assert not loading.merge_spend(spark, path, second, t.customers, t.packages, "second")
+    merged = loading.read_spend(spark, path)
     assert rows_of(merged) == rows_of(reports.customer_spend(t.bookings, t.customers, t.packages))
 
 

@@ -14,7 +14,6 @@ SETS = ["sf0.01", "odd"]
 @pytest.mark.parametrize("name", SETS)
 @pytest.mark.parametrize("job,sql", [
     (mt.update_all_job, mt.UPDATE_ALL_SQL),
-    (mt.update_where_job, mt.UPDATE_WHERE_SQL),
     (mt.update_from_lookup_job, mt.UPDATE_FROM_LOOKUP_SQL),
     (mt.delete_where_job, mt.DELETE_WHERE_SQL),
     (mt.add_column_job, mt.ADD_COLUMN_SQL),

@@ -16,13 +16,6 @@ def test_customer_spend_matches_sql(spark, name):
     assert_matches_sql(df, root, reports.CUSTOMER_SPEND_SQL)
 
 
-@pytest.mark.parametrize("name", SETS)
-def test_customer_spend_for_matches_sql(spark, name):
-    root = data_set(name)
-    assert_matches_sql(reports.customer_spend_for_job(spark, root), root,
-                       reports.CUSTOMER_SPEND_FOR_BOOKED_IDS_SQL)
-
-
 @pytest.mark.parametrize("name", SETS)
 def test_package_reservations_matches_sql(spark, name):
     root = data_set(name)

@@ -8,8 +8,6 @@ a failed run leaves no committed version behind.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,15 +16,6 @@ from wayfare.operators.cascade import (ChangeBlocked, apply_delete, apply_rekey,
 from wayfare.session import run_dir
 from wayfare.sources.tables import Tables, write_table
 
-CASCADE_TABLES = ("continents", "countries", "cities", "hotels", "packages", "flights")
-
-
-def _keys(spark: SparkSession, ids: DataFrame | Iterable[int], name: str) -> DataFrame:
-    if isinstance(ids, DataFrame):
-        return ids.select(F.col(ids.columns[0]).cast("long").alias(name))
-    return spark.createDataFrame([(int(i),) for i in ids], f"{name} long")
-
-
 def restrict_change(tables: Tables, continent_ids: DataFrame) -> DataFrame:
     """(child_table, child_column, row_id, city_id) blocking the delete of the continents."""
     removed = cascade_keys(tables, "continents", continent_ids)
@@ -77,80 +66,23 @@ def deletable_continents(tables: Tables) -> DataFrame:
                                                        "left_anti")
 
 
-def city_renumbering(tables: Tables) -> DataFrame:
-    """(old, new): every city no layover refers to moves above the largest city id."""
-    cities = tables["cities"]
-    top = cities.agg(F.max("cit_id")).collect()[0][0] or 0
-    layovers = (tables["flights"].where(F.col("fli_layover_loc").isNotNull())
-                .select(F.col("fli_layover_loc").alias("cit_id")).distinct())
-    movable = cities.select("cit_id").distinct().join(layovers, "cit_id", "left_anti")
-    return movable.select(F.col("cit_id").alias("old"), (F.col("cit_id") + F.lit(top)).alias("new"))
+def delete_continents(spark: SparkSession, tables: Tables, continent_ids: DataFrame) -> DataFrame:
+    """Delete the continents and what cascades from them; write all changed tables together.
 
-
-def restrict_change_job(spark: SparkSession, root: str) -> DataFrame:
-    """Rows that block deleting all continents at once."""
-    t = Tables(spark, root)
-    return restrict_change(t, t.continents.select("cont_id"))
-
-
-def delete_cascade_job(spark: SparkSession, root: str) -> DataFrame:
-    """Delete every continent whose cascade nothing blocks; write the new tables."""
-    t = Tables(spark, root)
-    removed, new_tables = delete_cascade(t, deletable_continents(t).checkpoint())
-    version = commit_version(spark, "delete_cascade", {**new_tables,
-                                                       "removed_rows": removed})
+    Fails, writing nothing, when a restricting row exists. Returns the
+    removed rows as stored in the new version.
+    """
+    removed, new_tables = delete_cascade(tables, continent_ids.checkpoint())
+    version = commit_version(spark, "delete_cascade", {**new_tables, "removed_rows": removed})
     return spark.read.parquet(f"{version}/removed_rows.parquet")
 
 
-def update_cascade_job(spark: SparkSession, root: str) -> DataFrame:
-    """Move every city without layovers to a new id; write cities and its children."""
-    t = Tables(spark, root)
-    mapping = city_renumbering(t).checkpoint()
-    changes, new_tables = update_cascade(t, mapping)
+def rekey_cities(spark: SparkSession, tables: Tables, mapping: DataFrame) -> DataFrame:
+    """Move cities to new ids and carry them into every cascading reference.
+
+    Fails, writing nothing, when a layover refers to an old id. Writes cities
+    and the changed child tables together and returns the changed references.
+    """
+    changes, new_tables = update_cascade(tables, mapping.checkpoint())
     version = commit_version(spark, "update_cascade", {**new_tables, "changes": changes})
     return spark.read.parquet(f"{version}/changes.parquet")
-
-
-# Reference SQL (DuckDB).
-_REMOVED_CITIES = """(SELECT cit_id FROM cities WHERE id_country IN
-    (SELECT ctry_id FROM countries WHERE id_cont IN (SELECT cont_id FROM {k})))"""
-
-_BLOCKERS = """
-SELECT 'hotels' AS child_table, 'hot_loc_id' AS child_column, hot_id AS row_id, hot_loc_id AS city_id
-FROM hotels WHERE hot_loc_id IN {r}
-UNION ALL SELECT 'packages', 'pack_location_id', pack_id, pack_location_id FROM packages
-WHERE pack_location_id IN {r}
-UNION ALL SELECT 'flights', 'fli_start_point', fli_id, fli_start_point FROM flights
-WHERE fli_start_point IN {r}
-UNION ALL SELECT 'flights', 'fli_end_point', fli_id, fli_end_point FROM flights
-WHERE fli_end_point IN {r}
-UNION ALL SELECT 'flights', 'fli_layover_loc', fli_id, fli_layover_loc FROM flights
-WHERE fli_layover_loc IN {r}
-"""
-
-RESTRICT_CHANGE_SQL = _BLOCKERS.format(r=_REMOVED_CITIES.format(k="continents"))
-
-_DELETABLE = f"""(SELECT cont_id FROM continents WHERE cont_id NOT IN (
-    SELECT n.id_cont FROM ({RESTRICT_CHANGE_SQL}) b
-    JOIN cities c ON c.cit_id = b.city_id JOIN countries n ON n.ctry_id = c.id_country))"""
-
-DELETE_CASCADE_SQL = f"""
-WITH k AS {_DELETABLE}
-SELECT DISTINCT 'continents' AS table_name, cont_id AS row_id FROM continents WHERE cont_id IN (SELECT cont_id FROM k)
-UNION SELECT 'countries', ctry_id FROM countries WHERE id_cont IN (SELECT cont_id FROM k)
-UNION SELECT 'cities', cit_id FROM cities WHERE cit_id IN {_REMOVED_CITIES.format(k="k")}
-"""
-
-UPDATE_CASCADE_SQL = """
-WITH m AS (SELECT cit_id AS old, cit_id + (SELECT max(cit_id) FROM cities) AS new
-           FROM (SELECT DISTINCT cit_id FROM cities)
-           WHERE cit_id NOT IN (SELECT fli_layover_loc FROM flights WHERE fli_layover_loc IS NOT NULL))
-SELECT 'hotels' AS child_table, 'hot_loc_id' AS child_column, hot_id AS row_id,
-       hot_loc_id AS old_value, m.new AS new_value FROM hotels JOIN m ON hot_loc_id = m.old
-UNION ALL SELECT 'packages', 'pack_location_id', pack_id, pack_location_id, m.new
-FROM packages JOIN m ON pack_location_id = m.old
-UNION ALL SELECT 'flights', 'fli_start_point', fli_id, fli_start_point, m.new
-FROM flights JOIN m ON fli_start_point = m.old
-UNION ALL SELECT 'flights', 'fli_end_point', fli_id, fli_end_point, m.new
-FROM flights JOIN m ON fli_end_point = m.old
-"""

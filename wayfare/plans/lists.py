@@ -86,14 +86,6 @@ def customer_destination_list(bookings: DataFrame, customers: DataFrame, package
                         weight="n", alias="destinations", count_alias="bookings")
 
 
-def requested_continent_names(continents: DataFrame, place_requests: DataFrame) -> DataFrame:
-    """Continent names as stored, plus the continent names users typed in requests."""
-    typed = place_requests.where(F.col("kind") == "country").select(
-        F.col("parent_name").alias("name"))
-    return (continents.select(F.col("cont_name").alias("name")).unionByName(typed)
-            .where(F.col("name").isNotNull()))
-
-
 # Reference SQL (DuckDB). lower(strip_accents(x)) stands in for the collation.
 DESTINATION_LIST_SQL = f"""
 SELECT coalesce(string_agg(c.cit_name, '; ' ORDER BY lower(strip_accents(c.cit_name)), c.cit_name),
@@ -101,21 +93,6 @@ SELECT coalesce(string_agg(c.cit_name, '; ' ORDER BY lower(strip_accents(c.cit_n
 FROM packages p JOIN cities c ON p.pack_location_id = c.cit_id
 """
 
-CONTINENT_CITY_LIST_SQL = f"""
-WITH req AS (
-  SELECT DISTINCT name FROM (
-    SELECT cont_name AS name FROM continents
-    UNION ALL SELECT parent_name FROM place_requests WHERE kind = 'country') r
-  WHERE name IS NOT NULL)
-SELECT r.name AS continent_name,
-       coalesce((SELECT string_agg(ci.cit_name, ',' ORDER BY ci.cit_id)
-                 FROM continents k JOIN countries n ON n.id_cont = k.cont_id
-                 JOIN cities ci ON ci.id_country = n.ctry_id
-                 WHERE lower(strip_accents(k.cont_name)) = lower(strip_accents(r.name))),
-                '{NO_CITIES}') AS cities
-FROM req r
-"""
-
 HOTEL_CITY_LIST_SQL = """
 SELECT string_agg(name, ', ' ORDER BY k) AS cities FROM (
   SELECT lower(strip_accents(cit_name)) AS k, arg_min(cit_name, cit_id) AS name
@@ -140,12 +117,6 @@ def destination_list_job(spark: SparkSession, root: str) -> DataFrame:
     return destination_list(t.packages, t.cities)
 
 
-def continent_city_list_job(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return continent_city_list(t.continents, t.countries, t.cities,
-                               requested_continent_names(t.continents, t.place_requests))
-
-
 def hotel_city_list_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return hotel_city_list(t.cities, t.hotels)

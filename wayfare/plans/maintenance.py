@@ -17,7 +17,6 @@ from wayfare.schema import EMPLOYEES_TYPED, TABLES
 from wayfare.session import run_dir
 from wayfare.sources.tables import Tables, conform, write_and_read
 
-NEW_PHONE = "+00 000 0000"
 NAMESPACE = "travel"
 
 
@@ -58,14 +57,6 @@ def update_all_job(spark: SparkSession, root: str) -> DataFrame:
     return M.update_all(hotels, "hot_price_currency", F.lit("EUR"))
 
 
-def update_where_job(spark: SparkSession, root: str) -> DataFrame:
-    """Set the telephone number of the hotels in the lowest-numbered hotel city."""
-    hotels = Tables(spark, root).hotels
-    city = hotels.agg(F.min("hot_loc_id")).collect()[0][0]
-    return M.update_where(hotels, "hot_telephone_no", F.lit(NEW_PHONE),
-                          F.col("hot_loc_id") == F.lit(city))
-
-
 def update_from_lookup_job(spark: SparkSession, root: str) -> DataFrame:
     """Fill missing package hotels with the lowest hotel id of the city; write packages."""
     t = Tables(spark, root)
@@ -133,12 +124,6 @@ def scan_with_schema(spark: SparkSession, path: str, name: str) -> DataFrame:
 # Reference SQL (DuckDB).
 UPDATE_ALL_SQL = "SELECT * REPLACE ('EUR' AS hot_price_currency) FROM hotels"
 
-UPDATE_WHERE_SQL = f"""
-SELECT * REPLACE (CASE WHEN hot_loc_id = (SELECT min(hot_loc_id) FROM hotels)
-                       THEN '{NEW_PHONE}' ELSE hot_telephone_no END AS hot_telephone_no)
-FROM hotels
-"""
-
 UPDATE_FROM_LOOKUP_SQL = """
 SELECT p.pack_id, coalesce(p.pack_hotel_id,
        (SELECT min(h.hot_id) FROM hotels h WHERE h.hot_loc_id = p.pack_location_id)) AS pack_hotel_id

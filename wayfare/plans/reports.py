@@ -116,11 +116,6 @@ def unbooked_packages(packages: DataFrame, bookings: DataFrame) -> DataFrame:
             .join(booked, "pack_id", "left_anti"))
 
 
-def requested_customer_ids(bookings: DataFrame) -> DataFrame:
-    """The customer ids named by bookings, repeats and unknown ids included."""
-    return bookings.select(F.col("book_customer_id").alias("customer_id"))
-
-
 # Reference SQL (DuckDB, tables registered under their names).
 CUSTOMER_SPEND_SQL = """
 SELECT c.cust_id AS customer_id,
@@ -133,18 +128,6 @@ JOIN packages p ON b.book_package_id = p.pack_id
 GROUP BY c.cust_id, c.cust_name, c.cust_surname
 """
 
-CUSTOMER_SPEND_FOR_BOOKED_IDS_SQL = """
-SELECT c.cust_id AS customer_id,
-       c.cust_name || ' ' || c.cust_surname AS name,
-       CAST(count(*) AS BIGINT) AS bookings,
-       CAST(sum(p.pack_price) AS DECIMAL(20,2)) AS total_spent
-FROM bookings b
-JOIN customers c ON b.book_customer_id = c.cust_id
-JOIN packages p ON b.book_package_id = p.pack_id
-WHERE c.cust_id IN (SELECT book_customer_id FROM bookings)
-GROUP BY c.cust_id, c.cust_name, c.cust_surname
-"""
-
 PACKAGE_RESERVATIONS_SQL = """
 SELECT p.pack_location_id AS location_id,
        arg_min(p.pack_title, p.pack_id) AS title,
@@ -179,13 +162,6 @@ def customer_spend_job(spark: SparkSession, root: str) -> DataFrame:
     return customer_spend(t.bookings, t.customers, t.packages)
 
 
-def customer_spend_for_job(spark: SparkSession, root: str) -> DataFrame:
-    """Spend of every customer id that bookings name (unknown ids give no row)."""
-    t = Tables(spark, root)
-    return customer_spend_for(t.bookings, t.customers, t.packages,
-                              requested_customer_ids(t.bookings))
-
-
 def package_reservations_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return package_reservations(t.packages, t.bookings, t.cities)
