@@ -16,26 +16,32 @@ from wayfare.sources.tables import Tables, write_and_read
 
 
 def check_not_null_job(spark: SparkSession, root: str) -> DataFrame:
+    """Missing values in required columns."""
     return C.check_not_null(Tables(spark, root))
 
 
 def check_primary_key_job(spark: SparkSession, root: str) -> DataFrame:
+    """Key values held by more than one row."""
     return C.check_primary_key(Tables(spark, root))
 
 
 def check_unique_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rows that break a unique name rule, compared by collation."""
     return C.check_unique(Tables(spark, root))
 
 
 def check_foreign_key_job(spark: SparkSession, root: str) -> DataFrame:
+    """References that point at no parent row."""
     return C.check_foreign_key(Tables(spark, root))
 
 
 def check_length_job(spark: SparkSession, root: str) -> DataFrame:
+    """Text values longer than their declared width."""
     return C.check_length(Tables(spark, root))
 
 
 def check_enum_job(spark: SparkSession, root: str) -> DataFrame:
+    """Flights whose class is outside the allowed list."""
     return C.check_enum(Tables(spark, root).flights)
 
 

@@ -233,10 +233,12 @@ def load_travel_dumps(spark: SparkSession, lines: dumps.DumpText | DataFrame, ta
 
 
 def dump_ingest_rows_job(spark: SparkSession, root: str) -> DataFrame:
+    """Tuples of single-line dump inserts, unescaped, as text fields."""
     return dumps.ingest_rows(Tables(spark, root).dump_lines)
 
 
 def dump_ingest_batches_job(spark: SparkSession, root: str) -> DataFrame:
+    """Tuples of multi-line dump inserts, matched to their column names."""
     return dumps.ingest_batches(Tables(spark, root).dump_lines)
 
 
@@ -249,10 +251,12 @@ def dump_reject_tuples_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def column_defaults_job(spark: SparkSession, root: str) -> DataFrame:
+    """Flight tuples without ids as full flight rows with declared defaults."""
     return flights_without_ids(dumps.DumpText(Tables(spark, root).dump_lines, materialize=False))
 
 
 def surrogate_keys_job(spark: SparkSession, root: str) -> DataFrame:
+    """Flight ids for dump tuples that arrive without one, above the high-water mark."""
     t = Tables(spark, root)
     return surrogate_flight_ids(dumps.DumpText(t.dump_lines), t.flights)
 
@@ -276,6 +280,7 @@ def append_rows_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_travel_dumps_job(spark: SparkSession, root: str) -> DataFrame:
+    """Load every dump into hotels, flights and customers; counts of accepted and rejected rows."""
     t = Tables(spark, root)
     return load_travel_dumps(spark, dumps.DumpText(t.dump_lines), t,
                              run_dir(spark, "load_travel_dumps"))

@@ -87,8 +87,10 @@ FROM ({FARE_LIST_SQL}) f WHERE round_trip GROUP BY destination
 
 
 def fare_list_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every one-way fare and out-and-back pair, registered as the view ``fare_list``."""
     return register_fare_view(Tables(spark, root).flights)
 
 
 def cheapest_round_trip_job(spark: SparkSession, root: str) -> DataFrame:
+    """Cheapest round-trip fare and number of round trips per destination."""
     return cheapest_round_trip(register_fare_view(Tables(spark, root).flights))

@@ -113,15 +113,18 @@ GROUP BY 1
 
 
 def destination_list_job(spark: SparkSession, root: str) -> DataFrame:
+    """One text with the city of every package, sorted by name, repeats kept."""
     t = Tables(spark, root)
     return destination_list(t.packages, t.cities)
 
 
 def hotel_city_list_job(spark: SparkSession, root: str) -> DataFrame:
+    """One text of the distinct names of cities with a hotel, sorted by name."""
     t = Tables(spark, root)
     return hotel_city_list(t.cities, t.hotels)
 
 
 def customer_destination_list_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer with bookings, the booked cities sorted by name."""
     t = Tables(spark, root)
     return customer_destination_list(t.bookings, t.customers, t.packages, t.cities)

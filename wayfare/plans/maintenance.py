@@ -53,6 +53,7 @@ def cluster_by(df: DataFrame, key: str, tie_breakers: list[str], partitions: int
 
 
 def update_all_job(spark: SparkSession, root: str) -> DataFrame:
+    """Hotels with every currency set to EUR."""
     hotels = Tables(spark, root).hotels
     return M.update_all(hotels, "hot_price_currency", F.lit("EUR"))
 
@@ -70,25 +71,30 @@ def update_from_lookup_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def delete_where_job(spark: SparkSession, root: str) -> DataFrame:
+    """Bookings without those whose quantity is below one (unknown quantities stay)."""
     bookings = Tables(spark, root).bookings
     return M.delete_where(bookings, F.col("book_no_of_pack_purchased") < 1)
 
 
 def add_column_job(spark: SparkSession, root: str) -> DataFrame:
+    """Hotels with a new, empty ``hot_stars`` column."""
     return M.add_column(Tables(spark, root).hotels, "hot_stars", T.ByteType())
 
 
 def rename_column_job(spark: SparkSession, root: str) -> DataFrame:
+    """Cities with ``cit_name`` renamed to ``city_name``."""
     return M.rename_column(Tables(spark, root).cities, "CIT_NAME", "city_name")
 
 
 def retype_column_job(spark: SparkSession, root: str) -> DataFrame:
+    """Hotel rates converted to decimal(5,1), flagging values that no longer fit."""
     hotels = Tables(spark, root).hotels
     return M.retype_decimal(hotels, "hot_price_per_night", 5, 1).select(
         "hot_id", "hot_price_per_night", "failed")
 
 
 def coerce_types_job(spark: SparkSession, root: str) -> DataFrame:
+    """Staff salary and start date typed, with conversion error flags."""
     return coerce_employees(Tables(spark, root).employees)
 
 

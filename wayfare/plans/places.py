@@ -186,10 +186,12 @@ def normalize_names_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_text_keys_job(spark: SparkSession, root: str) -> DataFrame:
+    """City names cleaned of stray white space, with a changed flag."""
     return clean_text_keys(Tables(spark, root).cities)
 
 
 def resolve_place_names_job(spark: SparkSession, root: str) -> DataFrame:
+    """The country id (and number of matches) named by each city request."""
     t = Tables(spark, root)
     return resolve_place_names(t.place_requests, t.countries)
 

@@ -157,28 +157,34 @@ def reprice_packages_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def price_flight_hotel_job(spark: SparkSession, root: str) -> DataFrame:
+    """Price of each package with transport and a flight: fare plus hotel nights."""
     return price_flight_hotel(*_inputs(spark, root))
 
 
 def price_bus_hotel_job(spark: SparkSession, root: str) -> DataFrame:
+    """Price of each bus package: hotel nights plus the bus fee."""
     t = Tables(spark, root)
     return price_bus_hotel(t.packages, t.hotels)
 
 
 def price_hotel_only_job(spark: SparkSession, root: str) -> DataFrame:
+    """Price of each package without transport: hotel nights plus the base fee."""
     t = Tables(spark, root)
     return price_hotel_only(t.packages, t.hotels)
 
 
 def price_flight_only_job(spark: SparkSession, root: str) -> DataFrame:
+    """Price of each flight package in a city without a hotel: the fare alone."""
     return price_flight_only(*_inputs(spark, root))
 
 
 def city_hotel_rate_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per city, the rate of its only hotel, flagged when several hotels make it ambiguous."""
     return city_hotel_rate(Tables(spark, root).hotels)
 
 
 def ambiguous_price_lookups_job(spark: SparkSession, root: str) -> DataFrame:
+    """Packages whose price rule reads a rate or fare that is not unique in the city."""
     return ambiguous_price_lookups(*_inputs(spark, root))
 
 

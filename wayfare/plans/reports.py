@@ -158,20 +158,24 @@ WHERE NOT EXISTS (SELECT 1 FROM bookings b WHERE b.book_package_id = p.pack_id)
 
 
 def customer_spend_job(spark: SparkSession, root: str) -> DataFrame:
+    """Booking count and total package spend per customer who has bookings."""
     t = Tables(spark, root)
     return customer_spend(t.bookings, t.customers, t.packages)
 
 
 def package_reservations_job(spark: SparkSession, root: str) -> DataFrame:
+    """Reservations per package destination with a title and the city name, zeros included."""
     t = Tables(spark, root)
     return package_reservations(t.packages, t.bookings, t.cities)
 
 
 def revenue_by_continent_job(spark: SparkSession, root: str) -> DataFrame:
+    """Bookings and package revenue per continent of the package's city."""
     t = Tables(spark, root)
     return revenue_by_continent(t.bookings, t.packages, t.cities, t.countries, t.continents)
 
 
 def unbooked_packages_job(spark: SparkSession, root: str) -> DataFrame:
+    """Packages that no booking refers to."""
     t = Tables(spark, root)
     return unbooked_packages(t.packages, t.bookings)

@@ -148,6 +148,7 @@ def customer_spend_stream_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def package_reservations_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    """Reservations per destination kept current while bookings are read as a stream."""
     t = Tables(spark, root)
     return package_reservations_stream(spark, root, t.packages, t.cities,
                                        run_dir(spark, "package_reservations_stream"),
@@ -155,6 +156,7 @@ def package_reservations_stream_job(spark: SparkSession, root: str) -> DataFrame
 
 
 def load_bookings_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    """Bookings validated as a stream; the accepted rows."""
     t = Tables(spark, root)
     accepted, _ = load_bookings_stream(spark, root, t.customers, t.packages,
                                        run_dir(spark, "load_bookings_stream"),

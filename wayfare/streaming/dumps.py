@@ -42,6 +42,7 @@ def dump_ingest_stream(spark: SparkSession, source: str, out: str, pattern: str
 
 
 def dump_ingest_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    """Dump tuples ingested as dump files are read as a stream."""
     tuples, _ = dump_ingest_stream(spark, root, run_dir(spark, "dump_ingest_stream"),
                                    pattern="dump_lines.parquet")
     return tuples

@@ -64,6 +64,7 @@ def place_requests_stream(spark: SparkSession, source: str, continents: DataFram
 
 
 def place_requests_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    """Country and city requests handled as they are read as a stream; the request log."""
     t = Tables(spark, root)
     return place_requests_stream(spark, root, t.continents, t.countries, t.cities,
                                  run_dir(spark, "place_requests_stream"),
