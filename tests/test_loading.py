@@ -50,16 +50,17 @@ def test_upsert_equals_the_full_report(spark, name, tmp_path):
 
 
 def test_upsert_rewrites_only_touched_buckets(spark, tmp_path):
+    from wayfare.operators.merge import manifest
     t = Tables(spark, data_set("sf0.001"))
     path = str(tmp_path / "spend")
     b = t.bookings
     loading.merge_spend(spark, path, b.where("book_id % 2 = 0"), t.customers, t.packages, "a", 8)
+    _, before, _ = manifest(spark, path)
     one = b.where(F.col("book_customer_id") == b.agg(F.min("book_customer_id")).collect()[0][0])
-    import glob
-    import os
-    before = {p: os.path.getmtime(p) for p in glob.glob(f"{path}/bucket=*/*.parquet")}
     assert loading.merge_spend(spark, path, one, t.customers, t.packages, "b", 8)
     assert not loading.merge_spend(spark, path, one, t.customers, t.packages, "b", 8)
-    after = {p: os.path.getmtime(p) for p in glob.glob(f"{path}/bucket=*/*.parquet")}
-    unchanged = [p for p in before if after.get(p) == before[p]]
-    assert len(unchanged) >= len(before) - 2
+    version, after, batches = manifest(spark, path)
+    assert version == 2 and batches == ["a", "b"]
+    changed = [k for k in after if after[k] != before.get(k)]
+    assert len(changed) == 1
+    assert all(after[k] == before[k] for k in before if k not in changed)

@@ -1,84 +1,102 @@
-"""Keyed merges into a Parquet table laid out in hash buckets.
-
-The table is partitioned by ``bucket = pmod(xxhash64(key), n)``. A merge
-reads only the buckets its changes touch (partition pruning), combines old
-and new rows per key, materialises the result through a checkpoint (so no
-plan reads files that are about to be replaced) and overwrites just those
-bucket folders with dynamic partition overwrite. The rest of the table is
-not rewritten.
-
-A ledger of applied batch ids, kept beside the table, makes re-applying a
-batch a no-op.
+"""Keyed merges into a Parquet table kept as hash buckets, copy-on-write.
+
+Rows live in buckets, ``bucket = pmod(xxhash64(key), n)``. A merge reads
+only the buckets its changes touch, combines old and new rows per key,
+materialises the result through a checkpoint and writes those buckets into
+a new data folder. A new manifest version then lists, for every bucket, the
+folder that holds it now (untouched buckets keep their old folder) and the
+ids of all batches applied so far. Writing the manifest is the commit: a
+merge that fails before it changes nothing, no file is ever overwritten,
+and a batch id already in the manifest is not applied again.
+
+Merges into one table are meant to run one at a time.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from wayfare.sources.versions import committed_names, exists, write_once
 
 BUCKET = "bucket"
-LEDGER = "_batches"
+MANIFESTS = "_manifests"
+MANIFEST_SCHEMA = "kind string, bucket int, folder string, batch string"
 
 
 def bucket_of(keys: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+def manifest(spark: SparkSession, path: str) -> tuple[int, dict[int, str], list[str]]:
+    """(version, bucket folders, applied batch ids) of the table at ``path``."""
+    versions = committed_names(spark, f"{path}/{MANIFESTS}")
+    if not versions:
+        return 0, {}, []
+    latest = max(versions)
+    rows = spark.read.schema(MANIFEST_SCHEMA).parquet(versions[latest]).collect()
+    folders = {r["bucket"]: r["folder"] for r in rows if r["kind"] == "bucket"}
+    batches = [r["batch"] for r in rows if r["kind"] == "batch"]
+    return int(latest[1:]), folders, batches
 
 
-def read_bucketed(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The table without its bucket column (empty with ``schema`` if absent)."""
-    if not path_exists(spark, path):
+def read_bucketed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The current rows of the table at ``path`` (empty with ``schema`` if none)."""
+    _, folders, _ = manifest(spark, path)
+    if not folders:
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).drop(BUCKET).select(*schema.fieldNames())
+    return spark.read.schema(schema).parquet(*folders.values())
+
+
+def batch_applied(spark: SparkSession, path: str, batch_id: str) -> bool:
+    return batch_id in manifest(spark, path)[2]
 
 
 def merge_into(spark: SparkSession, path: str, changes: DataFrame, keys: Sequence[str],
                combine: Callable[[DataFrame, DataFrame], DataFrame], buckets: int,
-               touched_keys: DataFrame | None = None) -> None:
-    """Merge ``changes`` into the bucketed table at ``path``.
+               touched_keys: DataFrame | None = None, batch_id: str | None = None) -> bool:
+    """Merge ``changes`` into the table at ``path``; False if ``batch_id`` was applied.
 
-    ``combine(old, new)`` gets the stored rows of the touched buckets and the
-    changes, both without the bucket column, and returns every row those
-    buckets must hold afterwards. ``touched_keys`` names keys whose rows may
-    change without a new row (deletes); by default the changes' keys.
+    ``combine(old, new)`` gets the current rows of the touched buckets and the
+    changes and returns every row those buckets must hold afterwards.
+    ``touched_keys`` names keys whose rows may change without a new row
+    (deletes); by default the changes' keys.
     """
+    version, folders, batches = manifest(spark, path)
+    if batch_id is not None and batch_id in batches:
+        return False
     key_rows = changes.select(*keys)
     if touched_keys is not None:
         key_rows = key_rows.unionByName(touched_keys.select(*keys))
-    touched = [r[0] for r in key_rows.select(bucket_of(keys, buckets).alias(BUCKET))
-               .distinct().collect()]
-    if not touched:
-        return
-    if path_exists(spark, path):
-        old = spark.read.parquet(path).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
-    else:
-        old = spark.createDataFrame([], changes.schema)
-    merged = combine(old, changes).withColumn(BUCKET, bucket_of(keys, buckets))
-    stable = merged.checkpoint(eager=True)
-    (stable.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
+    touched = sorted(r[0] for r in key_rows.select(bucket_of(keys, buckets).alias(BUCKET))
+                     .distinct().collect())
+    if touched:
+        previous = [folders[b] for b in touched if b in folders]
+        old = (spark.read.schema(changes.schema).parquet(*previous) if previous
+               else spark.createDataFrame([], changes.schema))
+        merged = combine(old, changes).withColumn(BUCKET, bucket_of(keys, buckets))
+        stable = merged.checkpoint(eager=True)
+        data = f"{path}/data/{uuid.uuid4().hex}"
+        stable.write.mode("errorifexists").partitionBy(BUCKET).parquet(data)
+        folders = {b: f for b, f in folders.items() if b not in touched}
+        for b in touched:
+            if exists(spark, f"{data}/{BUCKET}={b}"):
+                folders[b] = f"{data}/{BUCKET}={b}"
+    applied = batches + ([batch_id] if batch_id is not None else [])
+    rows = ([("bucket", b, f, None) for b, f in sorted(folders.items())]
+            + [("batch", None, None, x) for x in applied])
+    write_once(spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1),
+               f"{path}/{MANIFESTS}", f"v{version + 1:012d}")
+    return True
 
 
 def replace_rows(keys: Sequence[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """Changes hold the full new rows of their keys; a NULL-marked row deletes."""
+    """Changes hold the full new rows of their keys."""
     def combine(old: DataFrame, new: DataFrame) -> DataFrame:
         kept = old.join(new.select(*keys), list(keys), "left_anti")
         return kept.unionByName(new)
     return combine
-
-
-def batch_applied(spark: SparkSession, path: str, batch_id: str) -> bool:
-    return path_exists(spark, f"{path}/{LEDGER}/{batch_id}")
-
-
-def record_batch(spark: SparkSession, path: str, batch_id: str) -> None:
-    spark.createDataFrame([(batch_id,)], "batch_id string").coalesce(1).write.mode(
-        "overwrite").json(f"{path}/{LEDGER}/{batch_id}")

@@ -26,7 +26,8 @@ from wayfare.operators.mutations import delete_and_reload
 from wayfare.schema import FLIGHT_DEFAULTS, TABLES
 from wayfare.session import run_dir
 from wayfare.sources import dumps
-from wayfare.sources.tables import Tables, write_and_read, write_table
+from wayfare.sources.tables import Tables, swap_table, write_and_read, write_table
+from wayfare.sources.versions import committed, write_once
 
 FLIGHT_COLUMNS = TABLES["flights"].column_names
 HOTEL_COLUMNS = TABLES["hotels"].column_names
@@ -180,18 +181,9 @@ def customers_from_dumps(lines: DataFrame, customers: DataFrame):
 
 
 def _stage(spark: SparkSession, out: str, name: str, build) -> DataFrame:
-    """Write stage ``name`` under ``out`` once; a rerun reads the finished stage."""
-    path = f"{out}/{name}.parquet"
-    if not _finished(spark, path):
-        write_table(build(), path, mode="overwrite")
-    return spark.read.parquet(path)
-
-
-def _finished(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    return p.getFileSystem(conf).exists(p)
+    """Write stage ``name`` under ``out`` once; a rerun reads the committed stage."""
+    done = committed(spark, out, name)
+    return spark.read.parquet(done or write_once(build(), out, name))
 
 
 def load_travel_dumps(spark: SparkSession, lines: dumps.DumpText | DataFrame, tables: Tables,
@@ -262,12 +254,14 @@ def surrogate_keys_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def delete_and_reload_job(spark: SparkSession, root: str) -> DataFrame:
-    """Replace all flights with the dump flights; write the table and the quarantine."""
+    """Replace all flights with the dump flights: write a new table, then swap it in."""
     t = Tables(spark, root)
     good, bad = reloaded_flights(dumps.DumpText(t.dump_lines))
     out = run_dir(spark, "delete_and_reload")
     write_table(bad, f"{out}/flights_quarantine.parquet")
-    return write_and_read(spark, delete_and_reload(t.flights, good), f"{out}/flights.parquet")
+    path = f"{out}/flights.parquet"
+    write_table(delete_and_reload(t.flights, good), path)
+    return swap_table(spark, "travel.flights", path, f"{run_dir(spark, 'namespace')}/travel.db")
 
 
 def append_rows_job(spark: SparkSession, root: str) -> DataFrame:

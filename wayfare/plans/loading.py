@@ -6,8 +6,8 @@ default quantity. Valid plus quarantined rows are the distinct input rows.
 
 The spend table is kept current by keyed merges: a new batch of bookings is
 aggregated per customer and added to the stored rows of those customers
-only; a ledger of applied batches keeps a repeated merge from counting a
-batch twice.
+only; the table's manifest records the applied batches, so a repeated
+merge does not count a batch twice.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfare.operators.merge import batch_applied, merge_into, read_bucketed, record_batch
+from wayfare.operators.merge import merge_into, read_bucketed
 from wayfare.plans.reports import MONEY_TOTAL, customer_spend
 from wayfare.schema import BOOKING_QUANTITY_DEFAULT, TABLES
 from wayfare.session import run_dir
@@ -73,12 +73,8 @@ def add_spend(old: DataFrame, new: DataFrame) -> DataFrame:
 def merge_spend(spark: SparkSession, path: str, bookings: DataFrame, customers: DataFrame,
                 packages: DataFrame, batch_id: str, buckets: int = SPEND_BUCKETS) -> bool:
     """Add one batch of bookings to the spend table at ``path``; False if already applied."""
-    if batch_applied(spark, path, batch_id):
-        return False
-    merge_into(spark, path, customer_spend(bookings, customers, packages), ["customer_id"],
-               add_spend, buckets)
-    record_batch(spark, path, batch_id)
-    return True
+    return merge_into(spark, path, customer_spend(bookings, customers, packages), ["customer_id"],
+                      add_spend, buckets, batch_id=batch_id)
 
 
 def read_spend(spark: SparkSession, path: str) -> DataFrame:

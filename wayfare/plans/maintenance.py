@@ -15,7 +15,7 @@ from wayfare.functions.numbers import date_from_text, decimal_from_text, failed
 from wayfare.operators import mutations as M
 from wayfare.schema import EMPLOYEES_TYPED, TABLES
 from wayfare.session import run_dir
-from wayfare.sources.tables import Tables, conform, write_and_read
+from wayfare.sources.tables import Tables, conform, swap_table, write_and_read, write_table
 
 NAMESPACE = "travel"
 
@@ -101,11 +101,10 @@ def coerce_types_job(spark: SparkSession, root: str) -> DataFrame:
 def replace_table_job(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild the staff table with declared types as ``travel.employees``."""
     typed = typed_employees(Tables(spark, root).employees)
-    if not spark.catalog.databaseExists(NAMESPACE):
-        location = f"{run_dir(spark, 'namespace')}/{NAMESPACE}.db"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {NAMESPACE} LOCATION '{location}'")
-    typed.write.mode("overwrite").format("parquet").saveAsTable(f"{NAMESPACE}.employees")
-    return spark.table(f"{NAMESPACE}.employees")
+    path = f"{run_dir(spark, 'replace_table')}/employees.parquet"
+    write_table(typed, path)
+    return swap_table(spark, f"{NAMESPACE}.employees", path,
+                      f"{run_dir(spark, 'namespace')}/{NAMESPACE}.db")
 
 
 def table_scan_job(spark: SparkSession, root: str) -> DataFrame:

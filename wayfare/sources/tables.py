@@ -98,3 +98,22 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str,
     write_table(df, path, partition_by=partition_by)
     stored = spark.read.schema(df.schema).parquet(path)
     return stored.select(*df.columns)
+
+
+def swap_table(spark: SparkSession, name: str, path: str, namespace_location: str) -> DataFrame:
+    """Point catalog table ``name`` (``db.table``) at the files in ``path``.
+
+    The earlier version's files are left where they are: the table is an
+    external one, so replacing it changes only the catalog entry. A database
+    that does not exist yet is created at ``namespace_location``. A managed
+    table of that name is refused, since dropping it would delete its files.
+    """
+    db = name.split(".")[0]
+    if not spark.catalog.databaseExists(db):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{namespace_location}'")
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is a managed table; it is not replaced")
+        spark.sql(f"DROP TABLE {name}")
+    spark.catalog.createTable(name, path=path, source="parquet")
+    return spark.table(name)

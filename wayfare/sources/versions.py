@@ -1,0 +1,84 @@
+"""Writing outputs once: attempt folders and commit markers.
+
+Outputs are never written over. Each attempt writes into a folder of its
+own, ``<folder>/<name>-attempt-<id>``, and then a marker
+``<folder>/_commits/<name>/<id>``. The committed output ``name`` is the
+attempt whose finished marker has the smallest id, so every reader picks the
+same one; a replayed batch or a resumed job finds it and writes nothing, and
+an attempt that failed halfway leaves a folder that nothing reads.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+COMMITS = "_commits"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
+    return fs.exists(p)
+
+
+def _children(spark: SparkSession, path: str) -> list[str]:
+    p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+
+def attempt_folder(folder: str, name: str, attempt: str) -> str:
+    return f"{folder}/{name}-attempt-{attempt}"
+
+
+def committed(spark: SparkSession, folder: str, name: str) -> str | None:
+    """The folder of the committed output ``name`` in ``folder``, or None."""
+    markers = f"{folder}/{COMMITS}/{name}"
+    for attempt in _children(spark, markers):
+        if exists(spark, f"{markers}/{attempt}/_SUCCESS"):
+            return attempt_folder(folder, name, attempt)
+    return None
+
+
+def committed_names(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Every committed output of ``folder``: name to folder."""
+    out = {}
+    for name in _children(spark, f"{folder}/{COMMITS}"):
+        path = committed(spark, folder, name)
+        if path is not None:
+            out[name] = path
+    return out
+
+
+def write_once(df: DataFrame, folder: str, name: str,
+               partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as output ``name`` of ``folder`` unless one is committed; its folder."""
+    spark = df.sparkSession
+    done = committed(spark, folder, name)
+    if done is not None:
+        return done
+    attempt = uuid.uuid4().hex
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(attempt_folder(folder, name, attempt))
+    (spark.createDataFrame([(name, attempt)], "name string, attempt string").coalesce(1)
+     .write.mode("errorifexists").json(f"{folder}/{COMMITS}/{name}/{attempt}"))
+    return committed(spark, folder, name)
+
+
+def read_committed(spark: SparkSession, folder: str, schema, names=None) -> DataFrame:
+    """Rows of the committed outputs of ``folder`` (those in ``names``, or all)."""
+    outputs = committed_names(spark, folder)
+    paths = [p for n, p in sorted(outputs.items()) if names is None or n in names]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(*paths).select(*schema.fieldNames())

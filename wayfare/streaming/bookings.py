@@ -4,9 +4,9 @@ Bookings arrive as files; customers, packages and cities are static tables.
 
 * Spend and reservations are streaming aggregations in update mode: each
   micro-batch emits the new totals of the keys it changed, and those rows
-  replace the stored rows of their keys in a bucketed result table. A batch
-  replayed after a restart writes the same totals again, so nothing is lost
-  or counted twice; the aggregation state itself lives in the checkpoint.
+  replace the stored rows of their keys in a bucketed result table. The
+  table records the batch ids it has applied, so a batch replayed after a
+  restart is skipped; the aggregation state itself lives in the checkpoint.
 * The validated load keeps, per booking id, the set of distinct rows seen so
   far (streaming ``collect_set``), so a later row that reuses an id moves the
   earlier accepted row to the quarantine, and exact repeats count once.
@@ -59,7 +59,8 @@ def customer_spend_stream(spark: SparkSession, source: str, customers: DataFrame
         rows = batch.join(names, "customer_id").select(
             "customer_id", "name", F.col("bookings").cast("long").alias("bookings"),
             F.col("total_spent").cast(MONEY_TOTAL).alias("total_spent"))
-        merge_into(spark, result, rows, ["customer_id"], replace_rows(["customer_id"]), BUCKETS)
+        merge_into(spark, result, rows, ["customer_id"], replace_rows(["customer_id"]), BUCKETS,
+                   batch_id=f"epoch-{epoch}")
 
     run_until_drained(_start(agg, apply, f"{out}/_checkpoint"))
     return read_bucketed(spark, result, _schema(spark, SPEND_SCHEMA))
@@ -79,7 +80,8 @@ def package_reservations_stream(spark: SparkSession, source: str, packages: Data
     def apply(batch: DataFrame, epoch: int) -> None:
         merge_into(spark, counts_path, batch.select("location_id", F.col("reservations")
                                                      .cast("long")),
-                   ["location_id"], replace_rows(["location_id"]), BUCKETS)
+                   ["location_id"], replace_rows(["location_id"]), BUCKETS,
+                   batch_id=f"epoch-{epoch}")
 
     run_until_drained(_start(agg, apply, f"{out}/_checkpoint"))
     counts = read_bucketed(spark, counts_path, _schema(spark, COUNTS_SCHEMA))
@@ -130,8 +132,10 @@ def load_bookings_stream(spark: SparkSession, source: str, customers: DataFrame,
         def accepted_now(old: DataFrame, new: DataFrame) -> DataFrame:
             return old.join(touched, "book_id", "left_anti").unionByName(new)
 
-        merge_into(spark, accepted_path, valid, ["book_id"], accepted_now, BUCKETS, touched)
-        merge_into(spark, quarantine_path, bad, ["book_id"], accepted_now, BUCKETS, touched)
+        merge_into(spark, accepted_path, valid, ["book_id"], accepted_now, BUCKETS, touched,
+                   batch_id=f"epoch-{epoch}")
+        merge_into(spark, quarantine_path, bad, ["book_id"], accepted_now, BUCKETS, touched,
+                   batch_id=f"epoch-{epoch}")
 
     run_until_drained(_start(versions, apply, f"{out}/_checkpoint"))
     accepted = read_bucketed(spark, accepted_path, _schema(spark, ACCEPTED_SCHEMA))

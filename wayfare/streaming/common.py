@@ -5,8 +5,8 @@ order, at most ``max_files`` per micro-batch. Progress lives in a checkpoint
 folder, so a restarted query resumes after the last committed batch.
 
 Sinks written from ``foreachBatch`` are keyed by the batch (epoch) id and
-overwrite that epoch's folder, so a batch that is replayed after a failure
-replaces its own earlier output instead of adding to it.
+written once: a batch that is replayed after a failure finds its committed
+output and writes nothing.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from wayfare.operators.merge import path_exists
+from wayfare.sources.versions import committed_names, read_committed, write_once
 
 
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType,
@@ -36,13 +36,19 @@ def run_until_drained(query: StreamingQuery) -> None:
         raise RuntimeError(str(error))
 
 
+def epoch_name(epoch: int) -> str:
+    return f"epoch-{epoch:012d}"
+
+
 def write_epoch(df: DataFrame, folder: str, epoch: int) -> None:
-    """Write one batch's rows under ``folder/epoch=<id>``, replacing a replayed batch."""
-    df.write.mode("overwrite").parquet(f"{folder}/epoch={epoch}")
+    """Write one batch's rows as output ``epoch-<id>`` of ``folder``, once."""
+    write_once(df, folder, epoch_name(epoch))
 
 
-def read_epochs(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """All batches written by :func:`write_epoch`, without the epoch column."""
-    if not path_exists(spark, folder):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(folder).select(*schema.fieldNames())
+def read_epochs(spark: SparkSession, folder: str, schema: T.StructType,
+                before: int | None = None) -> DataFrame:
+    """Rows of all committed batches of ``folder`` (only epochs below ``before``)."""
+    names = None
+    if before is not None:
+        names = [n for n in committed_names(spark, folder) if n < epoch_name(before)]
+    return read_committed(spark, folder, schema, names)

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfare.operators.merge import path_exists
 from wayfare.plans.places import insert_cities, insert_countries
 from wayfare.schema import TABLES
 from wayfare.session import run_dir
@@ -25,9 +24,7 @@ LOG_SCHEMA = ("req_id long, kind string, status string, inserted boolean, new_id
 
 
 def _inserted_before(spark: SparkSession, folder: str, epoch: int, base: DataFrame) -> DataFrame:
-    if not path_exists(spark, folder):
-        return base
-    earlier = spark.read.parquet(folder).where(F.col("epoch") < epoch).drop("epoch")
+    earlier = read_epochs(spark, folder, base.schema, before=epoch)
     return base.unionByName(earlier.select(*base.columns))
 
 
