@@ -1,5 +1,5 @@
 """Shared fixtures: a local Spark session, DuckDB over the same tables, and a
-comparison of a DataFrame with reference SQL.
+comparison of a DataFrame with SQL that states its result.
 
 The folder holding the sf0.001, sf0.01, sf0.1 and odd table sets comes from
 the environment variable TEST_DATA_DIR.

@@ -1,5 +1,5 @@
-"""A plain, character-by-character reading of dump lines, used as the
-independent reference for the Spark extraction."""
+"""A plain, character-by-character reading of dump lines, used as an
+independent check of the Spark extraction."""
 
 from __future__ import annotations
 

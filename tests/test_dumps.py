@@ -1,6 +1,6 @@
 import pytest
 
-from tests import dump_reference
+from tests import plain_dump_reader
 from tests.conftest import data_set, rows_of
 from wayfare.plans import dumps as D
 from wayfare.sources import dumps
@@ -9,16 +9,16 @@ from wayfare.sources.tables import Tables
 SETS = ["sf0.01", "odd"]
 
 
-def _reference(spark, root):
+def _plain_reading(spark, root):
     lines = [(r[0], r[1], r[2]) for r in Tables(spark, root).dump_lines.collect()]
-    return dump_reference.read(lines)
+    return plain_dump_reader.read(lines)
 
 
 @pytest.mark.parametrize("name", SETS)
 def test_extraction_equals_a_plain_reading(spark, name):
     root = data_set(name)
     lines = Tables(spark, root).dump_lines
-    rows, batches, rejects = _reference(spark, root)
+    rows, batches, rejects = _plain_reading(spark, root)
     got_rows = sorted(tuple(r) for r in dumps.ingest_rows(lines).selectExpr(
         "file_name", "line_no", "tuple_no", "table_name", "fields").collect())
     assert got_rows == sorted((f, n, k, t, list(v)) for f, n, k, t, v in rows)

@@ -253,7 +253,7 @@ def sql_table_function_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.sql("SELECT * FROM package_status()")
 
 
-# Reference SQL (DuckDB).
+# The results stated in SQL (DuckDB dialect), for the tests.
 NAMED_VIEW_SQL = FARE_LIST_SQL
 JOIN_SELF_REVERSE_SQL = f"SELECT * FROM ({FARE_LIST_SQL}) f WHERE round_trip"
 SORT_BY_NAME_SQL = "SELECT cit_id, cit_name FROM cities"

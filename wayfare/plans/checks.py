@@ -51,7 +51,8 @@ def integrity_audit_job(spark: SparkSession, root: str) -> DataFrame:
     return write_and_read(spark, audit, f"{run_dir(spark, 'integrity_audit')}/audit.parquet")
 
 
-# Reference SQL (DuckDB), generated from the same declarations.
+# The results stated in SQL (DuckDB dialect), for the tests, generated from the
+# same declarations.
 def _key_text(col: str, collated: bool) -> str:
     return f"lower(strip_accents({col}))" if collated else col
 

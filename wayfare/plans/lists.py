@@ -86,7 +86,8 @@ def customer_destination_list(bookings: DataFrame, customers: DataFrame, package
                         weight="n", alias="destinations", count_alias="bookings")
 
 
-# Reference SQL (DuckDB). lower(strip_accents(x)) stands in for the collation.
+# The results stated in SQL (DuckDB dialect), for the tests.
+# lower(strip_accents(x)) stands in for the collation.
 DESTINATION_LIST_SQL = f"""
 SELECT coalesce(string_agg(c.cit_name, '; ' ORDER BY lower(strip_accents(c.cit_name)), c.cit_name),
                 '{NO_PACKAGES}') AS destinations

@@ -126,7 +126,7 @@ def scan_with_schema(spark: SparkSession, path: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(path), TABLES[name], path)
 
 
-# Reference SQL (DuckDB).
+# The results stated in SQL (DuckDB dialect), for the tests.
 UPDATE_ALL_SQL = "SELECT * REPLACE ('EUR' AS hot_price_currency) FROM hotels"
 
 UPDATE_FROM_LOOKUP_SQL = """

@@ -218,7 +218,8 @@ def insert_cities_job(spark: SparkSession, root: str) -> DataFrame:
     return log
 
 
-# Reference SQL (DuckDB). lower(strip_accents(x)) stands in for the collation.
+# The results stated in SQL (DuckDB dialect), for the tests.
+# lower(strip_accents(x)) stands in for the collation.
 NORMALIZE_NAMES_SQL = """
 SELECT 'continents' AS table_name, cont_id AS row_id, trim(upper(cont_name), ' ') AS name FROM continents
 UNION ALL SELECT 'countries', ctry_id, trim(upper(ctry_name), ' ') FROM countries

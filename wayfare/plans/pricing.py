@@ -188,7 +188,8 @@ def ambiguous_price_lookups_job(spark: SparkSession, root: str) -> DataFrame:
     return ambiguous_price_lookups(*_inputs(spark, root))
 
 
-# Reference SQL (DuckDB): the four updates applied in sequence, as written.
+# The results stated in SQL (DuckDB dialect), for the tests: the four updates
+# applied in sequence, as written.
 _CITY_RATE = "(SELECT min(h.hot_price_per_night) FROM hotels h WHERE h.hot_loc_id = p.pack_location_id)"
 _HAS_HOTEL = "EXISTS (SELECT 1 FROM hotels h WHERE h.hot_loc_id = p.pack_location_id)"
 _CITY_FARE = ("(SELECT c.fare FROM (" + CHEAPEST_ROUND_TRIP_SQL + ") c "

@@ -116,7 +116,8 @@ def unbooked_packages(packages: DataFrame, bookings: DataFrame) -> DataFrame:
             .join(booked, "pack_id", "left_anti"))
 
 
-# Reference SQL (DuckDB, tables registered under their names).
+# The results stated in SQL (DuckDB dialect, tables registered under their
+# names), for the tests.
 CUSTOMER_SPEND_SQL = """
 SELECT c.cust_id AS customer_id,
        c.cust_name || ' ' || c.cust_surname AS name,
