@@ -5,6 +5,7 @@ from wayfare.operators.cascade import ChangeBlocked
 from wayfare.plans import cascades
 
 def _travel(spark):
+    # A small agency made up for the test.
     t = {
         "continents": spark.createDataFrame([(2, "EUROPE"), (8, "ASIA"), (9, "ICE")],
                                             "cont_id long, cont_name string"),

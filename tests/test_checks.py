@@ -24,6 +24,7 @@ def test_matches_sql(spark, name, job, sql):
 
 
 def test_planted_faults_are_found_and_nothing_else(spark):
+    # Cities made up for the test, with planted faults.
     cities = spark.createDataFrame(
         [(1, "Rome", 1), (2, "ROME", 1), (3, "Rome", 2), (4, "Rome ", 1), (5, None, 1),
          (6, "Rôme", 1), (6, "Milano", None)],

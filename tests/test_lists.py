@@ -34,6 +34,7 @@ def test_ordered_text_is_the_same_for_any_chunk_count(spark):
 
 
 def test_empty_lists_use_their_fallbacks(spark):
+    # Places made up for the test.
     cities = spark.createDataFrame([(1, "Rome", 1)], "cit_id long, cit_name string, id_country long")
     packages = spark.createDataFrame([], "pack_location_id long")
     hotels = spark.createDataFrame([], "hot_loc_id long")
@@ -48,6 +49,7 @@ def test_empty_lists_use_their_fallbacks(spark):
 
 
 def test_names_sort_ignoring_case_and_accents_then_by_code_points(spark):
+    # Names made up for the test.
     cities = spark.createDataFrame(
         [(1, "émile", 1), (2, "Emile", 1), (3, "zoe", 1), (4, "Bern", 1), (5, "emile", 1)],
         "cit_id long, cit_name string, id_country long")

@@ -23,6 +23,7 @@ def test_valid_plus_quarantined_are_the_distinct_rows(spark, name):
 
 
 def test_rules_on_small_rows(spark):
+    # Bookings made up for the test, breaking each rule.
     customers = spark.createDataFrame([(1,), (2,)], "cust_id long")
     packages = spark.createDataFrame([(10,)], "pack_id long")
     bookings = spark.createDataFrame(

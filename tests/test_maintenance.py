@@ -38,6 +38,7 @@ def test_schema_changes_keep_order(spark):
 
 
 def test_coercion_cases(spark):
+    # Salary and date text made up for the test, with deliberately bad values.
     rows = [(1, " 12.345 ", "2019-02-28"), (2, "99.995", "2019-02-30"), (3, "n/a", "28/02/2019"),
             (4, "", None), (5, None, "2019-2-1"), (6, "-99.994", "2016-01-01"), (7, "12.", "x")]
     df = spark.createDataFrame(rows, "emp_id long, emp_salary string, emp_start_date string")

@@ -20,6 +20,7 @@ def test_matches_sql(spark, name, job, sql):
 
 
 def test_normalising_is_idempotent_and_ignores_case(spark):
+    # Names made up for the test.
     df = spark.createDataFrame([(1, "  rome\t "), (2, "Rome"), (3, None), (4, " sankt  petersburg ")],
                                "cit_id long, cit_name string")
     once = places.normalize_table(df, "cit_name")
@@ -38,6 +39,7 @@ def test_clean_text_keys_folds_white_space(spark):
 
 
 def test_country_requests(spark):
+    # Places and requests made up for the test.
     continents = spark.createDataFrame([(1, "Europe"), (2, "ASIA"), (4, "asia")],
                                        "cont_id long, cont_name string")
     countries = spark.createDataFrame([(1, "FRANCE", 1), (7, "ITALY", 1)],
@@ -63,6 +65,7 @@ def test_country_requests(spark):
 
 
 def test_city_requests_are_scoped_by_country(spark):
+    # Places and requests made up for the test.
     countries = spark.createDataFrame([(1, "FRANCE", 1), (2, "ITALY", 1)],
                                       "ctry_id long, ctry_name string, id_cont long")
     cities = spark.createDataFrame([(10, "PARIS", 1)], "cit_id long, cit_name string, id_country long")

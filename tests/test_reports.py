@@ -38,6 +38,7 @@ def test_unbooked_packages_matches_sql(spark, name):
 
 
 def test_customer_spend_rules_on_small_rows(spark):
+    # Customers, packages and bookings made up for the test.
     customers = spark.createDataFrame(
         [(1, "Ann", "Lee", None, None), (2, "Bo", None, None, None), (3, "Cy", "Ng", None, None),
          (4, "Ann", "Lee", None, None)],
