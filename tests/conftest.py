@@ -29,7 +29,8 @@ def data_set(name: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", 4, app_name="wayfare-tests")
-    session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="wayfare-test-"))
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="wayfare-test-"))
     yield session
     session.stop()
 

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wayfare.session import materialize
+
 _POSITION_BITS = 33
 
 
@@ -29,8 +31,7 @@ def dense_ids(df: DataFrame, order_by: Sequence[str], high_water_mark: int,
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
-               .checkpoint(eager=True))
+    ordered = materialize(df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by))
     counts = (ordered.groupBy(F.spark_partition_id().alias("pid")).count().collect())
     sizes = {r["pid"]: r["count"] for r in counts}
     parts = ordered.rdd.getNumPartitions()

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wayfare.session import materialize
 from wayfare.sources.versions import committed_names, exists, write_once
 
 BUCKET = "bucket"
@@ -79,7 +80,7 @@ def merge_into(spark: SparkSession, path: str, changes: DataFrame, keys: Sequenc
         old = (spark.read.schema(changes.schema).parquet(*previous) if previous
                else spark.createDataFrame([], changes.schema))
         merged = combine(old, changes).withColumn(BUCKET, bucket_of(keys, buckets))
-        stable = merged.checkpoint(eager=True)
+        stable = materialize(merged)
         data = f"{path}/data/{uuid.uuid4().hex}"
         stable.write.mode("errorifexists").partitionBy(BUCKET).parquet(data)
         folders = {b: f for b, f in folders.items() if b not in touched}

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wayfare.operators.cascade import (ChangeBlocked, apply_delete, apply_rekey, blockers,
                                        cascade_keys, rekey_references, removed_rows)
-from wayfare.session import run_dir
+from wayfare.session import materialize, run_dir
 from wayfare.sources.tables import Tables, write_table
 
 def restrict_change(tables: Tables, continent_ids: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def delete_continents(spark: SparkSession, tables: Tables, continent_ids: DataFr
     Fails, writing nothing, when a restricting row exists. Returns the
     removed rows as stored in the new version.
     """
-    removed, new_tables = delete_cascade(tables, continent_ids.checkpoint())
+    removed, new_tables = delete_cascade(tables, materialize(continent_ids))
     version = commit_version(spark, "delete_cascade", {**new_tables, "removed_rows": removed})
     return spark.read.parquet(f"{version}/removed_rows.parquet")
 
@@ -83,6 +83,6 @@ def rekey_cities(spark: SparkSession, tables: Tables, mapping: DataFrame) -> Dat
     Fails, writing nothing, when a layover refers to an old id. Writes cities
     and the changed child tables together and returns the changed references.
     """
-    changes, new_tables = update_cascade(tables, mapping.checkpoint())
+    changes, new_tables = update_cascade(tables, materialize(mapping))
     version = commit_version(spark, "update_cascade", {**new_tables, "changes": changes})
     return spark.read.parquet(f"{version}/changes.parquet")

@@ -244,7 +244,7 @@ def dump_reject_tuples_job(spark: SparkSession, root: str) -> DataFrame:
 
 def column_defaults_job(spark: SparkSession, root: str) -> DataFrame:
     """Flight tuples without ids as full flight rows with declared defaults."""
-    return flights_without_ids(dumps.DumpText(Tables(spark, root).dump_lines, materialize=False))
+    return flights_without_ids(dumps.DumpText(Tables(spark, root).dump_lines, checkpointed=False))
 
 
 def surrogate_keys_job(spark: SparkSession, root: str) -> DataFrame:

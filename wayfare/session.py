@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (runtime re-planning,
 # skew-join splitting, partition coalescing), ANSI SQL semantics, UTC, and a
@@ -66,6 +66,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or root
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed (eagerly) to the shared folder, cutting its lineage."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder under the shared root for one run of one job."""
     root = checkpoint_root(spark).rstrip("/")

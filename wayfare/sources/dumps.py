@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfare.operators.scan import latest_before
+from wayfare.session import materialize
 
 # Column counts of the tables that dumps insert into.
 TABLE_WIDTHS = {"hotels": 8, "flights": 13, "customers": 5}
@@ -164,14 +165,14 @@ class DumpText:
     the text once and a lost executor does not re-parse from the start.
     """
 
-    def __init__(self, lines: DataFrame, materialize: bool = True):
+    def __init__(self, lines: DataFrame, checkpointed: bool = True):
         self.lines = lines
-        self.materialize = materialize
+        self.checkpointed = checkpointed
         self._statements: DataFrame | None = None
         self._tuples: DataFrame | None = None
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        return df.checkpoint(eager=True) if self.materialize else df
+        return materialize(df) if self.checkpointed else df
 
     @property
     def statements(self) -> DataFrame:
@@ -199,7 +200,7 @@ class DumpText:
 
 
 def as_text(dump: DumpText | DataFrame) -> DumpText:
-    return dump if isinstance(dump, DumpText) else DumpText(dump, materialize=False)
+    return dump if isinstance(dump, DumpText) else DumpText(dump, checkpointed=False)
 
 
 def reject_tuples(dump: DumpText | DataFrame,

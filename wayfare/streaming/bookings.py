@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from wayfare.operators.merge import merge_into, read_bucketed, replace_rows
 from wayfare.plans.reports import MONEY_TOTAL
 from wayfare.schema import BOOKING_QUANTITY_DEFAULT, TABLES
-from wayfare.session import run_dir
+from wayfare.session import materialize, run_dir
 from wayfare.sources.tables import Tables
 from wayfare.streaming.common import file_stream, run_until_drained
 
@@ -120,7 +120,7 @@ def load_bookings_stream(spark: SparkSession, source: str, customers: DataFrame,
                                  F.when(dangling, F.lit("foreign_key")),
                                  F.when(F.col("_n") > 1, F.lit("primary_key"))),
                          lambda r: r.isNotNull())
-        ruled = checked.withColumn("rules", rules).checkpoint(eager=True)
+        ruled = materialize(checked.withColumn("rules", rules))
         valid = ruled.where(F.size("rules") == 0).select(
             "book_id", "book_customer_id", "book_package_id",
             F.coalesce("book_no_of_pack_purchased", F.lit(BOOKING_QUANTITY_DEFAULT))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wayfare.plans.places import insert_cities, insert_countries
 from wayfare.schema import TABLES
-from wayfare.session import run_dir
+from wayfare.session import materialize, run_dir
 from wayfare.sources.tables import Tables
 from wayfare.streaming.common import file_stream, read_epochs, run_until_drained, write_epoch
 
@@ -36,11 +36,11 @@ def place_requests_stream(spark: SparkSession, source: str, continents: DataFram
     new_countries, new_cities, logs = f"{out}/countries", f"{out}/cities", f"{out}/log"
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        requests = batch.checkpoint(eager=True)
+        requests = materialize(batch)
         countries_now = _inserted_before(spark, new_countries, epoch, countries)
         cities_now = _inserted_before(spark, new_cities, epoch, cities)
-        country_log = insert_countries(requests, continents, countries_now).checkpoint(eager=True)
-        city_log = insert_cities(requests, countries, cities_now).checkpoint(eager=True)
+        country_log = materialize(insert_countries(requests, continents, countries_now))
+        city_log = materialize(insert_cities(requests, countries, cities_now))
         write_epoch(country_log.where("inserted").select("ctry_id", "ctry_name", "id_cont"),
                     new_countries, epoch)
         write_epoch(city_log.where("inserted").select("cit_id", "cit_name", "id_country"),
