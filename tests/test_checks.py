@@ -45,3 +45,21 @@ def test_enum_ignores_case_and_accents_but_not_blanks(spark):
         [(1, "economy"), (2, "ÉCONOMY"), (3, "Economy "), (4, "Coach"), (5, None), (5, "First")],
         "fli_id long, fli_class string")
     assert rows_of(C.check_enum(flights)) == [(3, "Economy "), (4, "Coach")]
+
+
+@pytest.mark.parametrize("name", SETS)
+def test_repair_flight_classes_matches_sql(spark, name):
+    root = data_set(name)
+    assert_matches_sql(checks.repair_flight_classes_job(spark, root), root,
+                       checks.REPAIR_FLIGHT_CLASSES_SQL)
+
+
+def test_repair_cases(spark):
+    # Classes made up for the test.
+    flights = spark.createDataFrame(
+        [(1, "Economy"), (2, " ÉCONOMY\t"), (3, "Coach"), (4, None), (5, "first")],
+        "fli_id long, fli_class string")
+    got = rows_of(checks.repair_flight_classes(flights))
+    assert got == [(1, "Economy", "Economy", "valid"), (2, " ÉCONOMY\t", "Economy", "repaired"),
+                   (3, "Coach", None, "unknown"), (4, None, None, "missing"),
+                   (5, "first", "First", "repaired")]

@@ -79,3 +79,10 @@ def test_reprice_is_idempotent(spark):
     once = pricing.reprice_packages(t.packages, t.hotels, fl)
     twice = pricing.reprice_packages(once, t.hotels, fl)
     assert rows_of(once) == rows_of(twice)
+
+
+@pytest.mark.parametrize("name", SETS)
+def test_price_changes_match_sql(spark, name):
+    root = data_set(name)
+    assert_matches_sql(pricing.package_price_changes_job(spark, root), root,
+                       pricing.PACKAGE_PRICE_CHANGES_SQL)

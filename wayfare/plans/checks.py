@@ -7,7 +7,9 @@ checks are in :mod:`wayfare.operators.constraints`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wayfare.functions.text import collated
 from wayfare.operators import constraints as C
 from wayfare.schema import (CHECKED_TABLES, FLIGHT_CLASSES, FOREIGN_KEYS, KEYED_TABLES, TABLES,
                             UNIQUE_RULES)
@@ -45,6 +47,32 @@ def check_enum_job(spark: SparkSession, root: str) -> DataFrame:
     return C.check_enum(Tables(spark, root).flights)
 
 
+def repair_flight_classes(flights: DataFrame) -> DataFrame:
+    """(fli_id, fli_class, clean_class, status) for every flight row.
+
+    A class equal to an allowed one ignoring case, accents and surrounding
+    white space takes the allowed spelling: status ``valid`` when it was
+    already spelled so, else ``repaired``. Other values get no clean class and
+    status ``unknown``; a missing class is ``missing``.
+    """
+    trimmed = F.trim(F.regexp_replace("fli_class", r"^[\s]+|[\s]+$", ""))
+    canonical = F.lit(None).cast("string")
+    for allowed in reversed(FLIGHT_CLASSES):
+        canonical = F.when(collated(trimmed) == collated(F.lit(allowed)), F.lit(allowed)) \
+            .otherwise(canonical)
+    status = (F.when(F.col("fli_class").isNull(), F.lit("missing"))
+              .when(canonical.isNull(), F.lit("unknown"))
+              .when(canonical == F.col("fli_class"), F.lit("valid"))
+              .otherwise(F.lit("repaired")))
+    return flights.select("fli_id", "fli_class", canonical.alias("clean_class"),
+                          status.alias("status"))
+
+
+def repair_flight_classes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Flight classes mapped to the allowed spellings where they can be."""
+    return repair_flight_classes(Tables(spark, root).flights)
+
+
 def integrity_audit_job(spark: SparkSession, root: str) -> DataFrame:
     """Count violations per table and rule, and write the audit table."""
     audit = C.integrity_audit(Tables(spark, root))
@@ -133,3 +161,14 @@ SELECT table_name, rule, CAST(count(*) AS BIGINT) AS violations FROM (
   UNION ALL SELECT 'flights', 'enum' FROM ({CHECK_ENUM_SQL}))
 GROUP BY table_name, rule
 """
+
+REPAIR_FLIGHT_CLASSES_SQL = """
+SELECT fli_id, fli_class, c AS clean_class,
+       CASE WHEN fli_class IS NULL THEN 'missing' WHEN c IS NULL THEN 'unknown'
+            WHEN c = fli_class THEN 'valid' ELSE 'repaired' END AS status
+FROM (SELECT fli_id, fli_class,
+             CASE lower(strip_accents(regexp_replace(fli_class, '^\\s+|\\s+$', '', 'g')))
+                  WHEN 'first' THEN 'First' WHEN 'business' THEN 'Business'
+                  WHEN 'economy' THEN 'Economy' END AS c
+      FROM flights)
+"""

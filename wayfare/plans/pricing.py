@@ -143,6 +143,18 @@ def ambiguous_price_lookups(packages: DataFrame, hotels: DataFrame, fares: DataF
                     trips_n.alias("round_trips")))
 
 
+def package_price_changes(packages: DataFrame, hotels: DataFrame, fares: DataFrame) -> DataFrame:
+    """Audit of repricing: (pack_id, rule, old_price, new_price, changed).
+
+    ``rule`` is the first rule that applies, 5 when the price is kept.
+    """
+    p = _priced_inputs(packages, hotels, fares)
+    new = new_price()
+    return p.select("pack_id", F.coalesce(price_rule(), F.lit(5)).cast("int").alias("rule"),
+                    F.col("pack_price").alias("old_price"), new.alias("new_price"),
+                    (~new.eqNullSafe(F.col("pack_price"))).alias("changed"))
+
+
 def _inputs(spark: SparkSession, root: str):
     t = Tables(spark, root)
     return t.packages, t.hotels, register_fare_view(t.flights)
@@ -178,6 +190,11 @@ def price_flight_only_job(spark: SparkSession, root: str) -> DataFrame:
     return price_flight_only(*_inputs(spark, root))
 
 
+def package_price_changes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Old and new price of every package with the rule that sets it."""
+    return package_price_changes(*_inputs(spark, root))
+
+
 def city_hotel_rate_job(spark: SparkSession, root: str) -> DataFrame:
     """Per city, the rate of its only hotel, flagged when several hotels make it ambiguous."""
     return city_hotel_rate(Tables(spark, root).hotels)
@@ -261,3 +278,17 @@ SELECT pack_id, pack_location_id AS location_id, CAST(rule AS INTEGER) AS rule,
 FROM r
 WHERE (rule IN (1, 3, 4) AND hotels > 1) OR (rule IN (2, 3) AND round_trips > 1)
 """
+
+PACKAGE_PRICE_CHANGES_SQL = f"""
+WITH n AS ({REPRICE_PACKAGES_SQL}),
+o AS (
+  SELECT p.pack_id, p.pack_price AS old_price,
+         CASE WHEN p.pack_transport_included AND p.pack_bus_no IS NOT NULL THEN 1
+              WHEN p.pack_transport_included AND p.pack_flight_no IS NOT NULL AND NOT {_HAS_HOTEL} THEN 2
+              WHEN p.pack_transport_included AND p.pack_flight_no IS NOT NULL THEN 3
+              WHEN p.pack_transport_included = false THEN 4 ELSE 5 END AS rule
+  FROM packages p)
+SELECT o.pack_id, CAST(o.rule AS INTEGER) AS rule, o.old_price, n.pack_price AS new_price,
+       o.old_price IS DISTINCT FROM n.pack_price AS changed
+FROM o JOIN n ON o.pack_id = n.pack_id
+"""
