@@ -22,11 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wayfare.session import materialize
-from wayfare.sources.versions import committed_names, exists, write_once
+from wayfare.sources.versions import committed_names, exists, read_json, write_json_once
 
 BUCKET = "bucket"
 MANIFESTS = "_manifests"
-MANIFEST_SCHEMA = "kind string, bucket int, folder string, batch string"
 
 
 def bucket_of(keys: Sequence[str], buckets: int) -> Column:
@@ -39,10 +38,9 @@ def manifest(spark: SparkSession, path: str) -> tuple[int, dict[int, str], list[
     if not versions:
         return 0, {}, []
     latest = max(versions)
-    rows = spark.read.schema(MANIFEST_SCHEMA).parquet(versions[latest]).collect()
-    folders = {r["bucket"]: r["folder"] for r in rows if r["kind"] == "bucket"}
-    batches = [r["batch"] for r in rows if r["kind"] == "batch"]
-    return int(latest[1:]), folders, batches
+    value = read_json(spark, versions[latest])
+    folders = {int(b): f for b, f in value["buckets"].items()}
+    return int(latest[1:]), folders, list(value["batches"])
 
 
 def read_bucketed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -88,10 +86,8 @@ def merge_into(spark: SparkSession, path: str, changes: DataFrame, keys: Sequenc
             if exists(spark, f"{data}/{BUCKET}={b}"):
                 folders[b] = f"{data}/{BUCKET}={b}"
     applied = batches + ([batch_id] if batch_id is not None else [])
-    rows = ([("bucket", b, f, None) for b, f in sorted(folders.items())]
-            + [("batch", None, None, x) for x in applied])
-    write_once(spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1),
-               f"{path}/{MANIFESTS}", f"v{version + 1:012d}")
+    value = {"buckets": {str(b): f for b, f in sorted(folders.items())}, "batches": applied}
+    write_json_once(spark, value, f"{path}/{MANIFESTS}", f"v{version + 1:012d}")
     return True
 
 

@@ -1,15 +1,18 @@
 """Writing outputs once: attempt folders and commit markers.
 
 Outputs are never written over. Each attempt writes into a folder of its
-own, ``<folder>/<name>-attempt-<id>``, and then a marker
-``<folder>/_commits/<name>/<id>``. The committed output ``name`` is the
-attempt whose finished marker has the smallest id, so every reader picks the
-same one; a replayed batch or a resumed job finds it and writes nothing, and
-an attempt that failed halfway leaves a folder that nothing reads.
+own, ``<folder>/<name>-attempt-<id>``, and then creates the empty marker
+file ``<folder>/_commits/<name>/<id>`` (an atomic create that never
+replaces a file). The committed output ``name`` is the attempt whose marker
+has the smallest id, so every reader picks the same one; a replayed batch or
+a resumed job finds it and writes nothing, and an attempt that failed
+halfway leaves a folder that nothing reads. Small metadata (a manifest) is
+written the same way as a single JSON file.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,11 +31,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def _children(spark: SparkSession, path: str) -> list[str]:
+def _children(spark: SparkSession, path: str, directories: bool = True) -> list[str]:
     p, fs = _fs(spark, path)
     if not fs.exists(p):
         return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+    return sorted(s.getPath().getName() for s in fs.listStatus(p)
+                  if s.isDirectory() == directories)
+
+
+def _mark(spark: SparkSession, folder: str, name: str, attempt: str) -> None:
+    p, fs = _fs(spark, f"{folder}/{COMMITS}/{name}/{attempt}")
+    fs.mkdirs(p.getParent())
+    fs.createNewFile(p)
 
 
 def attempt_folder(folder: str, name: str, attempt: str) -> str:
@@ -41,11 +51,8 @@ def attempt_folder(folder: str, name: str, attempt: str) -> str:
 
 def committed(spark: SparkSession, folder: str, name: str) -> str | None:
     """The folder of the committed output ``name`` in ``folder``, or None."""
-    markers = f"{folder}/{COMMITS}/{name}"
-    for attempt in _children(spark, markers):
-        if exists(spark, f"{markers}/{attempt}/_SUCCESS"):
-            return attempt_folder(folder, name, attempt)
-    return None
+    markers = _children(spark, f"{folder}/{COMMITS}/{name}", directories=False)
+    return attempt_folder(folder, name, markers[0]) if markers else None
 
 
 def committed_names(spark: SparkSession, folder: str) -> dict[str, str]:
@@ -70,11 +77,38 @@ def write_once(df: DataFrame, folder: str, name: str,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(attempt_folder(folder, name, attempt))
-    (spark.createDataFrame([(name, attempt)], "name string, attempt string").coalesce(1)
-     .write.mode("errorifexists").json(f"{folder}/{COMMITS}/{name}/{attempt}"))
+    _mark(spark, folder, name, attempt)
+    return committed(spark, folder, name)
+
+
+def write_json_once(spark: SparkSession, value, folder: str, name: str) -> str:
+    """Write ``value`` as the JSON file of output ``name`` unless one is committed."""
+    done = committed(spark, folder, name)
+    if done is not None:
+        return done
+    attempt = uuid.uuid4().hex
+    p, fs = _fs(spark, f"{attempt_folder(folder, name, attempt)}/value.json")
+    out = fs.create(p, False)
+    try:
+        out.write(bytearray(json.dumps(value).encode("utf-8")))
+    finally:
+        out.close()
+    _mark(spark, folder, name, attempt)
     return committed(spark, folder, name)
 
 
+def read_json(spark: SparkSession, folder: str):
+    """The value written by :func:`write_json_once` into attempt ``folder``."""
+    jvm = spark.sparkContext._jvm
+    p, fs = _fs(spark, f"{folder}/value.json")
+    stream = fs.open(p)
+    try:
+        data = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    return json.loads(data)
+
+
 def read_committed(spark: SparkSession, folder: str, schema, names=None) -> DataFrame:
     """Rows of the committed outputs of ``folder`` (those in ``names``, or all)."""
     outputs = committed_names(spark, folder)
