@@ -82,8 +82,9 @@ def customer_destination_list(bookings: DataFrame, customers: DataFrame, package
                         "pack_id")
              .join(cities.select("cit_id", "cit_name"), "cit_id")
              .select("customer_id", "cit_name", collated("cit_name").alias("k"), "n"))
+    # Spread: a customer with a very large share of bookings is built by many tasks.
     return ordered_text(items, "cit_name", "; ", ["k", "cit_name"], group_by=["customer_id"],
-                        weight="n", alias="destinations", count_alias="bookings")
+                        weight="n", alias="destinations", count_alias="bookings", spread=True)
 
 
 # The results stated in SQL (DuckDB dialect), for the tests.
