@@ -80,3 +80,18 @@ def test_clustered_write_spreads_a_hot_package(spark):
         F.sum((F.col("book_package_id") == 1).cast("int")).alias("hot"))
     holding = [r["p"] for r in per_part.collect() if r["hot"] > 0]
     assert len(holding) >= 2
+
+
+def test_swap_keeps_old_files_and_refuses_managed_tables(spark, tmp_path):
+    import os
+    from wayfare.sources.tables import swap_table, write_table
+    first, second = str(tmp_path / "v1"), str(tmp_path / "v2")
+    write_table(spark.createDataFrame([(1,)], "x long"), first)
+    write_table(spark.createDataFrame([(2,), (3,)], "x long"), second)
+    location = str(tmp_path / "swaps.db")
+    assert swap_table(spark, "swaps.t", first, location).count() == 1
+    assert swap_table(spark, "swaps.t", second, location).count() == 2
+    assert any(name.endswith(".parquet") for name in os.listdir(first))
+    spark.createDataFrame([(1,)], "x long").write.saveAsTable("swaps.managed")
+    with pytest.raises(ValueError):
+        swap_table(spark, "swaps.managed", first, location)
