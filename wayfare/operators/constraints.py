@@ -134,19 +134,40 @@ def check_enum(flights: DataFrame, allowed: Sequence[str] = FLIGHT_CLASSES) -> D
     return outside_domain(flights, "fli_class", allowed).select("fli_id", "fli_class")
 
 
+def row_rule_findings(df: DataFrame, table: str) -> DataFrame:
+    """(table_name, rule) for every row-level finding of ``table``, in one pass.
+
+    Required values, text widths and, for flights, the allowed classes are
+    all evaluated on the same scan; each finding becomes one row.
+    """
+    spec = TABLES[table]
+    found = []
+    if table in CHECKED_TABLES:
+        required = [spec.key] + [c for c in spec.required if c != spec.key]
+        found += [F.when(F.col(c).isNull(), F.lit("not_null")) for c in required]
+    if table in LENGTH_TABLES:
+        found += [F.when(char_length_rtrim(c) > w, F.lit("length")) for c, w in spec.widths.items()]
+    if table == "flights":
+        allowed = collated("fli_class").isin([collated(F.lit(v)) for v in FLIGHT_CLASSES])
+        found.append(F.when(F.col("fli_class").isNotNull() & ~allowed, F.lit("enum")))
+    rules = F.filter(F.array(*found), lambda x: x.isNotNull())
+    return df.select(F.lit(table).alias("table_name"), F.explode(rules).alias("rule"))
+
+
 def integrity_audit(tables: Tables) -> DataFrame:
-    """(table_name, rule, violations) per table and rule with findings."""
+    """(table_name, rule, violations) per table and rule with findings.
+
+    Row-level rules take one scan per table; key and reference rules add one
+    aggregation or anti-join each.
+    """
     unique_tables = F.element_at(F.split(F.col("rule"), r"\."), 1)
-    counted = [
-        check_not_null(tables).select("table_name", F.lit("not_null").alias("rule")),
+    row_tables = sorted(set(CHECKED_TABLES) | set(LENGTH_TABLES))
+    counted = [row_rule_findings(tables[t], t) for t in row_tables] + [
         check_primary_key(tables).select("table_name", F.lit("primary_key").alias("rule")),
         check_unique(tables).select(unique_tables.alias("table_name"),
                                     F.lit("unique").alias("rule")),
         check_foreign_key(tables).select(F.col("child_table").alias("table_name"),
                                          F.lit("foreign_key").alias("rule")),
-        check_length(tables).select("table_name", F.lit("length").alias("rule")),
-        check_enum(tables["flights"]).select(F.lit("flights").alias("table_name"),
-                                             F.lit("enum").alias("rule")),
     ]
     return (_union(counted).groupBy("table_name", "rule")
             .agg(F.count(F.lit(1)).alias("violations")))
