@@ -4,7 +4,7 @@ A flight ``a`` pairs with every strictly later flight ``b`` on the reversed
 route; the pair's row carries the two departure dates and the summed price.
 Because rows that agree in all columns count once, flights are first reduced
 to one row per (route, departure date, price) holding the earliest and the
-latest departure time of that group. Two such groups give a round-trip row
+latest departure time of that group; those groups are the one-way rows. Two such groups give a round-trip row
 exactly when the earliest outbound departure is before the latest return
 departure, so the self-join emits distinct result rows only, never one row
 per pair of raw flights. Both route columns are join keys.
@@ -29,13 +29,14 @@ def fare_list(flights: DataFrame, currency: str = CURRENCY) -> DataFrame:
         F.col("fli_start_point").alias("src"), F.col("fli_end_point").alias("dst"),
         F.to_date("fli_start_time").alias("day"), F.col("fli_price").alias("price"),
         F.col("fli_start_time").alias("t"))
-    one_way = legs.select(
+    groups = legs.groupBy("src", "dst", "day", "price").agg(
+        F.min("t").alias("first_t"), F.max("t").alias("last_t"))
+    # The groups are the distinct one-way rows already.
+    one_way = groups.select(
         F.col("src").alias("from_city"), F.col("dst").alias("destination"),
         F.lit(False).alias("round_trip"), F.col("day").alias("date_start"),
         F.lit(None).cast(T.DateType()).alias("date_return"),
         F.col("price").cast(FARE).alias("price"), F.lit(currency).alias("currency"))
-    groups = legs.groupBy("src", "dst", "day", "price").agg(
-        F.min("t").alias("first_t"), F.max("t").alias("last_t"))
     out = groups.alias("a")
     back = groups.alias("b")
     pairs = out.join(
@@ -48,7 +49,9 @@ def fare_list(flights: DataFrame, currency: str = CURRENCY) -> DataFrame:
         F.col("b.day").alias("date_return"),
         (F.col("a.price") + F.col("b.price")).cast(FARE).alias("price"),
         F.lit(currency).alias("currency"))
-    return one_way.unionByName(round_trips).distinct()
+    # One-way and round-trip rows differ in their flag, so only round trips
+    # (several price pairs can give one sum) need removing of repeats.
+    return one_way.unionByName(round_trips.distinct())
 
 
 def register_fare_view(flights: DataFrame, name: str = FARE_VIEW) -> DataFrame:
