@@ -13,11 +13,10 @@ bounded sample of labelled documents. Scoring reads every text in full.
 
 from __future__ import annotations
 
-import math
 import os
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -34,60 +33,121 @@ _START = "▁"  # marks the start of a word in the vocabulary
 _WORD = re.compile(r"[^\W\d_]{1,40}")  # longer runs of letters are scored in stretches of 40
 _SMOOTHING = 0.1
 _UNKNOWN_LETTER = 1e-9
-_CACHED_WORDS = 200_000
+_CHUNK_CHARS = 4_000_000
+_CACHED_TOKENS = 300_000
+_CHAR_BITS = 21
+
+
+class PieceTrie:
+    """The vocabulary as a table of steps: a node and a letter lead to the next node."""
+
+    def __init__(self, pieces: list[str]):
+        nodes: dict[str, int] = {"": 0}
+        steps: dict[int, int] = {}
+        ends: dict[int, int] = {}
+        for number, piece in enumerate(pieces):
+            for n in range(1, len(piece) + 1):
+                if piece[:n] not in nodes:
+                    nodes[piece[:n]] = len(nodes)
+                    steps[nodes[piece[:n - 1]] << _CHAR_BITS | ord(piece[n - 1])] = nodes[piece[:n]]
+            ends[nodes[piece]] = number
+        self.keys = np.array(sorted(steps), np.int64)
+        self.next = np.array([steps[k] for k in sorted(steps)], np.int64)
+        self.piece = np.full(len(nodes), -1)
+        self.piece[list(ends)] = list(ends.values())
+
+    def step(self, nodes: np.ndarray, letters: np.ndarray) -> np.ndarray:
+        """The next node for each pair, or -1 where no piece goes on that way."""
+        keys = nodes << _CHAR_BITS | letters
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.next[at], -1)
 
 
 class SegmentationModel:
     """Piece probabilities per language, and the forward algorithm over them."""
 
-    def __init__(self, languages: list[str], pieces: dict[str, tuple[float, ...]]):
+    def __init__(self, languages: list[str], pieces: list[str], probabilities: np.ndarray):
         self.languages = languages
         self.pieces = pieces
-        self.starts = {p[:n] for p in pieces for n in range(1, len(p) + 1)}
+        self.probabilities = probabilities
+        self.trie = PieceTrie(pieces)
         self._known: dict[str, int] = {}
-        self._scores = np.empty((_CACHED_WORDS, len(languages)))
-
-    def word_log_probabilities(self, word: str) -> list[float]:
-        """The log-probability of one word in each language, over all segmentations."""
-        text = _START + word
-        none = (0.0,) * len(self.languages)
-        reached: list = [none] * (len(text) + 1)
-        reached[0] = (1.0,) * len(self.languages)
-        pieces, starts = self.pieces, self.starts
-        for i in range(len(text)):
-            here = reached[i]
-            for j in range(i + 1, len(text) + 1):
-                piece = text[i:j]
-                if piece in pieces:
-                    probabilities = pieces[piece]
-                elif j == i + 1:
-                    probabilities = (_UNKNOWN_LETTER,) * len(here)
-                else:
-                    probabilities = none
-                if probabilities is not none:
-                    reached[j] = [r + h * p for r, h, p in zip(reached[j], here, probabilities)]
-                if piece not in starts:
-                    break
-        return [math.log(p) if p > 0 else -1e3 for p in reached[-1]]
-
-    def identify(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language of a text and its posterior probability."""
-        words = _WORD.findall((text or "").lower())
-        if not words:
-            return UNDETERMINED, 0.0
-        total = np.zeros(len(self.languages))
-        for start in range(0, len(words), _CACHED_WORDS // 2):
-            part = words[start:start + _CACHED_WORDS // 2]
-            if len(self._known) + len(part) > _CACHED_WORDS:
-                self._known.clear()
-            known = self._known
-            for word in part:
-                if word not in known:
-                    self._scores[len(known)] = self.word_log_probabilities(word)
-                    known[word] = len(known)
-            total += self._scores[[known[w] for w in part]].sum(axis=0)
-        best = int(total.argmax())
-        return self.languages[best], float(1 / np.exp(total - total[best]).sum())
+        self._scores = np.empty((0, len(languages) + 1))
+
+    def word_log_probabilities(self, words: list[str]) -> np.ndarray:
+        """Per word and language, the log-probability summed over all segmentations.
+
+        The forward algorithm runs over all words at once: position by
+        position, then by length of the piece that starts there.
+        """
+        marked = [_START + w for w in words]
+        sizes = np.array([len(w) for w in marked])
+        letters = np.frombuffer("".join(marked).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
+        first = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+        # One row per position and one for the end of each word.
+        rows = first + np.arange(len(words))
+        reached = np.zeros((len(letters) + len(words), len(self.languages)))
+        reached[rows] = 1.0
+        for offset in range(int(sizes.max(initial=0))):
+            alive = np.flatnonzero(sizes > offset)
+            nodes = np.zeros(len(alive), np.int64)
+            length = 0
+            while len(alive):
+                nodes = self.trie.step(nodes, letters[first[alive] + offset + length])
+                length += 1
+                piece = np.where(nodes >= 0, self.trie.piece[nodes], -1)
+                hit = piece >= 0
+                start = rows[alive[hit]] + offset
+                reached[start + length] += reached[start] * self.probabilities[piece[hit]]
+                if length == 1:
+                    start = rows[alive[~hit]] + offset
+                    reached[start + 1] += reached[start] * _UNKNOWN_LETTER
+                on = (nodes >= 0) & (sizes[alive] > offset + length)
+                alive, nodes = alive[on], nodes[on]
+        return np.log(np.maximum(reached[rows + sizes], 1e-300))
+
+    def _learn_tokens(self, tokens: set[str]) -> None:
+        """Score tokens not met before: their letters, and whether they have any."""
+        new = [t for t in tokens if t not in self._known]
+        words = [_WORD.findall(t) for t in new]
+        owner = np.repeat(np.arange(len(new)), [len(w) for w in words])
+        scores = np.zeros((len(new), len(self.languages) + 1))
+        flat = [w for ws in words for w in ws]
+        for start in range(0, len(flat), 50_000):
+            part = slice(start, start + 50_000)
+            np.add.at(scores[:, :-1], owner[part], self.word_log_probabilities(flat[part]))
+        scores[:, -1] = [any(map(str.isalpha, t)) for t in new]
+        self._known.update(zip(new, range(len(self._known), len(self._known) + len(new))))
+        self._scores = np.concatenate([self._scores, scores])
+
+    def identify(self, texts: Sequence[str | None]) -> list[tuple[str, float]]:
+        """The likeliest language of each text and its posterior probability."""
+        results: list[tuple[str, float]] = []
+        chunk: list[list[str]] = []
+        chars = 0
+        for text in texts:
+            chunk.append((text or "").lower().split())
+            chars += len(text or "")
+            if chars > _CHUNK_CHARS:
+                results += self._identify_chunk(chunk)
+                chunk, chars = [], 0
+        return results + self._identify_chunk(chunk)
+
+    def _identify_chunk(self, texts: list[list[str]]) -> list[tuple[str, float]]:
+        if len(self._known) > _CACHED_TOKENS:
+            self._known.clear()
+            self._scores = self._scores[:0]
+        self._learn_tokens(set().union(*texts))
+        results = []
+        for tokens in texts:
+            total = self._scores[[self._known[t] for t in tokens]].sum(axis=0)
+            if not total[-1]:
+                results.append((UNDETERMINED, 0.0))
+                continue
+            total = total[:-1]
+            best = int(total.argmax())
+            results.append((self.languages[best], float(1 / np.exp(total - total[best]).sum())))
+        return results
 
 
 def fit_segmentation_model(labelled: DataFrame, vocabulary_path: str,
@@ -123,18 +183,18 @@ def fit_segmentation_model(labelled: DataFrame, vocabulary_path: str,
     for row in counts:
         table[row["piece"], languages.index(row["lang"])] += row["n"]
     table = table[usable] / table[usable].sum(axis=0)
-    return SegmentationModel(languages, {names[i]: tuple(p) for i, p in zip(usable, table.tolist())})
+    return SegmentationModel(languages, [names[i] for i in usable], table)
 
 
 def identify_language(text: Column, model: SegmentationModel) -> Column:
     """``struct<lang, score>`` per text; ``und`` and 0 for null or a text without letters."""
-    languages, pieces = model.languages, model.pieces
+    parts = model.languages, model.pieces, model.probabilities
 
     @F.pandas_udf("lang string, score double")
     def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        local = SegmentationModel(languages, pieces)
+        local = SegmentationModel(*parts)
         for texts in batches:
-            yield pd.DataFrame([local.identify(t) for t in texts], columns=["lang", "score"])
+            yield pd.DataFrame(local.identify(texts), columns=["lang", "score"])
 
     return identify(text)
 
