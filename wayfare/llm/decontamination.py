@@ -81,7 +81,7 @@ def _matches(words: Column, places: Column, window: int) -> Column:
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 13, slack: int = 13,
                    min_share: float = 0.05) -> DataFrame:
-    """For every row of ``docs``, the benchmark text found in it.
+    """For every row of ``docs``, its ``doc_id`` and the benchmark text found in it.
 
     * ``n_words``: words in the text; null and wordless texts have none
     * ``n_hit``: words inside an occurrence of a window of some item
@@ -95,6 +95,19 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 13, slac
     words is never found. Repeated rows, and rows without an id, each get
     their own result.
     """
+    hits = _row_hits(docs.select("doc_id", "text"), benchmark, window, slack, min_share)
+    return hits.select("doc.doc_id", *[c for c in hits.columns if c != "doc"])
+
+
+def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13,
+                        min_share: float = 0.05) -> DataFrame:
+    """``docs`` without the rows that :func:`benchmark_hits` calls contaminated."""
+    return _row_hits(docs, benchmark, window, 0, min_share).where("not contaminated").select("doc.*")
+
+
+def _row_hits(docs: DataFrame, benchmark: DataFrame, window: int, slack: int,
+              min_share: float) -> DataFrame:
+    """Each row of ``docs`` as a struct ``doc``, with what was found in it."""
     items = materialize(benchmark.select("item_id", index_words(F.col("text")).alias("words"))
                         .where(F.size("words") > 0)
                         .withColumn("item", F.monotonically_increasing_id()))
@@ -120,17 +133,17 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 13, slac
         return F.struct(F.size(words).alias("n_words"), F.when(
             F.size("places") > 0, _matches(words, F.col("places"), window)).alias("matches"))
 
-    read = (docs.select("doc_id", "text").withColumnRenamed("doc_id", "id")
-            .join(places, F.col("id").eqNullSafe(F.col("doc_id")), "left")
-            .select("id", "near", _with_value(index_words(F.col("text")), report).alias("r")))
+    read = (docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc"))
+            .join(places, F.col("doc.doc_id").eqNullSafe(F.col("doc_id")), "left")
+            .select("doc", "near", _with_value(index_words(F.col("doc.text")), report).alias("r")))
     ids = F.array_sort(F.array_distinct(F.transform("r.matches", lambda m: m["item_id"].cast("string"))))
     hit = F.size(F.array_distinct(F.flatten(F.transform("r.matches", lambda m: m["hit"]))))
     return (read.select(
-        F.col("id").alias("doc_id"), F.col("r.n_words").cast("long").alias("n_words"),
+        "doc", F.col("r.n_words").cast("long").alias("n_words"),
         F.when(F.col("r.matches").isNull(), 0).otherwise(hit).cast("long").alias("n_hit"),
         F.coalesce(ids, F.array().cast("array<string>")).alias("items"),
         F.coalesce("near", F.lit(0)).alias("n_near_items"))
-        .select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        .select("doc", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                 F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                 ((F.col("n_hit") > 0) & (F.col("n_hit") >= F.lit(min_share) * F.col("n_words")))
                 .alias("contaminated"), "n_near_items"))

@@ -137,11 +137,14 @@ def first_of_each_group(docs: DataFrame, shingle_words: int = 3, max_bits: int =
     stays; rows without an id cannot be told apart from other documents and
     all stay.
     """
-    kept = (near_text_groups(docs, shingle_words, max_bits)
-            .where("doc_id = component_id").select("doc_id").distinct())
-    unique = docs.where("doc_id is not null").dropDuplicates(["doc_id"])
-    return unique.join(kept, "doc_id", "left_semi").select(*docs.columns).union(
-        docs.where("doc_id is null"))
+    groups = materialize(near_text_groups(docs, shingle_words, max_bits)
+                         .where("doc_id is not null").select("doc_id", "component_id"))
+    copies = groups.where("doc_id != component_id").select("doc_id")
+    repeated = (groups.where("doc_id = component_id").groupBy("doc_id").count()
+                .where("count > 1").select("doc_id"))
+    once = docs.join(copies.union(repeated), "doc_id", "left_anti").select(*docs.columns)
+    return once.union(docs.join(repeated, "doc_id", "left_semi").select(*docs.columns)
+                      .dropDuplicates(["doc_id"]))
 
 
 def near_text_groups_job(spark: SparkSession, root: str) -> DataFrame:
