@@ -28,21 +28,31 @@ from wayfare.session import materialize
 from wayfare.sources.tables import table_path
 
 CONTEXT_SHARE = 0.1
-_CHUNK_BYTES = 6_000_000
+_CHUNK_BYTES = 10_000_000
 _SHARD_BYTES = 15_000_000
 # No word holds white space, so these can't be mistaken for one.
 _BEGIN, _END = b"\t", b"\n"
 
-_CHUNK = ("chunk string, shard int, words binary, word_counts binary, pairs binary, "
-          "pair_counts binary, tokens binary, docs array<struct<doc_id:long, held_out:boolean, size:long>>")
+_CHUNK = ("chunk string, words binary, tokens binary, "
+          "docs array<struct<doc_id:long, held_out:boolean, size:long>>")
+_QUESTION = "chunk string, shard int, words binary, word_counts binary, pairs binary, pair_counts binary"
+
+
+def _names(schema: str) -> list[str]:
+    return [c.split()[0] for c in schema.split(", ")]
 
 
 def _pack(values: np.ndarray) -> bytes:
-    return zstandard.compress(np.ascontiguousarray(values).tobytes(), 1)
+    """Compressed bytes: all first bytes, then all second bytes, and so on.
+
+    Sorted and small numbers have long runs of equal bytes in that order.
+    """
+    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
 
 
 def _unpack(data: bytes, dtype) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(data), dtype)
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(dtype).ravel()
 
 
 class _Chunk:
@@ -69,8 +79,8 @@ class _Chunk:
         return np.split(order, np.searchsorted(shard[order], np.arange(1, shards)))
 
 
-def _chunks(batches: Iterator[pd.DataFrame], shards: int) -> Iterator[pd.DataFrame]:
-    """Pack documents into chunks, and list what each chunk asks of each shard."""
+def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Pack documents into chunks."""
     docs: list[tuple] = []
     tokens: list[bytes] = []
     size = 0
@@ -78,19 +88,10 @@ def _chunks(batches: Iterator[pd.DataFrame], shards: int) -> Iterator[pd.DataFra
     def packed() -> pd.DataFrame:
         numbers, distinct = pd.factorize(np.array(tokens, dtype=object))
         words = np.fromiter((xxhash.xxh64_intdigest(w) for w in distinct), np.uint64, len(distinct))
-        numbers = numbers.astype(np.uint32)
-        chunk = _Chunk(words, numbers, shards)
-        trained = np.repeat([not d[1] for d in docs], [d[2] + 1 for d in docs])
-        word_counts = np.bincount(numbers[trained], minlength=len(words)).astype(np.uint32)
-        pair_counts = np.bincount(chunk.pair_of[trained[chunk.scored]],
-                                  minlength=len(chunk.pairs)).astype(np.uint32)
         name = xxhash.xxh3_128_hexdigest(words.tobytes() + repr(docs).encode())
-        rows = [(name, s, _pack(words[w]), _pack(word_counts[w]), _pack(chunk.pairs[p]),
-                 _pack(pair_counts[p]), None, None)
-                for s, (w, p) in enumerate(zip(chunk.word_parts, chunk.pair_parts))]
-        rows.append((name, -1, _pack(words), None, None, None, _pack(numbers),
-                     [{"doc_id": d, "held_out": h, "size": n} for d, h, n in docs]))
-        return pd.DataFrame(rows, columns=[c.split()[0] for c in _CHUNK.split(", ")[:8]])
+        listed = [{"doc_id": d, "held_out": h, "size": n} for d, h, n in docs]
+        return pd.DataFrame([(name, _pack(words), _pack(numbers.astype(np.uint32)), listed)],
+                            columns=["chunk", "words", "tokens", "docs"])
 
     for batch in batches:
         for doc_id, text, held_out in zip(batch["doc_id"].astype(object), batch["text"], batch["held_out"]):
@@ -106,6 +107,22 @@ def _chunks(batches: Iterator[pd.DataFrame], shards: int) -> Iterator[pd.DataFra
         yield packed()
 
 
+def _questions(chunks: Iterator[pd.DataFrame], shards: int) -> Iterator[pd.DataFrame]:
+    """What each chunk asks of each shard, with its own counts in training documents."""
+    for batch in chunks:
+        for row in batch.itertuples():
+            words, tokens = _unpack(row.words, np.uint64), _unpack(row.tokens, np.uint32)
+            chunk = _Chunk(words, tokens, shards)
+            trained = np.repeat([not d["held_out"] for d in row.docs], [d["size"] + 1 for d in row.docs])
+            word_counts = np.bincount(tokens[trained], minlength=len(words)).astype(np.uint32)
+            pair_counts = np.bincount(chunk.pair_of[trained[chunk.scored]],
+                                      minlength=len(chunk.pairs)).astype(np.uint32)
+            yield pd.DataFrame(
+                [(row.chunk, s, _pack(words[w]), _pack(word_counts[w]), _pack(chunk.pairs[p]),
+                  _pack(pair_counts[p])) for s, (w, p) in enumerate(zip(chunk.word_parts, chunk.pair_parts))],
+                columns=_names(_QUESTION))
+
+
 def _answers(asked: pd.DataFrame) -> pd.DataFrame:
     """Answer all chunks' questions to one shard from its words and its trie of pairs."""
     def added(keys: str, counts: str) -> tuple[np.ndarray, np.ndarray]:
@@ -141,12 +158,13 @@ def corpus_scores(docs: DataFrame, context_share: float = CONTEXT_SHARE) -> Data
                         F.coalesce(remainder("doc_id", 5) == 1, F.lit(False)).alias("held_out"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(12, -(-size // _SHARD_BYTES))
-    chunks = materialize(texts.mapInPandas(lambda batches: _chunks(batches, shards), _CHUNK))
-    answers = materialize(chunks.where("shard >= 0").groupBy("shard").applyInPandas(
+    chunks = materialize(texts.mapInPandas(_chunks, _CHUNK))
+    questions = chunks.mapInPandas(lambda batches: _questions(batches, shards), _QUESTION)
+    answers = materialize(questions.groupBy("shard").applyInPandas(
         _answers, "chunk string, shard int, word_counts binary, codes binary, distinct long"))
     vocabulary = (answers.groupBy("shard").agg(F.max("distinct").alias("n"))
                   .agg(F.sum("n")).first()[0] or 0) - 1  # without the begin mark
-    framed = chunks.where("shard < 0").select(F.inline("docs"))
+    framed = chunks.select(F.inline("docs"))
     trained = framed.where("not held_out").agg(F.sum("size")).first()[0] or 0
     vocabulary = max(0, vocabulary)
     smoothed = trained + 0.5 * (vocabulary + 1)
@@ -175,15 +193,14 @@ def corpus_scores(docs: DataFrame, context_share: float = CONTEXT_SHARE) -> Data
                 "train_tokens": trained,
                 "base_score": np.add.reduceat(np.log10(share), starts),
                 "score": np.add.reduceat(np.log10(mixed), starts)}))
-        return pd.concat(results) if results else pd.DataFrame(columns=_RESULT_COLUMNS)
+        return pd.concat(results) if results else pd.DataFrame(columns=_names(_RESULT))
 
-    return (chunks.where("shard < 0").groupBy("chunk")
+    return (chunks.groupBy("chunk")
             .cogroup(answers.groupBy("chunk")).applyInPandas(score, _RESULT))
 
 
 _RESULT = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
            "base_score double, score double")
-_RESULT_COLUMNS = [c.split()[0] for c in _RESULT.split(", ")]
 
 
 def corpus_scores_job(spark: SparkSession, root: str) -> DataFrame:
