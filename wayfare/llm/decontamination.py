@@ -42,6 +42,11 @@ def _with_value(value: Column, body) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
+def _broadcast_small(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
+    """``df``, to be sent to every executor if it has few rows and to be shuffled otherwise."""
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
 def _window_length(words: Column, window: int) -> Column:
     return F.least(F.lit(window), F.size(words))
 
@@ -49,7 +54,7 @@ def _window_length(words: Column, window: int) -> Column:
 def _rare_terms(items: DataFrame, tokens: DataFrame, window: int) -> DataFrame:
     """``(item, position, term)`` of the two rarest terms of every window."""
     terms = items.select("item", F.posexplode("words").alias("position", "term"))
-    counts = (tokens.join(terms.select("term").distinct(), "term")
+    counts = (tokens.join(_broadcast_small(terms.select("term").distinct()), "term")
               .groupBy("term").agg(F.count("*").alias("uses")))
     weighed = (terms.join(counts, "term", "left").groupBy("item")
                .agg(F.array_sort(F.collect_list(F.struct(
@@ -114,17 +119,17 @@ def _row_hits(docs: DataFrame, benchmark: DataFrame, window: int, slack: int,
     rare = materialize(_rare_terms(
         items, docs.select(F.explode(index_words(F.col("text"))).alias("term")), window))
     tokens = docs.select("doc_id", F.posexplode(index_words(F.col("text"))).alias("at", "term"))
-    postings = tokens.join(rare.select("term").distinct(), "term")
+    postings = materialize(tokens.join(_broadcast_small(rare.select("term").distinct()), "term"))
 
     by_offset = Window.partitionBy("doc_id", "item").orderBy("offset", "position")
-    aligned = (postings.join(rare, "term")
+    aligned = (postings.join(_broadcast_small(rare), "term")
                .select("doc_id", "item", "position", (F.col("at") - F.col("position")).alias("offset"))
                .distinct()
                .withColumn("gap", F.col("offset") - F.lag("offset").over(by_offset)))
     found = (aligned.where(F.col("gap") <= slack).select("doc_id", "item", "offset", "gap")
              .union(aligned.join(items.where(F.size("words") == 1), "item", "left_semi")
                     .select("doc_id", "item", "offset", F.lit(0))))
-    places = (found.join(items, "item").groupBy("doc_id")
+    places = materialize(found.join(items, "item").groupBy("doc_id")
               .agg(F.collect_set(F.when(F.col("gap") == 0, F.struct("item", "item_id", "words",
                                                                     "offset"))).alias("places"),
                    F.count_distinct("item").alias("near")))
@@ -134,7 +139,7 @@ def _row_hits(docs: DataFrame, benchmark: DataFrame, window: int, slack: int,
             F.size("places") > 0, _matches(words, F.col("places"), window)).alias("matches"))
 
     read = (docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc"))
-            .join(places, F.col("doc.doc_id").eqNullSafe(F.col("doc_id")), "left")
+            .join(_broadcast_small(places, 20_000), F.col("doc.doc_id").eqNullSafe(F.col("doc_id")), "left")
             .select("doc", "near", _with_value(index_words(F.col("doc.text")), report).alias("r")))
     ids = F.array_sort(F.array_distinct(F.transform("r.matches", lambda m: m["item_id"].cast("string"))))
     hit = F.size(F.array_distinct(F.flatten(F.transform("r.matches", lambda m: m["hit"]))))
