@@ -12,10 +12,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}(:[0-9]{2})?$"
+# ``\z`` is the very end of the text; ``$`` would also match before a final line break.
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+DATE_TEXT = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+TIMESTAMP_TEXT = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}(:[0-9]{2})?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -36,7 +37,9 @@ def fit_decimal(value: Column, precision: int, scale: int) -> Column:
 def decimal_from_text(c: Column | str, precision: int, scale: int) -> Column:
     """Parse a plain decimal numeral (sign, digits, optional point and digits)."""
     text = _col(c)
-    wide = F.when(text.rlike(DECIMAL_TEXT), text.try_cast(T.DecimalType(38, 18)))
+    # Only the first place after the last one kept decides how to round.
+    decisive = F.regexp_replace(text, rf"(\.[0-9]{{{scale + 1}}})[0-9]+", "$1")
+    wide = F.when(text.rlike(DECIMAL_TEXT), decisive.try_cast(T.DecimalType(38, scale + 1)))
     return fit_decimal(wide, precision, scale)
 
 

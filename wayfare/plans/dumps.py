@@ -20,10 +20,10 @@ from pyspark.sql import types as T
 
 from wayfare.functions.numbers import (boolean_from_text, decimal_from_text, integer_from_text,
                                        timestamp_from_text)
-from wayfare.functions.text import char_length_rtrim, normalize_name
+from wayfare.functions.text import char_length_rtrim, collated, normalize_name
 from wayfare.operators.keys import dense_ids
 from wayfare.operators.mutations import delete_and_reload
-from wayfare.schema import FLIGHT_DEFAULTS, TABLES
+from wayfare.schema import FLIGHT_CLASSES, FLIGHT_DEFAULTS, TABLES
 from wayfare.session import run_dir
 from wayfare.sources import dumps
 from wayfare.sources.tables import Tables, swap_table, write_and_read, write_table
@@ -60,7 +60,7 @@ def typed_positional(fields: Column, spec_columns) -> tuple[list[Column], Column
 
 def flight_tuples_with_ids(lines: DataFrame) -> DataFrame:
     """Single-line flight tuples with 13 fields, typed, with ``converts``."""
-    rows = dumps.as_text(lines).rows.where((F.col("table_name") == "flights")
+    rows = dumps.as_text(lines).rows.where((F.lower("table_name") == "flights")
                                           & (F.size("fields") == len(FLIGHT_COLUMNS)))
     typed, ok = typed_positional(F.col("fields"), TABLES["flights"].columns)
     return rows.select("file_name", "line_no", "tuple_no", *typed, ok.alias("converts"))
@@ -70,23 +70,61 @@ def flights_without_ids(lines: DataFrame) -> DataFrame:
     """Multi-line flight tuples whose column list lacks fli_id, as full flight rows.
 
     Listed columns take their typed value (an explicit NULL stays NULL);
-    omitted columns take their declared defaults.
+    omitted columns take their declared defaults. ``converts`` tells whether
+    every given value fits its column's type.
     """
     batches = dumps.as_text(lines).batches.where(
-        (F.col("table_name") == "flights")
+        (F.lower("table_name") == "flights")
         & ~F.map_contains_key("field_map", "fli_id"))
-    cols = []
+    cols, ok = [], F.lit(True)
     for name, dtype in TABLES["flights"].columns[1:]:
-        given = convert(F.element_at("field_map", F.lit(name)), dtype)
+        raw = F.try_element_at("field_map", F.lit(name))
+        given = convert(raw, dtype)
+        ok = ok & (raw.isNull() | given.isNotNull())
         default = F.lit(FLIGHT_DEFAULTS.get(name)).cast(dtype)
         cols.append(F.when(F.map_contains_key("field_map", name), given)
                     .otherwise(default).alias(name))
-    return batches.select("file_name", "line_no", *cols)
+    return batches.select("file_name", "line_no", *cols, ok.alias("converts"))
+
+
+def flight_candidates(lines: DataFrame, flights: DataFrame, cities: DataFrame) -> DataFrame:
+    """Flight tuples of either form, typed, with the first rule each breaks (or NULL).
+
+    Tuples without an id are numbered above the largest id. Of tuples that
+    share an id the first one in the dumps may be loaded, unless the id is
+    already stored.
+    """
+    numbered = flights_without_ids(lines).join(surrogate_flight_ids(lines, flights),
+                                               ["file_name", "line_no"])
+    columns = ["file_name", "line_no", "tuple_no", *FLIGHT_COLUMNS, "converts"]
+    typed = flight_tuples_with_ids(lines).select(*columns).unionByName(
+        numbered.withColumn("tuple_no", F.lit(1)).select(*columns))
+    place = F.struct("file_name", "line_no", "tuple_no")
+    first = (typed.where("fli_id is not null").groupBy("fli_id").agg(F.min(place).alias("_first"))
+             .join(flights.select("fli_id", F.lit(True).alias("_stored")).distinct(), "fli_id", "left"))
+    checked = typed.join(first, "fli_id", "left")
+    dangling = F.lit(False)
+    for column in ("fli_start_point", "fli_end_point", "fli_layover_loc"):
+        known = cities.select(F.col("cit_id").alias(column), F.lit(True).alias(f"_{column}")).distinct()
+        checked = checked.join(known, column, "left")
+        dangling = dangling | (F.col(column).isNotNull() & F.col(f"_{column}").isNull())
+    spec = TABLES["flights"]
+    missing = F.lit(False)
+    for column in (spec.key, *spec.required):
+        missing = missing | F.col(column).isNull()
+    too_long = F.lit(False)
+    for column, width in spec.widths.items():
+        too_long = too_long | F.coalesce(char_length_rtrim(column) > width, F.lit(False))
+    allowed = collated("fli_class").isin([collated(F.lit(c)) for c in FLIGHT_CLASSES])
+    return checked.withColumn("rule", (
+        F.when(~F.col("converts"), "type").when(missing, "not_null").when(dangling, "foreign_key")
+        .when(F.col("_stored").isNotNull() | (place != F.col("_first")), "primary_key")
+        .when(~allowed, "enum").when(too_long, "length")))
 
 
 def flight_high_water_mark(lines: DataFrame, flights: DataFrame) -> int:
     """Largest flight id in the table and in dump tuples that carry ids."""
-    rows = dumps.as_text(lines).rows.where(F.col("table_name") == "flights")
+    rows = dumps.as_text(lines).rows.where(F.lower("table_name") == "flights")
     in_dumps = rows.select(integer_from_text(F.element_at("fields", 1)).alias("id"))
     top = (flights.select(F.col("fli_id").alias("id")).unionByName(in_dumps)
            .agg(F.max("id")).collect()[0][0])
@@ -117,7 +155,7 @@ HOTEL_TEXT_LIMITS = {"hot_price_currency": 6, "hot_address": 50, "hot_telephone_
 
 def hotel_candidates(lines: DataFrame, hotels: DataFrame, cities: DataFrame) -> DataFrame:
     """Hotel tuples with their typed values and the first rule each breaks (or NULL)."""
-    rows = dumps.as_text(lines).rows.where((F.col("table_name") == "hotels")
+    rows = dumps.as_text(lines).rows.where((F.lower("table_name") == "hotels")
                                           & (F.size("fields") == len(HOTEL_COLUMNS)))
 
     def f(i: int) -> Column:
@@ -140,7 +178,7 @@ def hotel_candidates(lines: DataFrame, hotels: DataFrame, cities: DataFrame) ->
                .join(stored_ids, "hot_id", "left"))
     too_long = F.lit(False)
     for col, width in HOTEL_TEXT_LIMITS.items():
-        too_long = too_long | F.coalesce(char_length_rtrim(col) > width, F.lit(False))
+        too_long = too_long | F.coalesce(F.char_length(col) > width, F.lit(False))
     is_first = F.struct("file_name", "line_no", "tuple_no") == F.col("_first")
     rule = (F.when(F.col("hot_id").isNull() | F.col("hot_loc_id").isNull()
                    | (F.col("_rate_text").isNotNull() & F.col("hot_price_per_night").isNull()),
@@ -162,7 +200,7 @@ def append_hotels(lines: DataFrame, hotels: DataFrame, cities: DataFrame):
 
 def customers_from_dumps(lines: DataFrame, customers: DataFrame):
     """(new customer rows numbered above the largest id, quarantined tuples)."""
-    batches = dumps.as_text(lines).batches.where(F.col("table_name") == "customers")
+    batches = dumps.as_text(lines).batches.where(F.lower("table_name") == "customers")
     cols = [F.element_at("field_map", F.lit(c)).alias(c) for c in CUSTOMER_COLUMNS[1:]]
     rows = batches.select("file_name", "line_no", *cols)
     widths = TABLES["customers"].widths
@@ -199,17 +237,13 @@ def load_travel_dumps(spark: SparkSession, lines: dumps.DumpText | DataFrame, ta
     hotels = _stage(spark, out, "hotels", lambda: new_hotels)
     hotel_q = _stage(spark, out, "hotels_quarantine", lambda: hotel_rejects)
 
-    def flights_build():
-        with_ids = flight_tuples_with_ids(lines).where("converts").select(*FLIGHT_COLUMNS)
-        fresh = with_ids.join(tables["flights"].select("fli_id"), "fli_id", "left_anti")
-        ids = surrogate_flight_ids(lines, tables["flights"])
-        numbered = flights_without_ids(lines).join(ids, ["file_name", "line_no"]).select(
-            *FLIGHT_COLUMNS)
-        return tables["flights"].unionByName(fresh).unionByName(numbered)
-
-    flights = _stage(spark, out, "flights", flights_build)
-    flight_q = _stage(spark, out, "flights_quarantine",
-                      lambda: reloaded_flights(lines)[1])
+    ruled = _stage(spark, out, "flight_candidates", lambda: flight_candidates(
+        lines, tables["flights"], tables["cities"]).select(
+        "file_name", "line_no", "tuple_no", "rule", *FLIGHT_COLUMNS))
+    flights = _stage(spark, out, "flights", lambda: tables["flights"].unionByName(
+        ruled.where("rule is null").select(*FLIGHT_COLUMNS)))
+    flight_q = _stage(spark, out, "flights_quarantine", lambda: ruled.where("rule is not null")
+                      .select("file_name", "line_no", "tuple_no", "rule"))
     new_customers, customer_rejects = customers_from_dumps(lines, tables["customers"])
     customers = _stage(spark, out, "customers",
                        lambda: tables["customers"].unionByName(new_customers))
@@ -244,7 +278,8 @@ def dump_reject_tuples_job(spark: SparkSession, root: str) -> DataFrame:
 
 def column_defaults_job(spark: SparkSession, root: str) -> DataFrame:
     """Flight tuples without ids as full flight rows with declared defaults."""
-    return flights_without_ids(dumps.DumpText(Tables(spark, root).dump_lines, checkpointed=False))
+    lines = dumps.DumpText(Tables(spark, root).dump_lines, checkpointed=False)
+    return flights_without_ids(lines).drop("converts")
 
 
 def surrogate_keys_job(spark: SparkSession, root: str) -> DataFrame:

@@ -43,7 +43,6 @@ ROW_PARTS = rf"(?is)^\s*INSERT\s+INTO\s+{NAME}\s*VALUES\s*(.*);\s*$"
 HEADER = r"(?is)^\s*INSERT\s+INTO\s+" + NAME + r"\s*\(([^()]*)\)\s*VALUES\s*$"
 TUPLE_LINE = rf"(?s)^\s*({TUPLE})\s*[,;]\s*$"
 INSERT_START = r"(?is)^\s*INSERT\s+INTO\b"
-COLUMN_LIST_START = r"(?is)^\s*INSERT\s+INTO\s+" + NAME + r"\s*\("
 ENDS_STATEMENT = r";\s*$"
 ESCAPE_TOKENS = r"(?s)\\.|''|[^\\']++"
 
@@ -112,11 +111,11 @@ def _tuples_of(stmts: DataFrame) -> DataFrame:
 
 def _classified(lines: DataFrame) -> DataFrame:
     """Lines with the statement they belong to, for multi-line inserts."""
-    flagged = lines.withColumns({"_header": F.col("line").rlike(HEADER),
+    flagged = lines.withColumns({"_start": F.col("line").rlike(INSERT_START),
                                  "_end": F.col("line").rlike(ENDS_STATEMENT)})
     marked = latest_before(flagged, "file_name", "line_no",
-                           {"header_line": F.col("_header"), "last_end": F.col("_end")})
-    inside = (~F.col("_header") & F.col("header_line").isNotNull()
+                           {"header_line": F.col("_start"), "last_end": F.col("_end")})
+    inside = (~F.col("_start") & F.col("header_line").isNotNull()
               & (F.col("last_end").isNull() | (F.col("last_end") < F.col("header_line"))))
     return marked.where(inside).select("file_name", "line_no", "line", "header_line")
 
@@ -135,13 +134,15 @@ def batch_tuples(lines: DataFrame) -> DataFrame:
     """Every tuple line of a multi-line insert, parsed where it parses.
 
     Columns: file_name, line_no, line, header_line, table_name, columns,
-    fields (NULL when the line does not parse).
+    fields (NULL when the line does not parse). A tuple line below an insert
+    that does not parse is kept, with NULL for table_name and columns.
     """
     members = _classified(lines)
     parsed = F.when(F.col("line").rlike(TUPLE_LINE),
                     _fields(F.regexp_extract("line", TUPLE_LINE, 1)))
     return (members.withColumn("fields", parsed)
-            .join(headers(lines), ["file_name", "header_line"]))
+            .join(headers(lines), ["file_name", "header_line"], "left")
+            .where(F.col("columns").isNotNull() | F.col("fields").isNotNull()))
 
 
 def ingest_batches(lines: DataFrame) -> DataFrame:
@@ -208,14 +209,13 @@ def reject_tuples(dump: DumpText | DataFrame,
     """(file_name, line_no, tuple_no, reason, line) for everything that cannot load."""
     text = as_text(dump)
     lines = text.lines
-    starts = F.col("line").rlike(INSERT_START) & ~F.col("line").rlike(COLUMN_LIST_START)
+    starts = F.col("line").rlike(INSERT_START) & ~F.col("line").rlike(HEADER)
     unparsable_rows = (lines.where(starts & ~F.col("line").rlike(ROW_STATEMENT))
                        .select("file_name", "line_no", F.lit(None).cast("int").alias("tuple_no"),
                                F.lit("unparsable").alias("reason"), "line"))
     width_map = F.create_map(*[x for k, v in widths.items() for x in (F.lit(k), F.lit(v))])
-    width = F.element_at(width_map, F.col("table_name"))
-    wrong = (width.isNull()
-             | F.exists("tuples", lambda t: F.size(t) != F.element_at(width_map, F.col("table_name"))))
+    width = F.try_element_at(width_map, F.lower("table_name"))
+    wrong = width.isNull() | F.exists("tuples", lambda t: F.size(t) != width)
     exploded = (text.statements.where(wrong)
                 .select("file_name", "line_no", "line", width.alias("_width"),
                         F.posexplode("tuples").alias("pos", "fields")))
@@ -224,9 +224,10 @@ def reject_tuples(dump: DumpText | DataFrame,
                           F.lit("field_count").alias("reason"), "line"))
     tuples = text.tuples
     bad_batch = tuples.where(
-        F.col("fields").isNull() | (F.size("fields") != F.size("columns"))
+        F.col("fields").isNull() | F.col("columns").isNull()
+        | (F.size("fields") != F.size("columns"))
         | (F.size(F.array_distinct("columns")) != F.size("columns")))
-    reason = F.when(F.col("fields").isNull(), F.lit("unparsable")).otherwise(F.lit("field_count"))
+    reason = F.when(F.col("fields").isNull() | F.col("columns").isNull(), F.lit("unparsable")).otherwise(F.lit("field_count"))
     wrong_batch = bad_batch.select("file_name", "line_no", F.lit(None).cast("int").alias("tuple_no"),
                                    reason.alias("reason"), "line")
     return unparsable_rows.unionByName(wrong_rows).unionByName(wrong_batch)

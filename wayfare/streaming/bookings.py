@@ -21,8 +21,8 @@ from wayfare.operators.merge import merge_into, read_bucketed, replace_rows
 from wayfare.plans.reports import MONEY_TOTAL
 from wayfare.schema import BOOKING_QUANTITY_DEFAULT, TABLES
 from wayfare.session import materialize, run_dir
-from wayfare.sources.tables import Tables
-from wayfare.streaming.common import file_stream, run_until_drained
+from wayfare.sources.tables import Tables, table_path
+from wayfare.streaming.common import FILES_PER_BATCH, file_stream, run_until_drained
 
 BOOKINGS = TABLES["bookings"]
 BUCKETS = 64
@@ -43,10 +43,9 @@ def _schema(spark: SparkSession, ddl: str):
 
 
 def customer_spend_stream(spark: SparkSession, source: str, customers: DataFrame,
-                          packages: DataFrame, out: str, pattern: str | None = None,
-                          max_files: int = 1) -> DataFrame:
+                          packages: DataFrame, out: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """Run the spend aggregation over every booking file in ``source``; return the result."""
-    stream = file_stream(spark, source, BOOKINGS.struct, pattern, max_files)
+    stream = file_stream(spark, source, BOOKINGS.struct, max_files)
     prices = packages.select(F.col("pack_id").alias("book_package_id"), "pack_price")
     agg = (stream.join(prices, "book_package_id")
            .groupBy(F.col("book_customer_id").alias("customer_id"))
@@ -67,10 +66,9 @@ def customer_spend_stream(spark: SparkSession, source: str, customers: DataFrame
 
 
 def package_reservations_stream(spark: SparkSession, source: str, packages: DataFrame,
-                                cities: DataFrame, out: str, pattern: str | None = None,
-                                max_files: int = 1) -> DataFrame:
+                                cities: DataFrame, out: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """Run the reservation counts over every booking file in ``source``; return the report."""
-    stream = file_stream(spark, source, BOOKINGS.struct, pattern, max_files)
+    stream = file_stream(spark, source, BOOKINGS.struct, max_files)
     located = packages.select(F.col("pack_id").alias("book_package_id"), "pack_location_id")
     agg = (stream.join(located, "book_package_id")
            .groupBy(F.col("pack_location_id").alias("location_id"))
@@ -94,10 +92,9 @@ def package_reservations_stream(spark: SparkSession, source: str, packages: Data
 
 
 def load_bookings_stream(spark: SparkSession, source: str, customers: DataFrame,
-                         packages: DataFrame, out: str, pattern: str | None = None,
-                         max_files: int = 1):
+                         packages: DataFrame, out: str, max_files: int = FILES_PER_BATCH):
     """Validate every booking file in ``source``; return (accepted, quarantined)."""
-    stream = file_stream(spark, source, BOOKINGS.struct, pattern, max_files)
+    stream = file_stream(spark, source, BOOKINGS.struct, max_files)
     versions = stream.groupBy("book_id").agg(F.collect_set(F.struct(
         "book_customer_id", "book_package_id", "book_no_of_pack_purchased")).alias("versions"))
     known_customers = customers.select(F.col("cust_id").alias("book_customer_id")).distinct() \
@@ -143,26 +140,26 @@ def load_bookings_stream(spark: SparkSession, source: str, customers: DataFrame,
     return accepted, quarantined
 
 
-def customer_spend_stream_job(spark: SparkSession, root: str) -> DataFrame:
+def customer_spend_stream_job(spark: SparkSession, root: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """Spend kept current while the stored bookings file is read as a stream."""
     t = Tables(spark, root)
-    return customer_spend_stream(spark, root, t.customers, t.packages,
+    return customer_spend_stream(spark, table_path(root, "bookings"), t.customers, t.packages,
                                  run_dir(spark, "customer_spend_stream"),
-                                 pattern="bookings.parquet")
+        max_files=max_files)
 
 
-def package_reservations_stream_job(spark: SparkSession, root: str) -> DataFrame:
+def package_reservations_stream_job(spark: SparkSession, root: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """Reservations per destination kept current while bookings are read as a stream."""
     t = Tables(spark, root)
-    return package_reservations_stream(spark, root, t.packages, t.cities,
+    return package_reservations_stream(spark, table_path(root, "bookings"), t.packages, t.cities,
                                        run_dir(spark, "package_reservations_stream"),
-                                       pattern="bookings.parquet")
+        max_files=max_files)
 
 
-def load_bookings_stream_job(spark: SparkSession, root: str) -> DataFrame:
+def load_bookings_stream_job(spark: SparkSession, root: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """Bookings validated as a stream; the accepted rows."""
     t = Tables(spark, root)
-    accepted, _ = load_bookings_stream(spark, root, t.customers, t.packages,
+    accepted, _ = load_bookings_stream(spark, table_path(root, "bookings"), t.customers, t.packages,
                                        run_dir(spark, "load_bookings_stream"),
-                                       pattern="bookings.parquet")
+        max_files=max_files)
     return accepted

@@ -17,15 +17,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wayfare.sources.versions import committed_names, read_committed, write_once
 
+# Files read per micro-batch, unless a job says otherwise.
+FILES_PER_BATCH = 1000
+
 
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType,
-                pattern: str | None = None, max_files: int = 1) -> DataFrame:
-    """Parquet files landing in ``folder`` (optionally only names matching ``pattern``)."""
-    reader = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-              .option("recursiveFileLookup", "false"))
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    return reader.parquet(folder)
+                max_files: int = FILES_PER_BATCH) -> DataFrame:
+    """Parquet files landing in ``folder``, or the one file of that name."""
+    # A plain path has to be a folder; a pattern that only this path fits may be a file too.
+    only = f"{folder[:-1]}[{folder[-1]}]"
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(only)
 
 
 def run_until_drained(query: StreamingQuery) -> None:

@@ -14,17 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from wayfare.schema import TABLES
 from wayfare.session import run_dir
 from wayfare.sources import dumps
-from wayfare.streaming.common import file_stream, read_epochs, run_until_drained, write_epoch
+from wayfare.streaming.common import FILES_PER_BATCH, file_stream, read_epochs, run_until_drained, write_epoch
 
 ROWS_SCHEMA = ("file_name string, line_no long, tuple_no int, table_name string, "
                "fields array<string>")
 REJECTS_SCHEMA = "file_name string, line_no long, tuple_no int, reason string, line string"
 
 
-def dump_ingest_stream(spark: SparkSession, source: str, out: str, pattern: str | None = None,
-                       max_files: int = 1) -> tuple[DataFrame, DataFrame]:
+def dump_ingest_stream(spark: SparkSession, source: str, out: str, max_files: int = FILES_PER_BATCH) -> tuple[DataFrame, DataFrame]:
     """Ingest every dump-lines file in ``source``; return (tuples, rejects) so far."""
-    stream = file_stream(spark, source, TABLES["dump_lines"].struct, pattern, max_files)
+    stream = file_stream(spark, source, TABLES["dump_lines"].struct, max_files)
 
     def apply(batch: DataFrame, epoch: int) -> None:
         text = dumps.DumpText(batch)
@@ -41,8 +40,8 @@ def dump_ingest_stream(spark: SparkSession, source: str, out: str, pattern: str
             read_epochs(spark, f"{out}/rejects", rejects_schema))
 
 
-def dump_ingest_stream_job(spark: SparkSession, root: str) -> DataFrame:
+def dump_ingest_stream_job(spark: SparkSession, root: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """Dump tuples ingested as dump files are read as a stream."""
-    tuples, _ = dump_ingest_stream(spark, root, run_dir(spark, "dump_ingest_stream"),
-                                   pattern="dump_lines.parquet")
+    tuples, _ = dump_ingest_stream(spark, table_path(root, "dump_lines"), run_dir(spark, "dump_ingest_stream"),
+        max_files=max_files)
     return tuples

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from wayfare.plans.places import insert_cities, insert_countries
 from wayfare.schema import TABLES
 from wayfare.session import materialize, run_dir
-from wayfare.sources.tables import Tables
-from wayfare.streaming.common import file_stream, read_epochs, run_until_drained, write_epoch
+from wayfare.sources.tables import Tables, table_path
+from wayfare.streaming.common import FILES_PER_BATCH, file_stream, read_epochs, run_until_drained, write_epoch
 
 LOG_SCHEMA = ("req_id long, kind string, status string, inserted boolean, new_id long, "
               "new_name string, parent_id long")
@@ -30,9 +30,9 @@ def _inserted_before(spark: SparkSession, folder: str, epoch: int, base: DataFra
 
 def place_requests_stream(spark: SparkSession, source: str, continents: DataFrame,
                           countries: DataFrame, cities: DataFrame, out: str,
-                          pattern: str | None = None, max_files: int = 1) -> DataFrame:
+                          max_files: int = FILES_PER_BATCH) -> DataFrame:
     """Handle every request file in ``source``; return the log of all requests so far."""
-    stream = file_stream(spark, source, TABLES["place_requests"].struct, pattern, max_files)
+    stream = file_stream(spark, source, TABLES["place_requests"].struct, max_files)
     new_countries, new_cities, logs = f"{out}/countries", f"{out}/cities", f"{out}/log"
 
     def apply(batch: DataFrame, epoch: int) -> None:
@@ -60,9 +60,9 @@ def place_requests_stream(spark: SparkSession, source: str, continents: DataFram
     return read_epochs(spark, logs, spark.createDataFrame([], LOG_SCHEMA).schema)
 
 
-def place_requests_stream_job(spark: SparkSession, root: str) -> DataFrame:
+def place_requests_stream_job(spark: SparkSession, root: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """Country and city requests handled as they are read as a stream; the request log."""
     t = Tables(spark, root)
-    return place_requests_stream(spark, root, t.continents, t.countries, t.cities,
+    return place_requests_stream(spark, table_path(root, "place_requests"), t.continents, t.countries, t.cities,
                                  run_dir(spark, "place_requests_stream"),
-                                 pattern="place_requests.parquet")
+        max_files=max_files)
