@@ -40,15 +40,28 @@ def test_dump_stream_equals_batch_extraction(spark, tmp_path):
     assert rows_of(rejects) == rows_of(dumps.reject_tuples(lines))
 
 
-def test_request_stream_equals_the_batch_jobs(spark, tmp_path):
-    t = Tables(spark, data_set("odd"))
+def batch_request_log(t):
     reqs = t.place_requests
-    folder = str(tmp_path / "landing")
-    land_parts(reqs, folder, str(tmp_path / "r1"), 3, ["req_id"])
-    out = str(tmp_path / "out")
-    got = place_requests_stream(spark, folder, t.continents, t.countries, t.cities, out)
     countries = places.insert_countries(reqs, t.continents, t.countries).select(
         "req_id", F.lit("country").alias("kind"), "status", "inserted", "ctry_id", "ctry_name", "id_cont")
     cities = places.insert_cities(reqs, t.countries, t.cities).select(
         "req_id", F.lit("city").alias("kind"), "status", "inserted", "cit_id", "cit_name", "id_country")
-    assert rows_of(got) == rows_of(countries.union(cities))
+    return countries.union(cities)
+
+
+def test_request_stream_equals_the_batch_jobs(spark, tmp_path):
+    t = Tables(spark, data_set("odd"))
+    folder = str(tmp_path / "landing")
+    land_parts(t.place_requests, folder, str(tmp_path / "r1"), 3, ["req_id"])
+    got = place_requests_stream(spark, folder, t.continents, t.countries, t.cities, str(tmp_path / "out"), 1)
+    assert rows_of(got) == rows_of(batch_request_log(t))
+
+
+def test_requests_may_arrive_in_reverse_order(spark, tmp_path):
+    t = Tables(spark, data_set("sf0.001"))
+    folder, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    middle = t.place_requests.agg(F.median("req_id")).first()[0]
+    for name, half in (("late", F.col("req_id") > middle), ("early", F.col("req_id") <= middle)):
+        land_parts(t.place_requests.where(half), folder, str(tmp_path / name), 2, [F.desc("req_id")])
+        got = place_requests_stream(spark, folder, t.continents, t.countries, t.cities, out, 1)
+    assert rows_of(got) == rows_of(batch_request_log(t))

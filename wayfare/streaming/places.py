@@ -1,16 +1,18 @@
 """Requests to add countries and cities, handled continuously as they arrive.
 
-Requests arrive in request-id order, in files. Each micro-batch is handled
-exactly like the batch jobs, against the stored places plus every place
-inserted by earlier batches, and with ids continuing above the largest id
-so far. A batch writes its log and its inserted places under its epoch id,
-and reads only what earlier epochs wrote, so a replayed batch reproduces
-its own output; the checkpoint makes a restart resume where it stopped.
+The result is that of the batch jobs, in whatever order the requests arrive.
+Each micro-batch is handled like a batch job, against the stored places plus
+those inserted by requests with lower ids. If a request arrives after others
+with higher ids were decided, those are decided again with it. A batch writes
+its requests and its decisions under its epoch id; of several decisions on a
+request the one of the latest epoch holds. A batch reads only what earlier
+epochs wrote, so a replayed batch reproduces its own output; the checkpoint
+makes a restart resume where it stopped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayfare.plans.places import insert_cities, insert_countries
@@ -23,46 +25,59 @@ LOG_SCHEMA = ("req_id long, kind string, status string, inserted boolean, new_id
               "new_name string, parent_id long")
 
 
-def _inserted_before(spark: SparkSession, folder: str, epoch: int, base: DataFrame) -> DataFrame:
-    earlier = read_epochs(spark, folder, base.schema, before=epoch)
-    return base.unionByName(earlier.select(*base.columns))
+def _decisions(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame:
+    """The decisions that hold, one per request (after the epochs below ``before``)."""
+    schema = spark.createDataFrame([], f"{LOG_SCHEMA}, epoch long").schema
+    latest = F.max("epoch").over(Window.partitionBy("req_id"))
+    return (read_epochs(spark, folder, schema, before).withColumn("latest", latest)
+            .where("epoch = latest or req_id is null").drop("epoch", "latest"))
+
+
+def _with_inserted(places: DataFrame, decided: DataFrame, kind: str) -> DataFrame:
+    """``places`` (id, name, parent) and those that requests of that kind inserted."""
+    new = decided.where(F.col("inserted") & (F.col("kind") == kind))
+    return places.union(new.select("new_id", "new_name", "parent_id"))
 
 
 def place_requests_stream(spark: SparkSession, source: str, continents: DataFrame,
                           countries: DataFrame, cities: DataFrame, out: str,
                           max_files: int = FILES_PER_BATCH) -> DataFrame:
     """Handle every request file in ``source``; return the log of all requests so far."""
-    stream = file_stream(spark, source, TABLES["place_requests"].struct, max_files)
-    new_countries, new_cities, logs = f"{out}/countries", f"{out}/cities", f"{out}/log"
+    schema = TABLES["place_requests"].struct
+    stream = file_stream(spark, source, schema, max_files)
+    seen, logs = f"{out}/requests", f"{out}/log"
+    stored_countries = countries.select("ctry_id", "ctry_name", "id_cont")
+    stored_cities = cities.select("cit_id", "cit_name", "id_country")
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        requests = materialize(batch)
-        countries_now = _inserted_before(spark, new_countries, epoch, countries)
-        cities_now = _inserted_before(spark, new_cities, epoch, cities)
-        country_log = materialize(insert_countries(requests, continents, countries_now))
-        city_log = materialize(insert_cities(requests, countries, cities_now))
-        write_epoch(country_log.where("inserted").select("ctry_id", "ctry_name", "id_cont"),
-                    new_countries, epoch)
-        write_epoch(city_log.where("inserted").select("cit_id", "cit_name", "id_country"),
-                    new_cities, epoch)
+        arrived = materialize(batch)
+        lowest = arrived.agg(F.min("req_id")).first()[0]
+        if lowest is None:  # nothing that could change an earlier decision
+            again, settled = arrived, _decisions(spark, logs, epoch)
+        else:
+            again = arrived.union(read_epochs(spark, seen, schema, epoch).where(F.col("req_id") >= lowest))
+            settled = _decisions(spark, logs, epoch).where(F.col("req_id") < lowest)
+        write_epoch(arrived, seen, epoch)
+        again, settled = materialize(again), materialize(settled)
+        country_log = insert_countries(again, continents, _with_inserted(stored_countries, settled, "country"))
+        city_log = insert_cities(again, countries, _with_inserted(stored_cities, settled, "city"))
         log = country_log.select("req_id", F.lit("country").alias("kind"), "status", "inserted",
                                  F.col("ctry_id").alias("new_id"), F.col("ctry_name").alias("new_name"),
                                  F.col("id_cont").alias("parent_id")).unionByName(
             city_log.select("req_id", F.lit("city").alias("kind"), "status", "inserted",
                             F.col("cit_id").alias("new_id"), F.col("cit_name").alias("new_name"),
                             F.col("id_country").alias("parent_id")))
-        write_epoch(log, logs, epoch)
+        write_epoch(log.withColumn("epoch", F.lit(epoch).cast("long")), logs, epoch)
 
     query = (stream.writeStream.foreachBatch(apply).option("checkpointLocation",
                                                             f"{out}/_checkpoint")
              .trigger(availableNow=True).start())
     run_until_drained(query)
-    return read_epochs(spark, logs, spark.createDataFrame([], LOG_SCHEMA).schema)
+    return _decisions(spark, logs)
 
 
 def place_requests_stream_job(spark: SparkSession, root: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """Country and city requests handled as they are read as a stream; the request log."""
     t = Tables(spark, root)
     return place_requests_stream(spark, table_path(root, "place_requests"), t.continents, t.countries, t.cities,
-                                 run_dir(spark, "place_requests_stream"),
-        max_files=max_files)
+                                 run_dir(spark, "place_requests_stream"), max_files)
