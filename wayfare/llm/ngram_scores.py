@@ -73,10 +73,17 @@ class _Chunk:
         self.pair_parts = self._parts(self.pairs, shards)
 
     @staticmethod
-    def _parts(keys: np.ndarray, shards: int) -> list[np.ndarray]:
+    def _parts(keys: np.ndarray, shards: int) -> dict[int, np.ndarray]:
+        """The places in ``keys`` of each shard's keys; shards without any are left out."""
         shard = ((keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)) % np.uint64(shards)
         order = np.argsort(shard, kind="stable")
-        return np.split(order, np.searchsorted(shard[order], np.arange(1, shards)))
+        present, first = np.unique(shard[order], return_index=True)
+        return dict(zip(present.tolist(), np.split(order, first[1:])))
+
+    def part(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
+        """The places of a shard's words and of its pairs."""
+        none = np.empty(0, np.int64)
+        return self.word_parts.get(shard, none), self.pair_parts.get(shard, none)
 
 
 def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -117,10 +124,12 @@ def _questions(chunks: Iterator[pd.DataFrame], shards: int) -> Iterator[pd.DataF
             word_counts = np.bincount(tokens[trained], minlength=len(words)).astype(np.uint32)
             pair_counts = np.bincount(chunk.pair_of[trained[chunk.scored]],
                                       minlength=len(chunk.pairs)).astype(np.uint32)
-            yield pd.DataFrame(
-                [(row.chunk, s, _pack(words[w]), _pack(word_counts[w]), _pack(chunk.pairs[p]),
-                  _pack(pair_counts[p])) for s, (w, p) in enumerate(zip(chunk.word_parts, chunk.pair_parts))],
-                columns=_names(_QUESTION))
+            asked = []
+            for shard in sorted(chunk.word_parts.keys() | chunk.pair_parts.keys()):
+                w, p = chunk.part(shard)
+                asked.append((row.chunk, shard, _pack(words[w]), _pack(word_counts[w]),
+                              _pack(chunk.pairs[p]), _pack(pair_counts[p])))
+            yield pd.DataFrame(asked, columns=_names(_QUESTION))
 
 
 def _answers(asked: pd.DataFrame) -> pd.DataFrame:
@@ -177,8 +186,9 @@ def corpus_scores(docs: DataFrame, context_share: float = CONTEXT_SHARE) -> Data
             counts = np.zeros(len(words))
             codes = np.zeros(len(chunk.pairs), np.uint16)
             for answer in answered.itertuples():
-                counts[chunk.word_parts[answer.shard]] = _unpack(answer.word_counts, np.int64)
-                codes[chunk.pair_parts[answer.shard]] = _unpack(answer.codes, np.uint16)
+                w, p = chunk.part(answer.shard)
+                counts[w] = _unpack(answer.word_counts, np.int64)
+                codes[p] = _unpack(answer.codes, np.uint16)
             count = counts[chunk.tokens[chunk.scored]]
             before = counts[chunk.tokens[chunk.scored - 1]]
             share = (count + 0.5) / smoothed
