@@ -42,9 +42,13 @@ def _with_value(value: Column, body) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def _broadcast_small(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
-    """``df``, to be sent to every executor if it has few rows and to be shuffled otherwise."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+def _broadcast_small(df: DataFrame, max_bytes: int = 32_000_000) -> DataFrame:
+    """``df``, to be sent to every executor if it is small and to be shuffled otherwise.
+
+    Its size is measured as JSON.
+    """
+    size = df.select(F.octet_length(F.to_json(F.struct("*"))).alias("size")).agg(F.sum("size")).first()[0]
+    return F.broadcast(df) if (size or 0) <= max_bytes else df
 
 
 def _window_length(words: Column, window: int) -> Column:
@@ -139,7 +143,7 @@ def _row_hits(docs: DataFrame, benchmark: DataFrame, window: int, slack: int,
             F.size("places") > 0, _matches(words, F.col("places"), window)).alias("matches"))
 
     read = (docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc"))
-            .join(_broadcast_small(places, 20_000), F.col("doc.doc_id").eqNullSafe(F.col("doc_id")), "left")
+            .join(_broadcast_small(places), F.col("doc.doc_id").eqNullSafe(F.col("doc_id")), "left")
             .select("doc", "near", _with_value(index_words(F.col("doc.text")), report).alias("r")))
     ids = F.array_sort(F.array_distinct(F.transform("r.matches", lambda m: m["item_id"].cast("string"))))
     hit = F.size(F.array_distinct(F.flatten(F.transform("r.matches", lambda m: m["hit"]))))
