@@ -68,6 +68,7 @@ def merge_into(spark: SparkSession, path: str, changes: DataFrame, keys: Sequenc
     version, folders, batches = manifest(spark, path)
     if batch_id is not None and batch_id in batches:
         return False
+    changes = materialize(changes)
     key_rows = changes.select(*keys)
     if touched_keys is not None:
         key_rows = key_rows.unionByName(touched_keys.select(*keys))

@@ -92,10 +92,11 @@ def join_comma_job(spark: SparkSession, root: str) -> DataFrame:
 def join_left_job(spark: SparkSession, root: str) -> DataFrame:
     """Every package with the number of its bookings that name a customer (0 for none)."""
     t = Tables(spark, root)
-    return (t.packages.select("pack_id").join(
-        t.bookings.select(F.col("book_package_id").alias("pack_id"), "book_customer_id"),
-        "pack_id", "left").groupBy("pack_id")
-        .agg(F.count("book_customer_id").alias("customers_booked")))
+    # Counted before the join, so a package booked very often is one row in it.
+    booked = t.bookings.groupBy(F.col("book_package_id").alias("pack_id")).agg(
+        F.count("book_customer_id").alias("n"))
+    return (t.packages.select("pack_id").join(booked, "pack_id", "left").groupBy("pack_id")
+            .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("customers_booked")))
 
 
 def join_self_reverse_job(spark: SparkSession, root: str) -> DataFrame:
@@ -164,7 +165,8 @@ def distinct_values_job(spark: SparkSession, root: str) -> DataFrame:
 def ordered_string_agg_job(spark: SparkSession, root: str) -> DataFrame:
     """Per country: its city names in city id order, joined with ','."""
     c = Tables(spark, root).cities
-    return ordered_text(c, "cit_name", ",", ["cit_id"], group_by=["id_country"], alias="cities")
+    return ordered_text(c, "cit_name", ",", ["cit_id"], group_by=["id_country"], alias="cities",
+                        spread=True)
 
 
 def sort_by_name_job(spark: SparkSession, root: str) -> DataFrame:

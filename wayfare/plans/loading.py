@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from wayfare.operators.merge import merge_into, read_bucketed
 from wayfare.plans.reports import MONEY_TOTAL, customer_spend
 from wayfare.schema import BOOKING_QUANTITY_DEFAULT, TABLES
-from wayfare.session import run_dir
+from wayfare.session import materialize, run_dir
 from wayfare.sources.tables import Tables, write_and_read, write_table
 
 BOOKING_COLUMNS = TABLES["bookings"].column_names
@@ -47,7 +47,7 @@ def booking_rules(bookings: DataFrame, customers: DataFrame, packages: DataFrame
 
 def load_bookings_checked(bookings: DataFrame, customers: DataFrame, packages: DataFrame):
     """(valid bookings with the default quantity filled, quarantined rows with rules)."""
-    ruled = booking_rules(bookings, customers, packages)
+    ruled = materialize(booking_rules(bookings, customers, packages))
     valid = ruled.where(F.size("rules") == 0).select(
         "book_id", "book_customer_id", "book_package_id",
         F.coalesce("book_no_of_pack_purchased", F.lit(BOOKING_QUANTITY_DEFAULT))

@@ -27,7 +27,7 @@ from wayfare.streaming.common import FILES_PER_BATCH, file_stream, run_until_dra
 BOOKINGS = TABLES["bookings"]
 BUCKETS = 64
 SPEND_SCHEMA = "customer_id long, name string, bookings long, total_spent decimal(20,2)"
-COUNTS_SCHEMA = "location_id long, reservations long"
+COUNTS_SCHEMA = "pack_id long, reservations long"
 ACCEPTED_SCHEMA = ("book_id long, book_customer_id long, book_package_id long, "
                    "book_no_of_pack_purchased int")
 QUARANTINE_SCHEMA = ACCEPTED_SCHEMA + ", rules array<string>"
@@ -69,20 +69,19 @@ def package_reservations_stream(spark: SparkSession, source: str, packages: Data
                                 cities: DataFrame, out: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """Run the reservation counts over every booking file in ``source``; return the report."""
     stream = file_stream(spark, source, BOOKINGS.struct, max_files)
-    located = packages.select(F.col("pack_id").alias("book_package_id"), "pack_location_id")
-    agg = (stream.join(located, "book_package_id")
-           .groupBy(F.col("pack_location_id").alias("location_id"))
+    agg = (stream.where("book_package_id is not null").groupBy(F.col("book_package_id").alias("pack_id"))
            .agg(F.count(F.lit(1)).alias("reservations")))
     counts_path = f"{out}/reservation_counts"
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        merge_into(spark, counts_path, batch.select("location_id", F.col("reservations")
-                                                     .cast("long")),
-                   ["location_id"], replace_rows(["location_id"]), BUCKETS,
+        merge_into(spark, counts_path, batch.select("pack_id", F.col("reservations").cast("long")),
+                   ["pack_id"], replace_rows(["pack_id"]), BUCKETS,
                    batch_id=f"epoch-{epoch}")
 
     run_until_drained(_start(agg, apply, f"{out}/_checkpoint"))
-    counts = read_bucketed(spark, counts_path, _schema(spark, COUNTS_SCHEMA))
+    counts = (read_bucketed(spark, counts_path, _schema(spark, COUNTS_SCHEMA))
+              .join(packages.select("pack_id", F.col("pack_location_id").alias("location_id")), "pack_id")
+              .groupBy("location_id").agg(F.sum("reservations").alias("reservations")))
     per_location = packages.groupBy(F.col("pack_location_id").alias("location_id")).agg(
         F.min_by("pack_title", "pack_id").alias("title"))
     city = cities.select(F.col("cit_id").alias("location_id"), F.col("cit_name").alias("city_name"))
