@@ -90,6 +90,13 @@ def test_mix_uses_every_row_once(odd_docs, spark):
     assert sorted(r["mix_position"] for r in mixed.collect()) == list(range(9))
 
 
+def test_mix_of_as_many_sources_as_allowed(spark):
+    docs = spark.range(3 * mixing.MAX_SOURCES).selectExpr(
+        "id AS doc_id", f"string(id % {mixing.MAX_SOURCES}) AS source", "'x' AS text")
+    positions = mixing.mix_sources(docs, block_rows=2).select("mix_position").collect()
+    assert sorted(r[0] for r in positions) == list(range(3 * mixing.MAX_SOURCES))
+
+
 @pytest.mark.parametrize("apply", [
     near_texts.near_text_groups, near_texts.first_of_each_group, boilerplate.remove_shared_lines,
     mixing.mix_sources])

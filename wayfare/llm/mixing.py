@@ -132,13 +132,13 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, int] | None = None, sourc
               .where((done >= 0) & (done < F.col("per") * F.col("repeats")))
               .withColumn("mix_slot", slot.cast("long")))
     # Only the last block of each source can be short: later rows move up by what it lacks.
-    short = F.lit(0).cast("long")
-    by_source = {s: [r for r in plan if r["source"] == s][-1] for s in sizes}
-    for name, last in by_source.items():
-        missing = -sizes[name] % block_rows
-        if missing:
-            end = last["start"] + (last["repeats"] - 1) * last["period"] + last["slots"][-1]
-            short = short + F.when(F.col("mix_slot") > end, missing).otherwise(0)
+    gaps = []
+    for name, last in {r["source"]: r for r in plan}.items():
+        end = last["start"] + (last["repeats"] - 1) * last["period"] + last["slots"][-1]
+        gaps.append({"end": end, "missing": -sizes[name] % block_rows})
+    short = F.aggregate(F.from_json(F.lit(json.dumps(gaps)), "array<struct<end:long,missing:long>>"),
+                        F.lit(0).cast("long"), lambda total, gap: total + F.when(
+                            gap["end"] < F.col("mix_slot"), gap["missing"]).otherwise(0))
     position = F.col("mix_slot") * block_rows + F.col("index") % block_rows - short
     return placed.select("doc.*", "mix_slot", position.cast("long").alias("mix_position"))
 
