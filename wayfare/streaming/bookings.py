@@ -2,9 +2,11 @@
 
 Bookings arrive as files; customers, packages and cities are static tables.
 
-* Spend and reservations are streaming aggregations in update mode: each
-  micro-batch emits the new totals of the keys it changed, and those rows
-  replace the stored rows of their keys in a bucketed result table. The
+* Spend and reservations are streaming counts in update mode: each
+  micro-batch emits the new counts of the keys it changed, and those rows
+  replace the stored rows of their keys in a bucketed table. Prices and names
+  are joined to the stored counts, so a package with very many bookings is one
+  row per customer by then. The
   table records the batch ids it has applied, so a batch replayed after a
   restart is skipped; the aggregation state itself lives in the checkpoint.
 * The validated load keeps, per booking id, the set of distinct rows seen so
@@ -26,7 +28,7 @@ from wayfare.streaming.common import FILES_PER_BATCH, file_stream, run_until_dra
 
 BOOKINGS = TABLES["bookings"]
 BUCKETS = 64
-SPEND_SCHEMA = "customer_id long, name string, bookings long, total_spent decimal(20,2)"
+SPEND_COUNTS_SCHEMA = "customer_id long, pack_id long, bookings long"
 COUNTS_SCHEMA = "pack_id long, reservations long"
 ACCEPTED_SCHEMA = ("book_id long, book_customer_id long, book_package_id long, "
                    "book_no_of_pack_purchased int")
@@ -46,23 +48,24 @@ def customer_spend_stream(spark: SparkSession, source: str, customers: DataFrame
                           packages: DataFrame, out: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """Run the spend aggregation over every booking file in ``source``; return the result."""
     stream = file_stream(spark, source, BOOKINGS.struct, max_files)
-    prices = packages.select(F.col("pack_id").alias("book_package_id"), "pack_price")
-    agg = (stream.join(prices, "book_package_id")
-           .groupBy(F.col("book_customer_id").alias("customer_id"))
-           .agg(F.count(F.lit(1)).alias("bookings"), F.sum("pack_price").alias("total_spent")))
-    names = customers.select(F.col("cust_id").alias("customer_id"),
-                             F.concat("cust_name", F.lit(" "), "cust_surname").alias("name"))
-    result = f"{out}/customer_spend"
+    keys = ["customer_id", "pack_id"]
+    agg = (stream.where("book_customer_id is not null and book_package_id is not null")
+           .groupBy(F.col("book_customer_id").alias("customer_id"), F.col("book_package_id").alias("pack_id"))
+           .agg(F.count(F.lit(1)).alias("bookings")))
+    counts_path = f"{out}/booking_counts"
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        rows = batch.join(names, "customer_id").select(
-            "customer_id", "name", F.col("bookings").cast("long").alias("bookings"),
-            F.col("total_spent").cast(MONEY_TOTAL).alias("total_spent"))
-        merge_into(spark, result, rows, ["customer_id"], replace_rows(["customer_id"]), BUCKETS,
-                   batch_id=f"epoch-{epoch}")
+        merge_into(spark, counts_path, batch, keys, replace_rows(keys), BUCKETS, batch_id=f"epoch-{epoch}")
 
     run_until_drained(_start(agg, apply, f"{out}/_checkpoint"))
-    return read_bucketed(spark, result, _schema(spark, SPEND_SCHEMA))
+    spend = (read_bucketed(spark, counts_path, _schema(spark, SPEND_COUNTS_SCHEMA))
+             .join(packages.select("pack_id", "pack_price"), "pack_id")
+             .groupBy("customer_id").agg(
+                 F.sum("bookings").alias("bookings"),
+                 F.sum(F.col("pack_price") * F.col("bookings")).cast(MONEY_TOTAL).alias("total_spent")))
+    names = customers.select(F.col("cust_id").alias("customer_id"),
+                             F.concat("cust_name", F.lit(" "), "cust_surname").alias("name"))
+    return spend.join(names, "customer_id").select("customer_id", "name", "bookings", "total_spent")
 
 
 def package_reservations_stream(spark: SparkSession, source: str, packages: DataFrame,
