@@ -86,3 +86,25 @@ def test_price_changes_match_sql(spark, name):
     root = data_set(name)
     assert_matches_sql(pricing.package_price_changes_job(spark, root), root,
                        pricing.PACKAGE_PRICE_CHANGES_SQL)
+
+
+def test_strict_repricing_fails_only_where_an_ambiguous_rate_is_read(spark):
+    day = dt.date
+    packages = spark.createDataFrame(
+        [(1, 5, day(2017, 1, 1), day(2017, 1, 3), False, None, None, None, None),
+         (2, 6, day(2017, 1, 1), day(2017, 1, 3), None, None, None, Decimal("7"), None)],
+        "pack_id long, pack_location_id long, pack_start_date date, pack_end_date date, "
+        "pack_transport_included boolean, pack_bus_no long, pack_flight_no long, "
+        "pack_price decimal(10,2), pack_price_currency string")
+    no_fares = fares.fare_list(_flights(spark, []))
+
+    def prices(cities, strict):
+        hotels = spark.createDataFrame([(c, Decimal(10 * i + 10)) for i, c in enumerate(cities)],
+                                       "hot_loc_id long, hot_price_per_night decimal(8,2)")
+        out = pricing.reprice_packages(packages, hotels, no_fares, strict=strict)
+        return {r["pack_id"]: r["pack_price"] for r in out.collect()}
+
+    assert prices([5, 6, 6], True) == {1: 70, 2: 7}  # two hotels where the price is kept
+    assert prices([5, 5, 6], False) == {1: 70, 2: 7}
+    with pytest.raises(Exception, match="more than one row for the hotel rate"):
+        prices([5, 5, 6], True)

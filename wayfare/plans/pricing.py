@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wayfare.operators.lookup import single_value_lookup
+from wayfare.operators.lookup import checked_value, single_value_lookup
 from wayfare.plans.fares import CHEAPEST_ROUND_TRIP_SQL, cheapest_round_trip, register_fare_view
 from wayfare.session import run_dir
 from wayfare.sources.tables import Tables, write_and_read
@@ -75,21 +75,28 @@ def _hotel_nights() -> Column:
     return F.col("rate") * F.col("nights")
 
 
-def new_price(bus_fee: int = BUS_FEE, base_fee: int = BASE_FEE) -> Column:
-    rule = price_rule()
-    return (F.when(rule == 1, _hotel_nights() + F.lit(bus_fee))
-            .when(rule == 2, F.col("fare"))
-            .when(rule == 3, F.col("fare") + _hotel_nights())
-            .when(rule == 4, _hotel_nights() + F.lit(base_fee))
+def new_price(bus_fee: int = BUS_FEE, base_fee: int = BASE_FEE, strict: bool = False) -> Column:
+    rule, hotel, fare = price_rule(), _hotel_nights(), F.col("fare")
+    if strict:
+        hotel = checked_value(hotel, F.col("hotels") > 1, "the hotel rate of a city")
+        fare = checked_value(fare, F.col("round_trips") > 1, "the fare to a city")
+    return (F.when(rule == 1, hotel + F.lit(bus_fee))
+            .when(rule == 2, fare)
+            .when(rule == 3, fare + hotel)
+            .when(rule == 4, hotel + F.lit(base_fee))
             .otherwise(F.col("pack_price"))).cast(PRICE)
 
 
 def reprice_packages(packages: DataFrame, hotels: DataFrame, fares: DataFrame,
                      bus_fee: int = BUS_FEE, base_fee: int = BASE_FEE,
-                     currency: str = CURRENCY) -> DataFrame:
-    """Every package with its recomputed price and currency; other columns unchanged."""
+                     currency: str = CURRENCY, strict: bool = False) -> DataFrame:
+    """Every package with its recomputed price and currency; other columns unchanged.
+
+    Of several hotels or fares in a city the cheapest counts. With ``strict``
+    the job fails instead if a package's rule reads such a rate or fare.
+    """
     priced = _priced_inputs(packages, hotels, fares).withColumns({
-        "pack_price": new_price(bus_fee, base_fee),
+        "pack_price": new_price(bus_fee, base_fee, strict),
         "pack_price_currency": F.lit(currency)})
     return priced.select(*packages.columns)
 
