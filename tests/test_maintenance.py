@@ -92,6 +92,13 @@ def test_swap_keeps_old_files_and_refuses_managed_tables(spark, tmp_path):
     assert swap_table(spark, "swaps.t", first, location).count() == 1
     assert swap_table(spark, "swaps.t", second, location).count() == 2
     assert any(name.endswith(".parquet") for name in os.listdir(first))
+    with pytest.raises(Exception):
+        swap_table(spark, "swaps.t", str(tmp_path / "never written"), location)
+    assert spark.table("swaps.t").count() == 2
+    wider = str(tmp_path / "v3")
+    write_table(spark.createDataFrame([(4, "a")], "x long, y string"), wider)
+    assert [tuple(r) for r in swap_table(spark, "swaps.t", wider, location).collect()] == [(4, "a")]
+    assert [t.name for t in spark.catalog.listTables("swaps") if not t.isTemporary] == ["t"]
     spark.createDataFrame([(1,)], "x long").write.saveAsTable("swaps.managed")
     with pytest.raises(ValueError):
         swap_table(spark, "swaps.managed", first, location)

@@ -7,6 +7,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The setting that names the shared folder for job outputs.
+OUTPUT_DIR = "spark.wayfare.output.dir"
+
 # Settings every job relies on: adaptive execution (runtime re-planning,
 # skew-join splitting, partition coalescing), ANSI SQL semantics, UTC, and a
 # state store that keeps large streaming state on local disk, not the heap.
@@ -77,6 +80,11 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
-    """A new folder under the shared root for one run of one job."""
-    root = checkpoint_root(spark).rstrip("/")
-    return f"{root}/{job}-{uuid.uuid4().hex[:12]}"
+    """A new folder for the outputs of one run of one job.
+
+    It lies under ``spark.wayfare.output.dir``, or under the checkpoint folder
+    if that is not set. Set it where old checkpoints are purged, since stored
+    tables live there.
+    """
+    root = spark.conf.get(OUTPUT_DIR, None) or checkpoint_root(spark)
+    return f"{root.rstrip('/')}/{job}-{uuid.uuid4().hex[:12]}"

@@ -11,6 +11,8 @@ one and hands back the new path.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -104,7 +106,10 @@ def swap_table(spark: SparkSession, name: str, path: str, namespace_location: st
     """Point catalog table ``name`` (``db.table``) at the files in ``path``.
 
     The earlier version's files are left where they are: the table is an
-    external one, so replacing it changes only the catalog entry. A database
+    external one, so replacing it changes only the catalog entry. If the
+    columns stay the same, the entry is re-pointed in one step. Otherwise the
+    new version is first registered as ``<name>_next_<id>``, which keeps it in
+    the catalog if the job stops before it has taken the old one's name. A database
     that does not exist yet is created at ``namespace_location``. A managed
     table of that name is refused, since dropping it would delete its files.
     """
@@ -114,6 +119,14 @@ def swap_table(spark: SparkSession, name: str, path: str, namespace_location: st
     if spark.catalog.tableExists(name):
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} is a managed table; it is not replaced")
+        if spark.table(name).schema == spark.read.parquet(path).schema:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(name)
+            return spark.table(name)
+        following = f"{name}_next_{uuid.uuid4().hex[:12]}"
+        spark.catalog.createTable(following, path=path, source="parquet")
         spark.sql(f"DROP TABLE {name}")
-    spark.catalog.createTable(name, path=path, source="parquet")
+        spark.sql(f"ALTER TABLE {following} RENAME TO {name}")
+    else:
+        spark.catalog.createTable(name, path=path, source="parquet")
     return spark.table(name)
