@@ -102,3 +102,13 @@ def test_swap_keeps_old_files_and_refuses_managed_tables(spark, tmp_path):
     spark.createDataFrame([(1,)], "x long").write.saveAsTable("swaps.managed")
     with pytest.raises(ValueError):
         swap_table(spark, "swaps.managed", first, location)
+
+
+def test_outputs_can_have_a_folder_of_their_own(spark, tmp_path):
+    from wayfare.session import OUTPUT_DIR, checkpoint_root, run_dir
+    assert run_dir(spark, "job").startswith(checkpoint_root(spark))
+    spark.conf.set(OUTPUT_DIR, str(tmp_path))
+    try:
+        assert run_dir(spark, "job").startswith(f"{tmp_path}/job-")
+    finally:
+        spark.conf.unset(OUTPUT_DIR)
