@@ -85,6 +85,14 @@ def test_held_out_labels(labelled, score, wanted):
     assert held and all(r["predicted"] == (wanted if r["doc_id"] % 3 else 1 - wanted) for r in held)
 
 
+def test_toxicity_keeps_the_true_shares_when_sampling(spark):
+    # As many clean documents as toxic ones have the insult, but few of all clean ones.
+    rows = [(i, f"An idiotic line {i}" if i % 40 < 2 else f"A quiet line {i}", int(i % 40 == 0)) for i in range(8000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scores = toxicity.toxicity_scores(docs.drop("toxic"), docs.drop("text"), docs_per_label=1000)
+    assert abs(scores.where("doc_id % 40 < 2").first()["score"] - 0.5) < 0.1
+
+
 def test_trie_round_trip():
     random = np.random.default_rng(3)
     pairs = np.unique(np.concatenate([random.integers(0, 2**63, 3000, np.uint64) << np.uint64(1),

@@ -24,3 +24,10 @@ def balanced_sample(rows: DataFrame, label: str, per_label: int, key: str = "doc
         keep = min(_STEPS, -(-per_label * _STEPS // count))
         share = F.when(F.col(label) == value, keep).otherwise(share)
     return rows.where(F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(_STEPS)) < share)
+
+
+def rows_stood_for(rows: DataFrame, sample: DataFrame, label: str) -> dict[int, float]:
+    """For each value of ``label``, how many of ``rows`` one row of their ``sample`` stands for."""
+    sampled = dict(sample.groupBy(label).count().collect())
+    return {value: count / sampled[value]
+            for value, count in rows.groupBy(label).count().collect() if value in sampled}

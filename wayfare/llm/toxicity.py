@@ -10,7 +10,8 @@ into a probability.
 
 Stems and weights are learned from a bounded sample of labelled documents:
 a stem is a word beginning that toxic documents have far more often than
-others.
+others. The sample has more toxic documents than the corpus, so each of its
+documents counts for as many as it stands for.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfare.llm.samples import balanced_sample, remainder
+from wayfare.llm.samples import balanced_sample, remainder, rows_stood_for
 from wayfare.session import materialize
 from wayfare.sources.tables import table_path
 
@@ -87,8 +88,11 @@ def lexicon_weight(text: str | None, automaton: ahocorasick.Automaton) -> float:
     return sum(found.values()) / math.log(math.e + line.count(" "))
 
 
-def learn_lexicon(sample: DataFrame) -> dict[str, float]:
-    """Stems with their weights from rows of ``text`` and ``toxic``."""
+def learn_lexicon(sample: DataFrame, stands_for: dict[int, float]) -> dict[str, float]:
+    """Stems with their weights from rows of ``text`` and ``toxic``.
+
+    ``stands_for`` has the number of documents that a row of each label stands for.
+    """
     def count_stems(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for toxic, texts in batch.groupby("toxic")["text"]:
@@ -110,7 +114,8 @@ def learn_lexicon(sample: DataFrame) -> dict[str, float]:
             .where((F.col("bad") >= _MIN_DOCS) & (F.col("weight") >= _MIN_LOG_ODDS)).collect())
     chosen: dict[str, tuple[float, float]] = {}
     for row in sorted(rows, key=lambda r: (len(r["stem"]), r["stem"])):
-        purity = row["bad"] / (row["bad"] + row["good"])
+        bad, good = row["bad"] * stands_for[1], row["good"] * stands_for[0]
+        purity = bad / (bad + good)
         shorter = (row["stem"][:n] for n in range(_STEM_LETTERS[0], len(row["stem"])))
         # A longer stem is of use only where it is clearly purer than its beginning.
         if all(purity > chosen[s][1] + 0.02 for s in shorter if s in chosen):
@@ -137,21 +142,23 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, docs_per_label: int = 50
     ``score`` is the probability of the label ``toxic``. A fifth of the
     documents is held out; the lexicon and the curve come from about
     ``docs_per_label`` toxic and as many other labelled documents among the
-    rest. Null and empty texts score as texts without insults. If the
+    rest, weighted to the true shares of both labels. Null and empty texts score as texts without insults. If the
     labelled documents are all of one kind, every score is 0.
     """
     held_out = F.coalesce(remainder("doc_id", 5) == 0, F.lit(False))
     labelled = labels.where("toxic in (0, 1)").select("doc_id", "toxic").where(~held_out)
     chosen = balanced_sample(labelled, "toxic", docs_per_label)
     sample = materialize(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
-    weights = learn_lexicon(sample)
+    stands_for = rows_stood_for(labelled, chosen, "toxic")
+    weights = learn_lexicon(sample, stands_for)
     if not weights:
         score = F.lit(0.0)
     else:
         points = materialize(sample.select(
             F.col("toxic").cast("double").alias("label"),
+            F.when(F.col("toxic") == 1, stands_for[1]).otherwise(stands_for[0]).alias("stands_for"),
             array_to_vector(F.array(lexicon_weights(F.col("text"), weights, harmless))).alias("features")))
-        curve = LogisticRegression(regParam=1e-5).fit(points)
+        curve = LogisticRegression(regParam=1e-5, weightCol="stands_for").fit(points)
         line = F.lit(curve.intercept) + F.lit(float(curve.coefficients[0])) * F.col("weight")
         score = 1 / (1 + F.exp(-line))
     weighed = docs.select("doc_id", held_out.alias("held_out"),
