@@ -57,6 +57,17 @@ def test_shared_lines_go_but_one_copy_stays(spark):
     assert got[6] == ("", 1) and got[7] == (None, 0) and got[None] == ("", 1)
 
 
+def test_short_shared_lines_go_too(spark):
+    rows = [(i, f"Home\nAll rights reserved.\n\n\t\nOwn line number {i}" + "\nWell then" * (i < 9), f"s{i}")
+            for i in range(10)]
+    docs = spark.createDataFrame([(*r, 1, "x") for r in rows], DOCS)
+    got = {r["doc_id"]: (r["text"], r["n_removed_lines"])
+           for r in boilerplate.remove_shared_lines(docs).collect()}
+    assert got[0] == (rows[0][1], 0)
+    assert got[8] == ("\n\t\nOwn line number 8\nWell then", 2)
+    assert got[9] == ("\n\t\nOwn line number 9", 2)
+
+
 def test_benchmark_windows(spark):
     words = [f"w{i}" for i in range(20)]
     benchmark = spark.createDataFrame([(1, " ".join(words)), (2, "Short item"), (3, None), (4, "ü")],

@@ -5,7 +5,8 @@ number of distinct sites it occurs on, not by how often it occurs. One
 HyperLogLog sketch of sites per line hash is built and merged by aggregation,
 which holds a few bytes per line however common the line is. A sketch is an
 estimate: lines whose estimate lies near the limit get an exact distinct
-count before they are judged.
+count before they are judged. Lines of one or two words also recur by chance,
+so they must be on twice as many sites as others.
 
 The document with the smallest id keeps its copy, so nothing disappears from
 the corpus as a whole.
@@ -27,30 +28,32 @@ def _key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
-def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
-    """``(line, keeper)`` for each line hash found on ``min_sites`` sites or more.
+def shared_lines(lines: DataFrame) -> DataFrame:
+    """``(line, keeper)`` for each line hash found on its ``min_sites`` sites or more.
 
-    ``lines`` has ``doc_id``, ``site`` and ``line``; ``keeper`` is the smallest
-    id of a document with the line. Null sites are not counted.
+    ``lines`` has ``doc_id``, ``site``, ``line`` and ``min_sites``, the same for
+    all rows of a line; ``keeper`` is the smallest id of a document with the
+    line. Null sites are not counted.
     """
+    margin = F.greatest(F.lit(1), F.col("min_sites") * _RELATIVE_ERROR)
     spread = materialize(lines.groupBy("line").agg(
-        F.hll_sketch_agg("site", SKETCH_LOG_SIZE).alias("sites"), F.min("doc_id").alias("keeper"))
-        .select("line", "keeper", F.hll_sketch_estimate("sites").alias("sites"))
-        .where(F.col("sites") >= min_sites - max(1, min_sites * _RELATIVE_ERROR)))
-    near = F.col("sites") <= min_sites + max(1, min_sites * _RELATIVE_ERROR)
+        F.hll_sketch_agg("site", SKETCH_LOG_SIZE).alias("sites"), F.min("doc_id").alias("keeper"),
+        F.max("min_sites").alias("min_sites"))
+        .select("line", "keeper", "min_sites", F.hll_sketch_estimate("sites").alias("sites"))
+        .where(F.col("sites") >= F.col("min_sites") - margin))
+    near = F.col("sites") <= F.col("min_sites") + margin
     exact = (lines.select("line", "site").distinct().join(spread.where(near), "line")
-             .groupBy("line", "keeper").agg(F.count("site").alias("sites")))
+             .groupBy("line", "keeper", "min_sites").agg(F.count("site").alias("sites")))
     return (spread.where(~near).select("line", "keeper")
-            .union(exact.where(F.col("sites") >= min_sites).select("line", "keeper")))
+            .union(exact.where(F.col("sites") >= F.col("min_sites")).select("line", "keeper")))
 
 
-def remove_shared_lines(docs: DataFrame, site: str = "source", min_sites: int = 5,
-                        min_words: int = 5) -> DataFrame:
+def remove_shared_lines(docs: DataFrame, site: str = "source", min_sites: int = 5) -> DataFrame:
     """``docs`` with shared lines taken out of ``text``, and ``n_removed_lines``.
 
-    Lines of fewer than ``min_words`` words recur by chance and stay. Blanks
-    around a line don't matter. Null and empty texts are returned unchanged,
-    and so is a text without shared lines. Every row is returned, repeated rows
+    A line is shared if it is on ``min_sites`` sites, or on twice as many if it
+    has one or two words. Blank lines stay, and blanks around a line don't
+    matter. Null and empty texts are returned unchanged, and so is a text without shared lines. Every row is returned, repeated rows
     and rows without an id included; a document made up of shared lines only
     is left with an empty text. An input column ``n_removed_lines`` is
     replaced.
@@ -58,10 +61,10 @@ def remove_shared_lines(docs: DataFrame, site: str = "source", min_sites: int =
     docs = docs.drop("n_removed_lines")
     all_lines = docs.select("doc_id", F.col(f"`{site}`").cast("string").alias("site"),
                             F.explode(F.split("text", "\n")).alias("line"))
-    counted = F.size(F.split(F.trim("line"), r"\s+")) >= min_words
-    lines = materialize(all_lines.where(counted).select("doc_id", "site", _key(F.col("line"))
-                                                        .alias("line")))
-    shared = shared_lines(lines, min_sites)
+    needed = F.when(F.col("line").rlike(r"\S\s+\S+\s+\S"), min_sites).otherwise(2 * min_sites)
+    lines = materialize(all_lines.where(F.col("line").rlike(r"\S")).select(
+        "doc_id", "site", _key(F.col("line")).alias("line"), needed.alias("min_sites")))
+    shared = shared_lines(lines)
     removals = (lines.select("doc_id", "line").join(shared, "line")
                 .where(~F.col("doc_id").eqNullSafe(F.col("keeper")) & F.col("keeper").isNotNull())
                 .groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
