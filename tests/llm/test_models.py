@@ -60,6 +60,13 @@ def test_segmentations_are_summed():
     assert model.identify([None, "", "12 !?", "ab " * 20000]) == [("und", 0.0)] * 3 + [("x", 1.0)]
 
 
+def test_texts_that_fit_several_languages_stay(spark):
+    docs = spark.createDataFrame([(i, "no" if i else "12 !?", "abc"[i % 3]) for i in range(60)],
+                                 "doc_id long, text string, lang string")
+    kept = languages.with_known_language(docs, languages.default_vocabulary())
+    assert {r["doc_id"] for r in kept.collect()} == set(range(1, 60))
+
+
 def test_lexicon_folds_disguises_and_spares_phrases():
     automaton = toxicity.build_automaton({"idio": 2.0, "trash": 1.0}, ["trash can"])
     found = [toxicity.lexicon_weight(t, automaton) > 0

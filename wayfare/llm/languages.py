@@ -215,12 +215,11 @@ def document_languages(docs: DataFrame, vocabulary_path: str) -> DataFrame:
             .select("doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), "guess.score"))
 
 
-def with_known_language(docs: DataFrame, vocabulary_path: str, min_score: float = 0.5) -> DataFrame:
+def with_known_language(docs: DataFrame, vocabulary_path: str) -> DataFrame:
     """The rows of ``docs`` whose text is in one of the learned languages.
 
-    Texts without letters are rejected, and so are texts whose likeliest
-    language has a probability below ``min_score``. If no row has a language
-    to learn from, all rows stay.
+    Texts without letters are rejected. Short texts that could be in several
+    languages stay. If no row has a language to learn from, all rows stay.
     """
     held_out = F.coalesce(remainder("doc_id", 3) == 1, F.lit(False))
     model = fit_segmentation_model(docs.where(~held_out), vocabulary_path)
@@ -228,8 +227,7 @@ def with_known_language(docs: DataFrame, vocabulary_path: str, min_score: float
         return docs
     whole = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc"))
     guessed = whole.withColumn("guess", identify_language(F.col("doc.text"), model))
-    return (guessed.where((F.col("guess.lang") != UNDETERMINED) & (F.col("guess.score") >= min_score))
-            .select("doc.*"))
+    return guessed.where(F.col("guess.lang") != UNDETERMINED).select("doc.*")
 
 
 def default_vocabulary() -> str:
