@@ -41,27 +41,18 @@ def test_rules_on_small_rows(spark):
 def test_upsert_equals_the_full_report(spark, name, tmp_path):
     t = Tables(spark, data_set(name))
     path = str(tmp_path / "spend")
-    first = t.bookings.where(F.col("book_customer_id") % 3 != 0)
-    second = t.bookings.where(F.col("book_customer_id") % 3 == 0)
-    loading.merge_spend(spark, path, first, t.customers, t.packages, "first")
-    loading.merge_spend(spark, path, second, t.customers, t.packages, "second")
-    assert not loading.merge_spend(spark, path, second, t.customers, t.packages, "second")
+    for batch in ("first", "second", "second"):
+        part = t.bookings.where((F.col("book_id") % 3 == 0) == (batch == "second"))
+        loading.merge_spend(path, part, t.customers, t.packages, batch)
     merged = loading.read_spend(spark, path)
     assert rows_of(merged) == rows_of(reports.customer_spend(t.bookings, t.customers, t.packages))
 
 
-def test_upsert_rewrites_only_touched_buckets(spark, tmp_path):
-    from wayfare.operators.merge import manifest
+def test_a_small_batch_rewrites_nothing(spark, tmp_path):
     t = Tables(spark, data_set("sf0.001"))
-    path = str(tmp_path / "spend")
-    b = t.bookings
-    loading.merge_spend(spark, path, b.where("book_id % 2 = 0"), t.customers, t.packages, "a", 8)
-    _, before, _ = manifest(spark, path)
-    one = b.where(F.col("book_customer_id") == b.agg(F.min("book_customer_id")).collect()[0][0])
-    assert loading.merge_spend(spark, path, one, t.customers, t.packages, "b", 8)
-    assert not loading.merge_spend(spark, path, one, t.customers, t.packages, "b", 8)
-    version, after, batches = manifest(spark, path)
-    assert version == 2 and batches == ["a", "b"]
-    changed = [k for k in after if after[k] != before.get(k)]
-    assert len(changed) == 1
-    assert all(after[k] == before[k] for k in before if k not in changed)
+    path = tmp_path / "spend"
+    loading.merge_spend(str(path), t.bookings, t.customers, t.packages, "a")
+    before = {f: f.stat().st_mtime_ns for f in path.rglob("*.parquet")}
+    loading.merge_spend(str(path), t.bookings.limit(1), t.customers, t.packages, "b")
+    after = {f: f.stat().st_mtime_ns for f in path.rglob("*.parquet")}
+    assert before.items() <= after.items() and len(after) > len(before)

@@ -73,3 +73,7 @@ def test_registered_jobs_read_the_stored_table(spark):
     t = Tables(spark, root)
     assert rows_of(sb.customer_spend_stream_job(spark, root)) == rows_of(
         reports.customer_spend(t.bookings, t.customers, t.packages))
+    assert rows_of(sb.package_reservations_stream_job(spark, root)) == rows_of(
+        reports.package_reservations(t.packages, t.bookings, t.cities))
+    assert rows_of(sb.load_bookings_stream_job(spark, root)) == rows_of(
+        loading.load_bookings_checked(t.bookings, t.customers, t.packages)[0])

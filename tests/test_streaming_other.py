@@ -6,8 +6,8 @@ from tests.conftest import data_set, rows_of
 from wayfare.plans import places
 from wayfare.sources import dumps
 from wayfare.sources.tables import Tables
-from wayfare.streaming.dumps import dump_ingest_stream
-from wayfare.streaming.places import place_requests_stream
+from wayfare.streaming.dumps import dump_ingest_stream, dump_ingest_stream_job
+from wayfare.streaming.places import place_requests_stream, place_requests_stream_job
 
 
 def land_parts(df, folder, staging, parts, by):
@@ -55,6 +55,19 @@ def test_request_stream_equals_the_batch_jobs(spark, tmp_path):
     land_parts(t.place_requests, folder, str(tmp_path / "r1"), 3, ["req_id"])
     got = place_requests_stream(spark, folder, t.continents, t.countries, t.cities, str(tmp_path / "out"), 1)
     assert rows_of(got) == rows_of(batch_request_log(t))
+    # The grown tables are those of the batch jobs.
+    log = places.insert_cities(t.place_requests, t.countries, t.cities)
+    grown = places.append_inserted(t.cities, log, ["cit_id", "cit_name", "id_country"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/cities-2-1")) == rows_of(grown)
+    log = places.insert_countries(t.place_requests, t.continents, t.countries)
+    grown = places.append_inserted(t.countries, log, ["ctry_id", "ctry_name", "id_cont"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/countries-2-1")) == rows_of(grown)
+
+
+def test_registered_streams_read_the_stored_tables(spark):
+    t = Tables(spark, data_set("sf0.001"))
+    assert rows_of(dump_ingest_stream_job(spark, data_set("sf0.001"))) == rows_of(dumps.ingest_rows(t.dump_lines))
+    assert rows_of(place_requests_stream_job(spark, data_set("sf0.001"))) == rows_of(batch_request_log(t))
 
 
 def test_requests_may_arrive_in_reverse_order(spark, tmp_path):

@@ -8,15 +8,16 @@ from wayfare.functions.numbers import date_from_text, decimal_from_text, integer
 from wayfare.plans import dumps as dump_plans
 from wayfare.plans.reports import customer_spend_job, package_reservations_job
 from wayfare.sources import dumps
+from wayfare.sources.tables import Tables
 from wayfare.streaming.bookings import customer_spend_stream_job, package_reservations_stream_job
 
-TABLES = ("bookings", "customers", "packages", "cities")
+PART_TABLES = ("bookings", "customers", "packages", "cities")
 
 
 @pytest.fixture(scope="module")
 def in_parts(spark, tmp_path_factory):
     root = str(tmp_path_factory.mktemp("parts"))
-    for name in TABLES:
+    for name in PART_TABLES:
         spark.read.parquet(f"{data_set('sf0.001')}/{name}.parquet").repartition(3).write.parquet(
             f"{root}/{name}.parquet")
     return root
@@ -80,6 +81,38 @@ def test_flights_are_checked_before_loading(spark):
     cities = spark.range(1, 3).select(F.col("id").alias("cit_id"))
     stored = spark.read.parquet(f"{data_set('sf0.001')}/flights.parquet").limit(1).withColumn(
         "fli_id", F.lit(7).cast("long"))
-    ruled = dump_plans.flight_candidates(dumps.DumpText(df), stored, cities)
+    ruled = dump_plans.dump_candidates(dumps.DumpText(df), "flights", {"flights": stored, "cities": cities})
     assert [r["rule"] for r in ruled.orderBy("line_no").collect()] == [
         None, "primary_key", "foreign_key", "not_null", "enum", "type", "primary_key"]
+
+
+def test_both_insert_forms_load_into_every_table(spark, tmp_path):
+    # Dump lines made up for the test: one good tuple per table and form, and one of an unknown table.
+    flight = "1,2,'2019-01-01 08:00','2019-01-01 10:00','First'"
+    lines = ["INSERT INTO hotels VALUES(9000001,1,10,'EUR','a','b','c','Inn');",
+             "INSERT INTO Hotels (HOT_LOC_ID, hot_name) VALUES", "(1,' spa ');",
+             f"INSERT INTO flights VALUES(9000001,{flight},false,0,NULL,NULL,NULL,10,'EUR');",
+             "INSERT INTO flights (fli_id, fli_start_point, fli_end_point, fli_start_time, fli_end_time, fli_class) VALUES",
+             f"(9000002,{flight}),", f"(NULL,{flight});",
+             "INSERT INTO customers VALUES(9000001,'Ann','Lee',NULL,NULL);",
+             "INSERT INTO customers (cust_name, cust_surname) VALUES", "('Bo','Ray'),", "('Cy',NULL);",
+             "INSERT INTO pets (name) VALUES", "('Rex');"]
+    df = spark.createDataFrame([("f", i + 1, x) for i, x in enumerate(lines)],
+                               "file_name string, line_no long, line string")
+    t = Tables(spark, data_set("sf0.001"))
+    out = str(tmp_path)
+    counts = {r[0]: (r[1], r[2]) for r in dump_plans.load_travel_dumps(spark, dumps.DumpText(df), t, out).collect()}
+    assert counts == {"dump_lines": (0, 1), "hotels": (2, 0), "flights": (3, 0), "customers": (2, 1)}
+    added = spark.read.parquet(f"{out}/hotels-1").where("hot_id > 9000000").orderBy("hot_id").collect()
+    assert [(r["hot_id"], r["hot_name"]) for r in added] == [(9000001, "INN"), (9000002, "SPA")]
+    new = spark.read.parquet(f"{out}/flights-1").where("fli_id > 9000000").orderBy("fli_id").collect()
+    assert [(r["fli_id"], r["fli_layover_bool"]) for r in new] == [(9000001, False), (9000002, False), (9000003, False)]
+
+
+def test_every_given_dump_tuple_is_accounted_for(spark, tmp_path):
+    t = Tables(spark, data_set("odd"))
+    text = dumps.DumpText(t.dump_lines)
+    counts = dump_plans.load_travel_dumps(spark, text, t, str(tmp_path)).collect()
+    loadable = text.rows.count() + text.batches.count()
+    whole = dumps.reject_tuples(text).where("reason = 'unparsable' or tuple_no is null").count()
+    assert sum(r["accepted"] + r["rejected"] for r in counts) == loadable + whole

@@ -14,6 +14,9 @@ The steps of a load, each a Spark job over all dump lines:
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,15 +26,14 @@ from wayfare.functions.numbers import (boolean_from_text, decimal_from_text, int
 from wayfare.functions.text import char_length_rtrim, collated, normalize_name
 from wayfare.operators.keys import dense_ids
 from wayfare.operators.mutations import delete_and_reload
-from wayfare.schema import FLIGHT_CLASSES, FLIGHT_DEFAULTS, TABLES
+from wayfare.schema import (COLUMN_DEFAULTS, FLIGHT_CLASSES, FLIGHT_DEFAULTS, FOREIGN_KEYS,
+                            NORMALIZED_COLUMNS, TABLES)
 from wayfare.session import run_dir
 from wayfare.sources import dumps
-from wayfare.sources.tables import Tables, swap_table, write_and_read, write_table
-from wayfare.sources.versions import committed, write_once
+from wayfare.sources.tables import Tables, stage, swap_table, write_and_read, write_table
 
 FLIGHT_COLUMNS = TABLES["flights"].column_names
 HOTEL_COLUMNS = TABLES["hotels"].column_names
-CUSTOMER_COLUMNS = TABLES["customers"].column_names
 
 
 def convert(text: Column, dtype: T.DataType) -> Column:
@@ -87,41 +89,6 @@ def flights_without_ids(lines: DataFrame) -> DataFrame:
     return batches.select("file_name", "line_no", *cols, ok.alias("converts"))
 
 
-def flight_candidates(lines: DataFrame, flights: DataFrame, cities: DataFrame) -> DataFrame:
-    """Flight tuples of either form, typed, with the first rule each breaks (or NULL).
-
-    Tuples without an id are numbered above the largest id. Of tuples that
-    share an id the first one in the dumps may be loaded, unless the id is
-    already stored.
-    """
-    numbered = flights_without_ids(lines).join(surrogate_flight_ids(lines, flights),
-                                               ["file_name", "line_no"])
-    columns = ["file_name", "line_no", "tuple_no", *FLIGHT_COLUMNS, "converts"]
-    typed = flight_tuples_with_ids(lines).select(*columns).unionByName(
-        numbered.withColumn("tuple_no", F.lit(1)).select(*columns))
-    place = F.struct("file_name", "line_no", "tuple_no")
-    first = (typed.where("fli_id is not null").groupBy("fli_id").agg(F.min(place).alias("_first"))
-             .join(flights.select("fli_id", F.lit(True).alias("_stored")).distinct(), "fli_id", "left"))
-    checked = typed.join(first, "fli_id", "left")
-    dangling = F.lit(False)
-    for column in ("fli_start_point", "fli_end_point", "fli_layover_loc"):
-        known = cities.select(F.col("cit_id").alias(column), F.lit(True).alias(f"_{column}")).distinct()
-        checked = checked.join(known, column, "left")
-        dangling = dangling | (F.col(column).isNotNull() & F.col(f"_{column}").isNull())
-    spec = TABLES["flights"]
-    missing = F.lit(False)
-    for column in (spec.key, *spec.required):
-        missing = missing | F.col(column).isNull()
-    too_long = F.lit(False)
-    for column, width in spec.widths.items():
-        too_long = too_long | F.coalesce(char_length_rtrim(column) > width, F.lit(False))
-    allowed = collated("fli_class").isin([collated(F.lit(c)) for c in FLIGHT_CLASSES])
-    return checked.withColumn("rule", (
-        F.when(~F.col("converts"), "type").when(missing, "not_null").when(dangling, "foreign_key")
-        .when(F.col("_stored").isNotNull() | (place != F.col("_first")), "primary_key")
-        .when(~allowed, "enum").when(too_long, "length")))
-
-
 def flight_high_water_mark(lines: DataFrame, flights: DataFrame) -> int:
     """Largest flight id in the table and in dump tuples that carry ids."""
     rows = dumps.as_text(lines).rows.where(F.lower("table_name") == "flights")
@@ -198,64 +165,118 @@ def append_hotels(lines: DataFrame, hotels: DataFrame, cities: DataFrame):
     return hotels.unionByName(accepted), rejected
 
 
-def customers_from_dumps(lines: DataFrame, customers: DataFrame):
-    """(new customer rows numbered above the largest id, quarantined tuples)."""
-    batches = dumps.as_text(lines).batches.where(F.lower("table_name") == "customers")
-    cols = [F.element_at("field_map", F.lit(c)).alias(c) for c in CUSTOMER_COLUMNS[1:]]
-    rows = batches.select("file_name", "line_no", *cols)
-    widths = TABLES["customers"].widths
-    too_long = F.lit(False)
-    for col, width in widths.items():
-        too_long = too_long | F.coalesce(char_length_rtrim(col) > width, F.lit(False))
-    rule = (F.when(F.col("cust_name").isNull() | F.col("cust_surname").isNull(), F.lit("not_null"))
-            .when(too_long, F.lit("length")))
-    ruled = rows.withColumn("rule", rule)
-    mark = customers.agg(F.max("cust_id")).collect()[0][0] or 0
-    accepted = dense_ids(ruled.where(F.col("rule").isNull()), ["file_name", "line_no"], mark,
-                         id_col="cust_id").select(*CUSTOMER_COLUMNS)
-    rejected = ruled.where(F.col("rule").isNotNull()).select(
-        "file_name", "line_no", F.lit(None).cast("int").alias("tuple_no"), "rule")
-    return accepted, rejected
+def _given_by_name(text: dumps.DumpText, table: str) -> DataFrame:
+    """(file_name, line_no, tuple_no, given, clash) per loadable tuple of either form.
+
+    ``given`` maps lower-case column names to field texts; ``clash`` marks
+    column lists that name a column twice.
+    """
+    names = TABLES[table].column_names
+    here = F.lower("table_name") == table
+    # Later filters may run before this one, so the sizes are tested again for the map.
+    whole = F.size("fields") == len(names)
+    by_position = text.rows.where(here & whole).select(
+        "file_name", "line_no", "tuple_no",
+        F.when(whole, F.map_from_arrays(F.array(*[F.lit(n) for n in names]), "fields")).alias("given"),
+        F.lit(False).alias("clash"))
+    listed = F.transform(F.map_keys("field_map"), lambda k: F.lower(k))
+    clash = F.size(F.array_distinct(listed)) < F.size(listed)
+    nothing = F.create_map().cast("map<string,string>")
+    by_name = text.batches.where(here).select(
+        "file_name", "line_no", F.lit(1).alias("tuple_no"),
+        F.when(clash, nothing).otherwise(F.map_from_arrays(listed, F.map_values("field_map"))).alias("given"),
+        clash.alias("clash"))
+    return by_position.unionByName(by_name)
+
+
+def dump_candidates(text: dumps.DumpText | DataFrame, table: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Every tuple for ``table``, typed, with the first rule that it breaks (or NULL).
+
+    Covers inserts with and without a column list. Omitted columns take their
+    declared defaults and names are normalised. A tuple without a key is not
+    missing one: it is numbered later. Of tuples that share a key the first one
+    in the dumps may be loaded, unless the key is already stored.
+    """
+    spec = TABLES[table]
+    given = _given_by_name(dumps.as_text(text), table)
+    columns, converts = [], ~F.col("clash")
+    for name, dtype in spec.columns:
+        raw = F.try_element_at("given", F.lit(name))
+        value = convert(normalize_name(raw) if name in NORMALIZED_COLUMNS else raw, dtype)
+        converts = converts & (raw.isNull() | value.isNotNull())
+        default = F.lit(COLUMN_DEFAULTS.get(table, {}).get(name)).cast(dtype)
+        columns.append(F.when(F.map_contains_key("given", name), value).otherwise(default).alias(name))
+    known = F.array(*[F.lit(n) for n in spec.column_names])
+    unknown = F.size(F.array_except(F.map_keys("given"), known)) > 0
+    rows = given.select("file_name", "line_no", "tuple_no", *columns, converts.alias("_converts"),
+                        unknown.alias("_unknown"))
+
+    place = F.struct("file_name", "line_no", "tuple_no")
+    first = (rows.where(F.col(spec.key).isNotNull()).groupBy(spec.key).agg(F.min(place).alias("_first"))
+             .join(tables[table].select(spec.key, F.lit(True).alias("_stored")).distinct(), spec.key, "left"))
+    checked = rows.join(first, spec.key, "left")
+    dangling = F.lit(False)
+    for fk in FOREIGN_KEYS:
+        if fk.child == table:
+            keys = tables[fk.parent].select(F.col(fk.parent_key).alias(fk.column),
+                                            F.lit(True).alias(f"_{fk.column}")).distinct()
+            checked = checked.join(keys, fk.column, "left")
+            dangling = dangling | (F.col(fk.column).isNotNull() & F.col(f"_{fk.column}").isNull())
+    missing, too_long, outside = F.lit(False), F.lit(False), F.lit(False)
+    for column in spec.required:
+        if column != spec.key:
+            missing = missing | F.col(column).isNull()
+    for column, width in spec.widths.items():
+        too_long = too_long | F.coalesce(char_length_rtrim(column) > width, F.lit(False))
+    if table == "flights":
+        outside = ~collated("fli_class").isin([collated(F.lit(c)) for c in FLIGHT_CLASSES])
+    rule = (F.when(F.col("_unknown"), "unknown_column").when(~F.col("_converts"), "type")
+            .when(missing, "not_null").when(dangling, "foreign_key")
+            .when(F.col("_stored").isNotNull() | (place != F.col("_first")), "primary_key")
+            .when(outside, "enum").when(too_long, "length"))
+    return checked.select("file_name", "line_no", "tuple_no", rule.alias("rule"), *spec.column_names)
+
+
+def accepted_rows(ruled: DataFrame, table: str, stored: DataFrame) -> DataFrame:
+    """The candidates that break no rule; those without a key are numbered above all others."""
+    spec = TABLES[table]
+    good = ruled.where("rule is null")
+    mark = (ruled.select(spec.key).unionByName(stored.select(spec.key)).agg(F.max(spec.key)).first()[0]) or 0
+    numbered = dense_ids(good.where(F.col(spec.key).isNull()).drop(spec.key),
+                         ["file_name", "line_no", "tuple_no"], mark, id_col=spec.key)
+    return (good.where(F.col(spec.key).isNotNull()).select(*spec.column_names)
+            .unionByName(numbered.select(*spec.column_names)))
 
 
-def _stage(spark: SparkSession, out: str, name: str, build) -> DataFrame:
-    """Write stage ``name`` under ``out`` once; a rerun reads the committed stage."""
-    done = committed(spark, out, name)
-    return spark.read.parquet(done or write_once(build(), out, name))
+LOADED_TABLES = ("hotels", "flights", "customers")
 
 
 def load_travel_dumps(spark: SparkSession, lines: dumps.DumpText | DataFrame, tables: Tables,
                       out: str) -> DataFrame:
     """Load every dump into hotels, flights and customers under ``out``.
 
-    Each stage is written once; running again with the same ``out`` resumes
-    after the last finished stage. Returns (table_name, accepted, rejected).
+    Every tuple ends up in its table, in its table's quarantine with the rule
+    it breaks, or among the dump rejects. Each stage is written once; running
+    again with the same ``out`` resumes after the last finished stage. Returns
+    (table_name, accepted, rejected), with ``dump_lines`` for the dump rejects.
     """
-    lines = dumps.as_text(lines)
-    rejects = _stage(spark, out, "dump_rejects", lambda: dumps.reject_tuples(lines))
-    new_hotels, hotel_rejects = append_hotels(lines, tables["hotels"], tables["cities"])
-    hotels = _stage(spark, out, "hotels", lambda: new_hotels)
-    hotel_q = _stage(spark, out, "hotels_quarantine", lambda: hotel_rejects)
-
-    ruled = _stage(spark, out, "flight_candidates", lambda: flight_candidates(
-        lines, tables["flights"], tables["cities"]).select(
-        "file_name", "line_no", "tuple_no", "rule", *FLIGHT_COLUMNS))
-    flights = _stage(spark, out, "flights", lambda: tables["flights"].unionByName(
-        ruled.where("rule is null").select(*FLIGHT_COLUMNS)))
-    flight_q = _stage(spark, out, "flights_quarantine", lambda: ruled.where("rule is not null")
-                      .select("file_name", "line_no", "tuple_no", "rule"))
-    new_customers, customer_rejects = customers_from_dumps(lines, tables["customers"])
-    customers = _stage(spark, out, "customers",
-                       lambda: tables["customers"].unionByName(new_customers))
-    customer_q = _stage(spark, out, "customers_quarantine", lambda: customer_rejects)
-    before = {n: tables[n].count() for n in ("hotels", "flights", "customers")}
-    summary = [
-        ("hotels", hotels.count() - before["hotels"], hotel_q.count()),
-        ("flights", flights.count() - before["flights"], flight_q.count()),
-        ("customers", customers.count() - before["customers"], customer_q.count()),
-        ("dump_lines", 0, rejects.count()),
-    ]
-    return spark.createDataFrame(summary, "table_name string, accepted long, rejected long")
+    text = dumps.as_text(lines)
+
+    def all_rejects() -> DataFrame:
+        foreign = text.batches.where(~F.lower("table_name").isin(*LOADED_TABLES)).select(
+            "file_name", "line_no", F.lit(1).alias("tuple_no"), F.lit("unknown_table").alias("reason"))
+        return dumps.reject_tuples(text).drop("line").unionByName(foreign)
+
+    counts = [stage(spark, out, "dump_rejects", all_rejects).agg(
+        F.lit("dump_lines").alias("table_name"), F.lit(0).cast("long").alias("accepted"),
+        F.count("*").alias("rejected"))]
+    for table in LOADED_TABLES:
+        ruled = stage(spark, out, f"{table}_candidates", lambda: dump_candidates(text, table, tables))
+        stage(spark, out, f"{table}_quarantine", lambda: ruled.where("rule is not null"))
+        stage(spark, out, table, lambda: tables[table].unionByName(accepted_rows(ruled, table, tables[table])))
+        counts.append(ruled.agg(F.lit(table).alias("table_name"), F.count_if(F.col("rule").isNull()).alias("accepted"),
+                                F.count("rule").alias("rejected")))
+    return reduce(DataFrame.unionByName, counts)
 
 
 def dump_ingest_rows_job(spark: SparkSession, root: str) -> DataFrame:

@@ -4,10 +4,9 @@ A validated load keeps one copy of exactly repeated rows, quarantines rows
 that break a rule (with every rule they break) and fills the declared
 default quantity. Valid plus quarantined rows are the distinct input rows.
 
-The spend table is kept current by keyed merges: a new batch of bookings is
-aggregated per customer and added to the stored rows of those customers
-only; the table's manifest records the applied batches, so a repeated
-merge does not count a batch twice.
+The stored spend table has one partition per batch of bookings, holding that
+batch's amounts per customer. Merging a batch adds its partition and leaves
+the others alone; readers add up each customer's amounts.
 """
 
 from __future__ import annotations
@@ -15,39 +14,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfare.operators.merge import merge_into, read_bucketed
 from wayfare.plans.reports import MONEY_TOTAL, customer_spend
 from wayfare.schema import BOOKING_QUANTITY_DEFAULT, TABLES
 from wayfare.session import materialize, run_dir
 from wayfare.sources.tables import Tables, write_and_read, write_table
 
 BOOKING_COLUMNS = TABLES["bookings"].column_names
-SPEND_BUCKETS = 64
+BATCH = "batch"
+SPEND_SCHEMA = f"customer_id long, name string, bookings long, total_spent decimal(20,2), {BATCH} string"
 
 
-def booking_rules(bookings: DataFrame, customers: DataFrame, packages: DataFrame) -> DataFrame:
-    """Distinct booking rows with ``rules``: the rules each breaks (empty if valid)."""
-    rows = bookings.select(*BOOKING_COLUMNS).distinct()
-    ids = rows.groupBy("book_id").agg(F.count(F.lit(1)).alias("_versions"))
+def own_rules(bookings: DataFrame, customers: DataFrame, packages: DataFrame) -> DataFrame:
+    """Bookings with ``rules``: what each row breaks whatever the other rows are."""
     known_customers = customers.select(F.col("cust_id").alias("book_customer_id")).distinct() \
         .withColumn("_customer", F.lit(True))
     known_packages = packages.select(F.col("pack_id").alias("book_package_id")).distinct() \
         .withColumn("_package", F.lit(True))
-    checked = (rows.join(ids, "book_id", "left")
-               .join(known_customers, "book_customer_id", "left")
+    checked = (bookings.select(*BOOKING_COLUMNS).join(known_customers, "book_customer_id", "left")
                .join(known_packages, "book_package_id", "left"))
     missing = F.col("book_customer_id").isNull() | F.col("book_package_id").isNull()
     dangling = ((F.col("book_customer_id").isNotNull() & F.col("_customer").isNull())
                 | (F.col("book_package_id").isNotNull() & F.col("_package").isNull()))
-    found = F.array(F.when(missing, F.lit("not_null")), F.when(dangling, F.lit("foreign_key")),
-                    F.when(F.col("_versions") > 1, F.lit("primary_key")))
-    return checked.select(*BOOKING_COLUMNS,
-                          F.filter(found, lambda r: r.isNotNull()).alias("rules"))
+    found = F.array(F.when(missing, F.lit("not_null")), F.when(dangling, F.lit("foreign_key")))
+    return checked.select(*BOOKING_COLUMNS, F.array_compact(found).alias("rules"))
 
 
-def load_bookings_checked(bookings: DataFrame, customers: DataFrame, packages: DataFrame):
+def settle_repeated_ids(rows: DataFrame) -> DataFrame:
+    """Distinct checked rows; those that share their id with another one break ``primary_key``."""
+    shared = rows.groupBy("book_id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    rules = F.when(F.col("_n").isNull(), F.col("rules")).otherwise(
+        F.concat("rules", F.array(F.lit("primary_key"))))
+    return rows.join(shared, "book_id", "left").select(*BOOKING_COLUMNS, rules.alias("rules"))
+
+
+def split_by_rules(ruled: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid bookings with the default quantity filled, quarantined rows with rules)."""
-    ruled = materialize(booking_rules(bookings, customers, packages))
     valid = ruled.where(F.size("rules") == 0).select(
         "book_id", "book_customer_id", "book_package_id",
         F.coalesce("book_no_of_pack_purchased", F.lit(BOOKING_QUANTITY_DEFAULT))
@@ -56,30 +57,29 @@ def load_bookings_checked(bookings: DataFrame, customers: DataFrame, packages: D
     return valid, quarantined
 
 
-def add_spend(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Per customer: bookings added, totals added with NULL as absent."""
-    o, n = old.alias("o"), new.alias("n")
-    joined = o.join(n, F.col("o.customer_id") == F.col("n.customer_id"), "full")
-    total = F.when(F.col("o.total_spent").isNull() & F.col("n.total_spent").isNull(), F.lit(None)) \
-        .otherwise(F.coalesce("o.total_spent", F.lit(0)) + F.coalesce("n.total_spent", F.lit(0)))
-    return joined.select(
-        F.coalesce("o.customer_id", "n.customer_id").alias("customer_id"),
-        F.coalesce("o.name", "n.name").alias("name"),
-        (F.coalesce("o.bookings", F.lit(0)) + F.coalesce("n.bookings", F.lit(0)))
-        .cast("long").alias("bookings"),
-        total.cast(MONEY_TOTAL).alias("total_spent"))
+def load_bookings_checked(bookings: DataFrame, customers: DataFrame, packages: DataFrame):
+    """(valid bookings, quarantined rows with rules) of the distinct ``bookings``."""
+    rows = bookings.select(*BOOKING_COLUMNS).distinct()
+    return split_by_rules(materialize(settle_repeated_ids(own_rules(rows, customers, packages))))
+
 
+def merge_spend(path: str, bookings: DataFrame, customers: DataFrame, packages: DataFrame,
+                batch_id: str) -> None:
+    """Add one batch of bookings to the spend table at ``path``.
 
-def merge_spend(spark: SparkSession, path: str, bookings: DataFrame, customers: DataFrame,
-                packages: DataFrame, batch_id: str, buckets: int = SPEND_BUCKETS) -> bool:
-    """Add one batch of bookings to the spend table at ``path``; False if already applied."""
-    return merge_into(spark, path, customer_spend(bookings, customers, packages), ["customer_id"],
-                      add_spend, buckets, batch_id=batch_id)
+    Merging a batch again (after a failure, say) changes nothing: its rows are
+    then stored twice, and count once.
+    """
+    spend = customer_spend(bookings, customers, packages)
+    spend.write.mode("append").parquet(f"{path}/{BATCH}={batch_id}")
 
 
 def read_spend(spark: SparkSession, path: str) -> DataFrame:
-    schema = "customer_id long, name string, bookings long, total_spent decimal(20,2)"
-    return read_bucketed(spark, path, spark.createDataFrame([], schema).schema)
+    """(customer_id, name, bookings, total_spent) over all batches merged so far."""
+    stored = spark.read.schema(SPEND_SCHEMA).parquet(path).dropDuplicates([BATCH, "customer_id"])
+    return stored.groupBy("customer_id").agg(
+        F.max_by("name", BATCH).alias("name"), F.sum("bookings").alias("bookings"),
+        F.sum("total_spent").cast(MONEY_TOTAL).alias("total_spent"))
 
 
 def load_bookings_checked_job(spark: SparkSession, root: str) -> DataFrame:

@@ -36,7 +36,8 @@ def bookings_per_package(bookings: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-def _spend(pairs: DataFrame, customers: DataFrame, packages: DataFrame) -> DataFrame:
+def spend_of_counts(pairs: DataFrame, customers: DataFrame, packages: DataFrame) -> DataFrame:
+    """:func:`customer_spend` from booking counts ``n`` per customer_id and pack_id."""
     priced = pairs.join(packages.select("pack_id", "pack_price"), "pack_id")
     per_customer = priced.groupBy("customer_id").agg(
         F.sum("n").alias("bookings"),
@@ -54,7 +55,7 @@ def customer_spend(bookings: DataFrame, customers: DataFrame, packages: DataFram
     Bookings join customers and packages with inner joins; every booking row
     counts, a NULL price adds nothing, and the quantity is not multiplied in.
     """
-    return _spend(bookings_per_customer_package(bookings), customers, packages)
+    return spend_of_counts(bookings_per_customer_package(bookings), customers, packages)
 
 
 def customer_spend_for(bookings: DataFrame, customers: DataFrame, packages: DataFrame,
@@ -81,7 +82,11 @@ def package_reservations(packages: DataFrame, bookings: DataFrame, cities: DataF
     title of the lowest package id there; every booking row of any package at
     the location counts.
     """
-    counts = bookings_per_package(bookings)
+    return reservations_of_counts(packages, bookings_per_package(bookings), cities)
+
+
+def reservations_of_counts(packages: DataFrame, counts: DataFrame, cities: DataFrame) -> DataFrame:
+    """:func:`package_reservations` from booking counts ``n`` per pack_id."""
     located = (packages.select("pack_id", "pack_title", "pack_location_id")
                .join(counts, "pack_id", "left"))
     per_location = located.groupBy(F.col("pack_location_id").alias("location_id")).agg(

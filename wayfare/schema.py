@@ -167,6 +167,13 @@ FLIGHT_DEFAULTS = {"fli_layover_bool": False, "fli_layover_no": 0, "fli_layover_
 # Declared default of the booking quantity.
 BOOKING_QUANTITY_DEFAULT = 1
 
+# Declared defaults by table; any other column that an insert omits is NULL.
+COLUMN_DEFAULTS = {"flights": FLIGHT_DEFAULTS,
+                   "bookings": {"book_no_of_pack_purchased": BOOKING_QUANTITY_DEFAULT}}
+
+# Name columns that are stored upper-cased and trimmed, as the insert triggers do it.
+NORMALIZED_COLUMNS = ("cont_name", "ctry_name", "cit_name", "hot_name")
+
 
 def spec(name: str) -> TableSpec:
     return TABLES[name]

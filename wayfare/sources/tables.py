@@ -12,6 +12,8 @@ one and hands back the new path.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -102,6 +104,27 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str,
     return stored.select(*df.columns)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
+def stage(spark: SparkSession, out: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The rows of ``build()``, written under ``out`` once; a rerun reads them back.
+
+    Spark marks a finished write with the file ``_SUCCESS``. A copy without it
+    was cut off; it is left alone, and the next free ``<name>-<n>`` is written.
+    """
+    for n in count(1):
+        path = f"{out}/{name}-{n}"
+        if _exists(spark, f"{path}/_SUCCESS"):
+            break
+        if not _exists(spark, path):
+            write_table(build(), path)
+            break
+    return spark.read.parquet(path)
+
+
 def swap_table(spark: SparkSession, name: str, path: str, namespace_location: str) -> DataFrame:
     """Point catalog table ``name`` (``db.table``) at the files in ``path``.
 

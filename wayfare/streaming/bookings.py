@@ -2,16 +2,13 @@
 
 Bookings arrive as files; customers, packages and cities are static tables.
 
-* Spend and reservations are streaming counts in update mode: each
-  micro-batch emits the new counts of the keys it changed, and those rows
-  replace the stored rows of their keys in a bucketed table. Prices and names
-  are joined to the stored counts, so a package with very many bookings is one
-  row per customer by then. The
-  table records the batch ids it has applied, so a batch replayed after a
-  restart is skipped; the aggregation state itself lives in the checkpoint.
-* The validated load keeps, per booking id, the set of distinct rows seen so
-  far (streaming ``collect_set``), so a later row that reuses an id moves the
-  earlier accepted row to the quarantine, and exact repeats count once.
+* For spend and reservations each micro-batch appends its own booking counts,
+  so a small late batch touches nothing stored earlier. The reports add up the
+  counts of all batches and only then join prices and names, so a package with
+  very many bookings is one row per customer and batch by then.
+* For the validated load each arriving row is appended with the rules that it
+  breaks by itself. Exact repeats and ids shared by different rows can lie in
+  different batches; they are settled when the stored rows are read.
 """
 
 from __future__ import annotations
@@ -19,127 +16,71 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfare.operators.merge import merge_into, read_bucketed, replace_rows
-from wayfare.plans.reports import MONEY_TOTAL
-from wayfare.schema import BOOKING_QUANTITY_DEFAULT, TABLES
-from wayfare.session import materialize, run_dir
+from wayfare.plans.loading import BOOKING_COLUMNS, own_rules, settle_repeated_ids, split_by_rules
+from wayfare.plans.reports import reservations_of_counts, spend_of_counts
+from wayfare.schema import TABLES
+from wayfare.session import run_dir
 from wayfare.sources.tables import Tables, table_path
-from wayfare.streaming.common import FILES_PER_BATCH, file_stream, run_until_drained
+from wayfare.streaming.common import (FILES_PER_BATCH, append_epoch, file_stream, read_epochs,
+                                      run_until_drained, schema_of, start_epochs)
 
 BOOKINGS = TABLES["bookings"]
-BUCKETS = 64
-SPEND_COUNTS_SCHEMA = "customer_id long, pack_id long, bookings long"
-COUNTS_SCHEMA = "pack_id long, reservations long"
-ACCEPTED_SCHEMA = ("book_id long, book_customer_id long, book_package_id long, "
-                   "book_no_of_pack_purchased int")
-QUARANTINE_SCHEMA = ACCEPTED_SCHEMA + ", rules array<string>"
 
 
-def _start(agg: DataFrame, handler, checkpoint: str, mode: str = "update"):
-    return (agg.writeStream.outputMode(mode).foreachBatch(handler)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+def _stored_counts(spark: SparkSession, source: str, keys: dict[str, str], folder: str,
+                   checkpoint: str, max_files: int) -> DataFrame:
+    """Count the bookings of every new file in ``source`` per ``keys``; the counts so far.
 
+    ``keys`` maps result columns to booking columns. A key may have one row
+    (with its count ``n``) per micro-batch.
+    """
+    schema = schema_of(spark, ", ".join(f"{k} long" for k in keys) + ", n long")
+    start_epochs(spark, folder, schema)
 
-def _schema(spark: SparkSession, ddl: str):
-    return spark.createDataFrame([], ddl).schema
+    def count_batch(batch: DataFrame, epoch: int) -> None:
+        counts = (batch.dropna(subset=list(keys.values()))
+                  .groupBy(*[F.col(c).alias(k) for k, c in keys.items()])
+                  .agg(F.count(F.lit(1)).alias("n")))
+        append_epoch(counts, folder, epoch)
+
+    stream = file_stream(spark, source, BOOKINGS.struct, max_files)
+    run_until_drained(stream.writeStream.foreachBatch(count_batch).option("checkpointLocation", checkpoint)
+                      .trigger(availableNow=True).start())
+    return read_epochs(spark, folder, schema, list(keys)).groupBy(*keys).agg(F.sum("n").alias("n"))
 
 
 def customer_spend_stream(spark: SparkSession, source: str, customers: DataFrame,
                           packages: DataFrame, out: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
-    """Run the spend aggregation over every booking file in ``source``; return the result."""
-    stream = file_stream(spark, source, BOOKINGS.struct, max_files)
-    keys = ["customer_id", "pack_id"]
-    agg = (stream.where("book_customer_id is not null and book_package_id is not null")
-           .groupBy(F.col("book_customer_id").alias("customer_id"), F.col("book_package_id").alias("pack_id"))
-           .agg(F.count(F.lit(1)).alias("bookings")))
-    counts_path = f"{out}/booking_counts"
-
-    def apply(batch: DataFrame, epoch: int) -> None:
-        merge_into(spark, counts_path, batch, keys, replace_rows(keys), BUCKETS, batch_id=f"epoch-{epoch}")
-
-    run_until_drained(_start(agg, apply, f"{out}/_checkpoint"))
-    spend = (read_bucketed(spark, counts_path, _schema(spark, SPEND_COUNTS_SCHEMA))
-             .join(packages.select("pack_id", "pack_price"), "pack_id")
-             .groupBy("customer_id").agg(
-                 F.sum("bookings").alias("bookings"),
-                 F.sum(F.col("pack_price") * F.col("bookings")).cast(MONEY_TOTAL).alias("total_spent")))
-    names = customers.select(F.col("cust_id").alias("customer_id"),
-                             F.concat("cust_name", F.lit(" "), "cust_surname").alias("name"))
-    return spend.join(names, "customer_id").select("customer_id", "name", "bookings", "total_spent")
+    """Count every new booking file in ``source``; return the spend of all bookings so far."""
+    counts = _stored_counts(spark, source, {"customer_id": "book_customer_id", "pack_id": "book_package_id"},
+                            f"{out}/booking_counts", f"{out}/_checkpoint", max_files)
+    return spend_of_counts(counts, customers, packages)
 
 
 def package_reservations_stream(spark: SparkSession, source: str, packages: DataFrame,
                                 cities: DataFrame, out: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
-    """Run the reservation counts over every booking file in ``source``; return the report."""
-    stream = file_stream(spark, source, BOOKINGS.struct, max_files)
-    agg = (stream.where("book_package_id is not null").groupBy(F.col("book_package_id").alias("pack_id"))
-           .agg(F.count(F.lit(1)).alias("reservations")))
-    counts_path = f"{out}/reservation_counts"
-
-    def apply(batch: DataFrame, epoch: int) -> None:
-        merge_into(spark, counts_path, batch.select("pack_id", F.col("reservations").cast("long")),
-                   ["pack_id"], replace_rows(["pack_id"]), BUCKETS,
-                   batch_id=f"epoch-{epoch}")
-
-    run_until_drained(_start(agg, apply, f"{out}/_checkpoint"))
-    counts = (read_bucketed(spark, counts_path, _schema(spark, COUNTS_SCHEMA))
-              .join(packages.select("pack_id", F.col("pack_location_id").alias("location_id")), "pack_id")
-              .groupBy("location_id").agg(F.sum("reservations").alias("reservations")))
-    per_location = packages.groupBy(F.col("pack_location_id").alias("location_id")).agg(
-        F.min_by("pack_title", "pack_id").alias("title"))
-    city = cities.select(F.col("cit_id").alias("location_id"), F.col("cit_name").alias("city_name"))
-    return (per_location.join(city, "location_id").join(counts, "location_id", "left")
-            .select("location_id", "title", "city_name",
-                    F.coalesce("reservations", F.lit(0)).cast("long").alias("reservations")))
+    """Count every new booking file in ``source``; return the reservations so far."""
+    counts = _stored_counts(spark, source, {"pack_id": "book_package_id"},
+                            f"{out}/reservation_counts", f"{out}/_checkpoint", max_files)
+    return reservations_of_counts(packages, counts, cities)
 
 
 def load_bookings_stream(spark: SparkSession, source: str, customers: DataFrame,
                          packages: DataFrame, out: str, max_files: int = FILES_PER_BATCH):
-    """Validate every booking file in ``source``; return (accepted, quarantined)."""
+    """Validate every new booking file in ``source``; return all (accepted, quarantined) rows.
+
+    ``<out>/bookings_checked`` is written by Spark's file sink, which records
+    each micro-batch once.
+    """
     stream = file_stream(spark, source, BOOKINGS.struct, max_files)
-    versions = stream.groupBy("book_id").agg(F.collect_set(F.struct(
-        "book_customer_id", "book_package_id", "book_no_of_pack_purchased")).alias("versions"))
-    known_customers = customers.select(F.col("cust_id").alias("book_customer_id")).distinct() \
-        .withColumn("_customer", F.lit(True))
-    known_packages = packages.select(F.col("pack_id").alias("book_package_id")).distinct() \
-        .withColumn("_package", F.lit(True))
-    accepted_path, quarantine_path = f"{out}/bookings", f"{out}/bookings_quarantine"
-
-    def apply(batch: DataFrame, epoch: int) -> None:
-        rows = batch.select("book_id", F.size("versions").alias("_n"),
-                            F.explode("versions").alias("v")).select(
-            "book_id", "_n", "v.book_customer_id", "v.book_package_id",
-            "v.book_no_of_pack_purchased")
-        checked = (rows.join(known_customers, "book_customer_id", "left")
-                   .join(known_packages, "book_package_id", "left"))
-        missing = F.col("book_customer_id").isNull() | F.col("book_package_id").isNull()
-        dangling = ((F.col("book_customer_id").isNotNull() & F.col("_customer").isNull())
-                    | (F.col("book_package_id").isNotNull() & F.col("_package").isNull()))
-        rules = F.filter(F.array(F.when(missing, F.lit("not_null")),
-                                 F.when(dangling, F.lit("foreign_key")),
-                                 F.when(F.col("_n") > 1, F.lit("primary_key"))),
-                         lambda r: r.isNotNull())
-        ruled = materialize(checked.withColumn("rules", rules))
-        valid = ruled.where(F.size("rules") == 0).select(
-            "book_id", "book_customer_id", "book_package_id",
-            F.coalesce("book_no_of_pack_purchased", F.lit(BOOKING_QUANTITY_DEFAULT))
-            .alias("book_no_of_pack_purchased"))
-        bad = ruled.where(F.size("rules") > 0).select(
-            "book_id", "book_customer_id", "book_package_id", "book_no_of_pack_purchased", "rules")
-        touched = ruled.select("book_id").distinct()
-
-        def accepted_now(old: DataFrame, new: DataFrame) -> DataFrame:
-            return old.join(touched, "book_id", "left_anti").unionByName(new)
-
-        merge_into(spark, accepted_path, valid, ["book_id"], accepted_now, BUCKETS, touched,
-                   batch_id=f"epoch-{epoch}")
-        merge_into(spark, quarantine_path, bad, ["book_id"], accepted_now, BUCKETS, touched,
-                   batch_id=f"epoch-{epoch}")
-
-    run_until_drained(_start(versions, apply, f"{out}/_checkpoint"))
-    accepted = read_bucketed(spark, accepted_path, _schema(spark, ACCEPTED_SCHEMA))
-    quarantined = read_bucketed(spark, quarantine_path, _schema(spark, QUARANTINE_SCHEMA))
-    return accepted, quarantined
+    checked = own_rules(stream, customers, packages)
+    path = f"{out}/bookings_checked"
+    spark.createDataFrame([], checked.schema).write.mode("ignore").parquet(path)
+    run_until_drained(checked.writeStream.format("parquet").option("path", path)
+                      .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
+    stored = spark.read.schema(checked.schema).parquet(path).dropDuplicates(BOOKING_COLUMNS)
+    accepted, quarantined = split_by_rules(settle_repeated_ids(stored))
+    return accepted, quarantined.drop("rule")
 
 
 def customer_spend_stream_job(spark: SparkSession, root: str, max_files: int = FILES_PER_BATCH) -> DataFrame:

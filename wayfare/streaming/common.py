@@ -1,25 +1,29 @@
-"""Shared pieces of the streaming jobs: file sources, runs, epoch-keyed sinks.
+"""Shared pieces of the streaming jobs: file sources, runs, epoch folders.
 
 Sources are folders where files land; each file is read whole, in arrival
 order, at most ``max_files`` per micro-batch. Progress lives in a checkpoint
 folder, so a restarted query resumes after the last committed batch.
 
-Sinks written from ``foreachBatch`` are keyed by the batch (epoch) id and
-written once: a batch that is replayed after a failure finds its committed
-output and writes nothing.
+What a micro-batch computes is appended to a folder partitioned by batch id
+(``epoch=<id>``). Nothing is rewritten, however late or small a batch is. A
+batch that is replayed after a failure holds the same input and so appends the
+same rows again; readers count the rows of an epoch once per key.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from wayfare.sources.versions import committed_names, read_committed, write_once
-
 # Files read per micro-batch, unless a job says otherwise.
 FILES_PER_BATCH = 1000
 
+EPOCH = "epoch"
+
 
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType,
                 max_files: int = FILES_PER_BATCH) -> DataFrame:
@@ -37,19 +41,29 @@ def run_until_drained(query: StreamingQuery) -> None:
         raise RuntimeError(str(error))
 
 
-def epoch_name(epoch: int) -> str:
-    return f"epoch-{epoch:012d}"
+def schema_of(spark: SparkSession, ddl: str) -> T.StructType:
+    return spark.createDataFrame([], ddl).schema
 
 
-def write_epoch(df: DataFrame, folder: str, epoch: int) -> None:
-    """Write one batch's rows as output ``epoch-<id>`` of ``folder``, once."""
-    write_once(df, folder, epoch_name(epoch))
+def start_epochs(spark: SparkSession, folder: str, schema: T.StructType) -> None:
+    """Make ``folder`` readable before its first batch: an empty epoch, written once."""
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{folder}/{EPOCH}=-1")
 
 
-def read_epochs(spark: SparkSession, folder: str, schema: T.StructType,
+def append_epoch(df: DataFrame, folder: str, epoch: int) -> None:
+    """Append one batch's rows to ``folder`` under its batch id."""
+    df.write.mode("append").parquet(f"{folder}/{EPOCH}={epoch}")
+
+
+def read_epochs(spark: SparkSession, folder: str, schema: T.StructType, keys: Sequence[str],
                 before: int | None = None) -> DataFrame:
-    """Rows of all committed batches of ``folder`` (only epochs below ``before``)."""
-    names = None
+    """The rows of all batches (only of epochs below ``before``) with their ``epoch``.
+
+    ``keys`` identify a row within its batch; rows that a replay appended
+    again count once.
+    """
+    with_epoch = T.StructType([*schema.fields, T.StructField(EPOCH, T.LongType())])
+    rows = spark.read.schema(with_epoch).parquet(folder)
     if before is not None:
-        names = [n for n in committed_names(spark, folder) if n < epoch_name(before)]
-    return read_committed(spark, folder, schema, names)
+        rows = rows.where(F.col(EPOCH) < before)
+    return rows.dropDuplicates([EPOCH, *keys])
