@@ -119,6 +119,15 @@ TABLES: dict[str, TableSpec] = {t.name: t for t in [
               required=("req_id", "req_time", "kind")),
     TableSpec("dump_lines", (("file_name", S), ("line_no", L), ("line", S)),
               required=("file_name", "line_no", "line")),
+    TableSpec("script_lines", (("file_name", S), ("line_no", L), ("line", S)),
+              required=("file_name", "line_no", "line")),
+    TableSpec("package_drafts", (("draft_id", L), ("location_id", L), ("start_date", D),
+                                 ("end_date", D), ("flight_no", S)),
+              required=("draft_id", "location_id", "start_date", "end_date")),
+    *[TableSpec(name, (("order_id", L), ("order_amount", dec(12, 2)), ("advance_amount", dec(12, 2)),
+                       ("order_date", D), ("customer_id", L), ("agent_id", L)),
+                required=("order_id", "order_amount", "order_date", "customer_id", "agent_id"))
+      for name in ("agent_orders", "day_orders")],
 ]}
 
 # The staff table as the schema declares it, once its text columns are typed.

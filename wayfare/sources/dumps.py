@@ -56,6 +56,11 @@ def _fields(tuple_text: Column) -> Column:
     return F.transform(raw, unescape_field)
 
 
+def tuples_in(text: Column) -> Column:
+    """The fields of every tuple in ``text``, as an array of arrays."""
+    return F.transform(F.regexp_extract_all(text, _lit(TUPLE), 0), _fields)
+
+
 def unescape_field(f: Column) -> Column:
     """The value of one field as written in a tuple; NULL for ``NULL``.
 
@@ -90,11 +95,10 @@ def row_statements(lines: DataFrame) -> DataFrame:
     """
     matched = lines.where(F.col("line").rlike(ROW_STATEMENT))
     values = F.regexp_extract("line", ROW_PARTS, 2)
-    tuples = F.regexp_extract_all(values, _lit(TUPLE), 0)
     return matched.select(
         "file_name", "line_no", "line",
         _table_name(F.regexp_extract("line", ROW_PARTS, 1)).alias("table_name"),
-        F.transform(tuples, _fields).alias("tuples"))
+        tuples_in(values).alias("tuples"))
 
 
 def ingest_rows(lines: DataFrame) -> DataFrame:
@@ -151,11 +155,12 @@ def ingest_batches(lines: DataFrame) -> DataFrame:
 
 
 def _good_batches(tuples: DataFrame) -> DataFrame:
-    good = tuples.where(F.col("fields").isNotNull()
-                        & (F.size("fields") == F.size("columns"))
-                        & (F.size(F.array_distinct("columns")) == F.size("columns")))
-    return good.select("file_name", "line_no", "table_name", "header_line",
-                       F.map_from_arrays("columns", "fields").alias("field_map"))
+    fits = (F.col("fields").isNotNull() & (F.size("fields") == F.size("columns"))
+            & (F.size(F.array_distinct("columns")) == F.size("columns")))
+    # Filters of later steps may run before this one, so the map tests the sizes again.
+    field_map = F.when(fits, F.map_from_arrays("columns", "fields"))
+    return tuples.where(fits).select("file_name", "line_no", "table_name", "header_line",
+                                     field_map.alias("field_map"))
 
 
 class DumpText:
