@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wayfare.functions.text import collated
 from wayfare.operators import constraints as C
+from wayfare.operators.table_keys import find_table_keys
 from wayfare.schema import (CHECKED_TABLES, FLIGHT_CLASSES, FOREIGN_KEYS, KEYED_TABLES, TABLES,
                             UNIQUE_RULES)
 from wayfare.session import run_dir
@@ -47,6 +48,17 @@ def check_enum_job(spark: SparkSession, root: str) -> DataFrame:
     return C.check_enum(Tables(spark, root).flights)
 
 
+KEY_SEARCH_TABLES = ("continents", "countries", "cities", "customers", "hotels", "flights", "employees",
+                     "buses", "packages", "bookings", "place_requests", "package_drafts", "agent_orders",
+                     "day_orders", "dump_lines", "script_lines")
+
+
+def find_table_keys_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every column set of up to three columns that could serve as a table's key."""
+    t = Tables(spark, root)
+    return find_table_keys({name: t[name] for name in KEY_SEARCH_TABLES})
+
+
 def repair_flight_classes(flights: DataFrame) -> DataFrame:
     """(fli_id, fli_class, clean_class, status) for every flight row.
 

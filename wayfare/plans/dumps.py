@@ -28,7 +28,7 @@ from wayfare.operators.keys import dense_ids
 from wayfare.operators.mutations import delete_and_reload
 from wayfare.schema import (COLUMN_DEFAULTS, FLIGHT_CLASSES, FLIGHT_DEFAULTS, FOREIGN_KEYS,
                             NORMALIZED_COLUMNS, TABLES)
-from wayfare.session import run_dir
+from wayfare.session import materialize, run_dir
 from wayfare.sources import dumps
 from wayfare.sources.tables import Tables, stage, swap_table, write_and_read, write_table
 
@@ -208,8 +208,8 @@ def dump_candidates(text: dumps.DumpText | DataFrame, table: str, tables: Mappin
         columns.append(F.when(F.map_contains_key("given", name), value).otherwise(default).alias(name))
     known = F.array(*[F.lit(n) for n in spec.column_names])
     unknown = F.size(F.array_except(F.map_keys("given"), known)) > 0
-    rows = given.select("file_name", "line_no", "tuple_no", *columns, converts.alias("_converts"),
-                        unknown.alias("_unknown"))
+    rows = materialize(given.select("file_name", "line_no", "tuple_no", *columns, converts.alias("_converts"),
+                                    unknown.alias("_unknown")))
 
     place = F.struct("file_name", "line_no", "tuple_no")
     first = (rows.where(F.col(spec.key).isNotNull()).groupBy(spec.key).agg(F.min(place).alias("_first"))

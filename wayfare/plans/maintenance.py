@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from wayfare.functions.numbers import date_from_text, decimal_from_text, failed
 from wayfare.operators import mutations as M
+from wayfare.operators.layout import cluster_by_all
 from wayfare.schema import EMPLOYEES_TYPED, TABLES
 from wayfare.session import run_dir
 from wayfare.sources.tables import Tables, conform, swap_table, write_and_read, write_table
@@ -121,6 +122,13 @@ def clustered_write_job(spark: SparkSession, root: str) -> DataFrame:
                           f"{run_dir(spark, 'clustered_write')}/bookings.parquet")
 
 
+def bookings_lookup_layout_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write bookings so that lookups by customer and lookups by package both read few files."""
+    laid_out = cluster_by_all(Tables(spark, root).bookings, ["book_customer_id", "book_package_id"])
+    return write_and_read(spark, laid_out,
+                          f"{run_dir(spark, 'bookings_lookup_layout')}/bookings.parquet")
+
+
 def scan_with_schema(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read any stored copy of table ``name`` under its declaration."""
     return conform(spark.read.parquet(path), TABLES[name], path)
