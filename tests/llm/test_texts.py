@@ -101,11 +101,62 @@ def test_mix_uses_every_row_once(odd_docs, spark):
     assert sorted(r["mix_position"] for r in mixed.collect()) == list(range(9))
 
 
-def test_mix_of_as_many_sources_as_allowed(spark):
-    docs = spark.range(3 * mixing.MAX_SOURCES).selectExpr(
-        "id AS doc_id", f"string(id % {mixing.MAX_SOURCES}) AS source", "'x' AS text")
+def plain_mix(blocks, weights):
+    """The sources in the order of their slots, merged and scheduled one slot after the other."""
+    paths, unit_blocks, unit_weights = mixing.merge_sources(blocks, weights)
+    parts = {f"source {s}": (weights[s], [s] * n) for s, n in blocks.items()}
+    merged = 0
+    while len(parts) > mixing.MAX_UNITS:
+        (a, first), (b, second) = sorted((w, name) for name, (w, _) in parts.items())[:2]
+        one, two, both = parts.pop(first)[1][::-1], parts.pop(second)[1][::-1], []
+        while one or two:
+            t = len(both)
+            leads = (t + 1) * a // (a + b) > t * a // (a + b)
+            both.append((one if one and (leads or not two) else two).pop())
+        parts[f"merge {merged}"] = a + b, both
+        merged += 1
+    order = {}
+    for row in mixing.plan_mix(unit_blocks, unit_weights):
+        for repeat in range(row["repeats"]):
+            for k, slot in enumerate(row["slots"]):
+                order[row["start"] + repeat * row["period"] + slot] = parts[row["source"]][1][
+                    row["first"] + repeat * row["per"] + k]
+    return [order[slot] for slot in range(len(order))]
+
+
+@pytest.mark.parametrize("sources", [3, 200])
+def test_mix_equals_a_plain_schedule(spark, sources):
+    docs = spark.range(40 * sources).selectExpr(
+        "id AS doc_id", f"string(int(sqrt(id * {sources} / 40 + id % 7) * sqrt({sources})) % {sources}) AS source", "'x' AS text")
+    sizes = {r[0]: r[1] for r in docs.groupBy("source").count().collect()}
+    weights = mixing.tempered_weights(sizes)
+    expected = plain_mix({s: -(-n // 3) for s, n in sizes.items()}, weights)
+    rows = mixing.mix_sources(docs, block_rows=3).orderBy("mix_position").collect()
+    assert [r["mix_position"] for r in rows] == list(range(40 * sources))
+    assert {(r["mix_slot"], r["source"]) for r in rows} == set(enumerate(expected))
+
+
+def test_mix_of_thousands_of_sources(spark):
+    count = 5000
+    docs = spark.range(6 * count).selectExpr(
+        "id AS doc_id", f"string(if(id % 2 = 0, 0, id % {count})) AS source", "'x' AS text")
     positions = mixing.mix_sources(docs, block_rows=2).select("mix_position").collect()
-    assert sorted(r[0] for r in positions) == list(range(3 * mixing.MAX_SOURCES))
+    assert sorted(r[0] for r in positions) == list(range(6 * count))
+
+
+def test_merged_sources_stay_near_their_share_and_the_plan_small():
+    sizes = {str(i): 400 + 37 * i % 3000 for i in range(1000)}
+    weights = mixing.tempered_weights(sizes)
+    paths, blocks, unit_weights = mixing.merge_sources(sizes, weights)
+    assert len(blocks) == mixing.MAX_UNITS and sum(blocks.values()) == sum(sizes.values())
+    assert sum(len(steps) for _, steps in paths.values()) < 12 * len(sizes)
+    # Before any source runs out, each has its share of its unit's slots, give or take three blocks.
+    for unit in list(blocks)[:3]:
+        members = [s for s in sizes if paths[s][0] == unit]
+        total = sum(weights[s] for s in members)
+        for s in members:
+            for block in range(100):
+                assert abs(mixing.merged_slot(block, paths[s][1]) * weights[s] / total - block) < 3
 
 
 @pytest.mark.parametrize("apply", [
