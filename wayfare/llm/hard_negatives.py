@@ -5,13 +5,14 @@ are first turned into whole numbers, so scores are exact. Every row is stored
 in a block of one label, packed as an R-tree: sort-tile-recursive packing puts
 close vectors into the same leaf, and every node keeps the smallest box around
 its vectors. With an anchor's vector, a box bounds the scores of all vectors in
-it, coordinate by coordinate. A search takes the most promising box first. It
-leaves out boxes outside the wanted range of scores and ends once no box left
-can reach the k-th best score found.
+it, coordinate by coordinate. A search takes the most promising box first, and
+leaves out boxes outside the wanted range of scores and those that can't reach
+the k-th best score found.
 
 Blocks have a fixed size, whatever the number of rows of a label, and so have
-the groups of anchors that visit them. Each visit returns at most k rows per
-anchor.
+the groups of anchors that visit them. The anchors of a group share one queue,
+each dropping out of the boxes that it can do without. Each visit returns at
+most k rows per anchor and range of scores.
 """
 
 from __future__ import annotations
@@ -51,7 +52,8 @@ class PackedTree:
     """An R-tree over one block; ``levels[0]`` holds the boxes of the leaves."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self.leaves = [(ids[rows], vectors[rows]) for rows in tile(vectors, np.arange(len(ids)))]
+        leaves = [rows[np.argsort(ids[rows])] for rows in tile(vectors, np.arange(len(ids)))]
+        self.leaves = [(ids[rows], vectors[rows]) for rows in leaves]
         self.largest = np.abs(vectors).max(initial=0.0)
         boxes = (np.array([v.min(axis=0) for _, v in self.leaves]), np.array([v.max(axis=0) for _, v in self.leaves]))
         self.levels = [boxes]
@@ -60,42 +62,67 @@ class PackedTree:
             boxes = np.minimum.reduceat(boxes[0], cuts), np.maximum.reduceat(boxes[1], cuts)
             self.levels.append(boxes)
 
-    def best(self, anchor_id: int, anchor: np.ndarray, k: int, low: float, high: float) -> list[tuple[int, int]]:
-        """The ``k`` highest (score, id) from ``low`` to ``high``; ties go to smaller ids."""
-        # Scores beyond double precision are added up as Python integers, and no box is left out.
-        exact = self.largest * np.abs(anchor).max(initial=0.0) * max(1, len(anchor)) < _EXACT
-        above, below = np.maximum(anchor, 0), np.minimum(anchor, 0)
-
-        def promising(level: int, nodes: slice) -> Iterator[tuple[float, int, int]]:
-            smallest, largest = self.levels[level][0][nodes], self.levels[level][1][nodes]
-            if not exact:
-                return ((-math.inf, level, i) for i in range(nodes.start, nodes.start + len(smallest)))
-            tops, bottoms = largest @ above + smallest @ below, smallest @ above + largest @ below
-            return ((-min(top, high), level, nodes.start + i) for i, (top, bottom)
-                    in enumerate(zip(tops.tolist(), bottoms.tolist())) if top >= low and bottom <= high)
-
-        found: list[tuple[int, int]] = []  # (-score, id), best first
-        queue = list(promising(len(self.levels) - 1, slice(0, len(self.levels[-1][0]))))
-        heapq.heapify(queue)
+    def best(self, ids: np.ndarray, vectors: np.ndarray, ranges: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each row (anchor, low, high) of ``ranges``, the ``k`` highest scores from low to high and their ids.
+
+        ``anchor`` is a position in ``ids`` and ``vectors``. Ties go to smaller
+        ids, an anchor never finds itself, and missing places hold the id ``_LONG``.
+        """
+        anchor, low, high = ranges.T
+        exact = self.largest * np.abs(vectors).max(initial=0.0) * max(1, vectors.shape[1]) < _EXACT
+        above, below = np.maximum(vectors, 0), np.minimum(vectors, 0)
+        scores = np.full((len(ranges), k), -_LONG)
+        found = np.full((len(ranges), k), _LONG)
+        queue: list[tuple[float, int, int, np.ndarray]] = []
+
+        def add(level: int, start: int, stop: int | None) -> None:
+            smallest, largest = (edge[start:stop] for edge in self.levels[level])
+            if exact:
+                tops, bottoms = above @ largest.T + below @ smallest.T, above @ smallest.T + below @ largest.T
+            else:  # rounding could put a bound on the wrong side, so every box is opened
+                tops = np.full((len(ids), len(smallest)), np.inf)
+                bottoms = -tops
+            for i in range(len(smallest)):
+                top, bottom = tops[anchor, i], bottoms[anchor, i]
+                reach = np.where((top >= low) & (bottom <= high), np.minimum(top, high), -np.inf)
+                heapq.heappush(queue, (-reach.max(), level, start + i, reach))
+
+        add(len(self.levels) - 1, 0, None)
         while queue:
-            bound, level, node = heapq.heappop(queue)
-            if len(found) == k and bound > found[-1][0]:
-                break
+            _, level, node, reach = heapq.heappop(queue)
+            wanted = np.flatnonzero((reach > -np.inf) & (reach >= scores[:, -1]))
+            if not len(wanted):
+                continue
             if level:
-                for child in promising(level - 1, slice(node * FAN_OUT, (node + 1) * FAN_OUT)):
-                    heapq.heappush(queue, child)
+                add(level - 1, node * FAN_OUT, (node + 1) * FAN_OUT)
                 continue
-            ids, vectors = self.leaves[node]
-            if exact:
-                scores = vectors @ anchor
-            else:
-                scores = np.array([sum(int(x) * int(y) for x, y in zip(v, anchor)) for v in vectors], dtype=object)
-            fits = (scores >= low) & (scores <= high) & (ids != anchor_id)
-            if len(found) == k:
-                fits &= scores >= -found[-1][0]
-            if fits.any():
-                found = sorted([*found, *((-int(s), int(i)) for s, i in zip(scores[fits], ids[fits]))])[:k]
-        return [(-s, i) for s, i in found]
+            leaf_ids, leaf = self.leaves[node]
+            visitors, place = np.unique(anchor[wanted], return_inverse=True)
+            own = _products(vectors[visitors], leaf, exact)[place]
+            fits = ((own >= low[wanted, None]) & (own <= high[wanted, None]) & (own >= scores[wanted, -1:])
+                    & (leaf_ids != ids[anchor[wanted], None]))
+            better = fits.any(axis=1)
+            rows = wanted[better]
+            left = np.where(fits[better], own[better], -_LONG)
+            merged, merged_ids = [scores[rows]], [found[rows]]
+            for _ in range(min(k, len(leaf_ids))):  # the leaf's ids ascend, so the first of equal scores is taken
+                at = left.argmax(axis=1)[:, None]
+                merged.append(np.take_along_axis(left, at, 1))
+                merged_ids.append(np.where(merged[-1] > -_LONG, leaf_ids[at], _LONG))
+                np.put_along_axis(left, at, -_LONG, 1)
+            merged, merged_ids = np.hstack(merged), np.hstack(merged_ids)
+            first = np.lexsort((merged_ids, -merged), axis=1)[:, :k]
+            scores[rows], found[rows] = np.take_along_axis(merged, first, 1), np.take_along_axis(merged_ids, first, 1)
+        return scores, found
+
+
+def _products(a: np.ndarray, b: np.ndarray, exact: bool) -> np.ndarray:
+    """All inner products as whole numbers; those that exceed 64 bits come out below any range."""
+    rough = a @ b.T
+    if exact:
+        return rough.astype(np.int64)
+    fits = np.abs(rough) < 2.0 ** 62.9
+    return np.where(fits, a.astype(np.int64) @ b.astype(np.int64).T, -_LONG - 1)
 
 
 def _packed(rows: DataFrame, size: int, by_label: bool) -> DataFrame:
@@ -156,14 +183,20 @@ def _search(blocks: DataFrame, anchors: DataFrame, k: int, same_label: bool) ->
                 ids, labels = np.frombuffer(row.anchor_ids, np.int64), np.frombuffer(row.anchor_labels, np.int64)
                 vectors = np.frombuffer(row.anchor_vectors, np.float64).reshape(len(ids), row.length)
                 windows = np.frombuffer(row.anchor_windows, np.int64).reshape(len(ids), -1, 2)
-                found = []
-                for i in np.flatnonzero((labels == row.label) == same_label):
-                    for low, high in {(int(a), int(b)) for a, b in windows[i] if a <= b}:
-                        found += [(int(ids[i]), low, high, other, score) for score, other
-                                  in tree.best(int(ids[i]), vectors[i], k, low, high)]
-                yield pd.DataFrame(found, columns=["anchor_id", "low", "high", "other_id", "score"])
-
-    found = dealt.join(visitors, ["length", "lane"]).mapInPandas(visit, _FOUND)
+                ranges = [(i, low, high) for i in np.flatnonzero((labels == row.label) == same_label)
+                          for low, high in np.unique(windows[i], axis=0) if low <= high]
+                if not ranges:
+                    continue
+                ranges = np.array(ranges, dtype=np.int64)
+                scores, found = tree.best(ids, vectors, ranges, k)
+                hit = found < _LONG
+                at = np.nonzero(hit)[0]
+                yield pd.DataFrame({"anchor_id": ids[ranges[at, 0]], "low": ranges[at, 1], "high": ranges[at, 2],
+                                    "other_id": found[hit], "score": scores[hit]})
+
+    # A fixed number of partitions: the work lies in the search, not in the bytes.
+    found = (dealt.repartition(lanes, "length", "lane").join(visitors, ["length", "lane"])
+             .mapInPandas(visit, _FOUND))
     best = Window.partitionBy("anchor_id", "low", "high").orderBy(F.desc("score"), "other_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
 
@@ -180,11 +213,11 @@ def mine_hard_negatives(rows: DataFrame, is_anchor: Column, positives: int = 5,
     multiplied by ``scale`` and rounded down.
 
     Rows without an id, a label or a vector, and rows whose vector holds a
-    missing, infinite or not-a-number component, take no part. Vectors of
+    missing, infinite or not-a-number component or one beyond 63 bits, take no part. Vectors of
     different lengths are never compared. Repeated rows each count, except as
     positives of themselves. Pairs whose score exceeds 64 bits are left out.
     """
-    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(math.inf)))
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(2.0 ** 62 / scale)))
     usable = materialize(rows.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & finite).select(
         F.col("vec_id").cast("long").alias("id"), F.col("label").cast("long").alias("label"),
         F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("double")).alias("vector"),
