@@ -1,8 +1,9 @@
 import pytest
 
 from tests.conftest import rows_of
-from wayfare.operators.cascade import ChangeBlocked
+from wayfare.operators.cascade import ChangeBlocked, cascade_keys
 from wayfare.plans import cascades
+from wayfare.schema import ForeignKey
 
 def _travel(spark):
     # A small agency made up for the test.
@@ -51,3 +52,11 @@ def test_rekey_carries_new_ids_and_layovers_restrict(spark):
     assert sorted(r[0] for r in new["cities"].select("cit_id").collect()) == [8, 9, 11, 20, 101, 110]
     with pytest.raises(ChangeBlocked):
         cascades.update_cascade(t, spark.createDataFrame([(9, 109)], "old long, new long"))
+
+
+def test_cascades_in_a_circle_end(spark):
+    # Made-up buses that cascade to buses: 1 <- 2 <- 3 <- 1, and 5 <- 4.
+    rows = spark.createDataFrame([(2, 1), (3, 2), (1, 3), (4, 5), (5, None)], "bus_id long, driver_id long")
+    circle = [ForeignKey("buses", "driver_id", "buses", "bus_id", "cascade", "cascade")]
+    keys = spark.createDataFrame([(1,)], "bus_id long")
+    assert rows_of(cascade_keys({"buses": rows}, "buses", keys, circle)["buses"]) == [(1,), (2,), (3,)]

@@ -1,6 +1,8 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import assert_matches_sql, data_set, rows_of
+from wayfare.functions.text import collated_latin
 from wayfare.operators import constraints as C
 from wayfare.plans import checks
 from wayfare.schema import UniqueRule
@@ -63,3 +65,14 @@ def test_repair_cases(spark):
     assert got == [(1, "Economy", "Economy", "valid"), (2, " ÉCONOMY\t", "Economy", "repaired"),
                    (3, "Coach", None, "unknown"), (4, None, None, "missing"),
                    (5, "first", "First", "repaired")]
+
+
+def test_repeated_keys_of_several_columns(spark):
+    rows = spark.createDataFrame([("NL", "a"), ("NL", "a"), ("NL", "b"), ("BE", None), ("BE", None)], "c string, l string")
+    assert rows_of(C.repeated_keys(rows, "spoken", ["c", "l"])) == [("spoken", ("NL", "a"), 2)]
+
+
+def test_old_tables_compare_accents_but_not_trailing_blanks(spark):
+    row = spark.range(1).select(*[collated_latin(F.lit(a)) == collated_latin(F.lit(b))
+                                  for a, b in (("Rome  ", "ROME"), ("Rôme", "Rome"), (" Rome", "Rome"))]).first()
+    assert tuple(row) == (True, False, False)

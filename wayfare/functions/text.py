@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # Comparison that ignores case and accents (Unicode root collation, primary
 # strength); blanks, tabs and carriage returns still count.
 CI_AI = "UNICODE_CI_AI"
+# Comparison that ignores case only.
+CI = "UNICODE_CI"
 
 # White space that cleaning removes: space, tab, carriage return, line feed.
 WHITE_SPACE = "[ \\t\\r\\n]+"
@@ -22,6 +24,11 @@ def collated(c: Column | str) -> Column:
     return F.collate(_col(c), CI_AI)
 
 
+def collated_latin(c: Column | str) -> Column:
+    """``c`` as older single-byte tables compare it: case and trailing blanks don't count, accents do."""
+    return F.collate(F.rtrim(_col(c)), CI)
+
+
 def normalize_name(c: Column | str) -> Column:
     """Upper-case, then strip leading and trailing spaces (U+0020) only.
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfare.schema import FOREIGN_KEYS, TABLES, ForeignKey
+from wayfare.session import materialize
 
 Tables = Mapping[str, DataFrame]
 
@@ -38,7 +39,11 @@ def _union(frames: Sequence[DataFrame]) -> DataFrame | None:
 
 def cascade_keys(tables: Tables, table: str, keys: DataFrame,
                  references: Sequence[ForeignKey] = FOREIGN_KEYS) -> dict[str, DataFrame]:
-    """Removed keys per table (one ``key`` column each) when ``keys`` of ``table`` go."""
+    """Removed keys per table (one ``key`` column each) when ``keys`` of ``table`` go.
+
+    A table that is reached again (tables may refer to each other in a circle,
+    or to themselves) is followed only while it loses further rows.
+    """
     removed = {table: keys.select(F.col(keys.columns[0]).alias("key")).distinct()}
     frontier = [table]
     while frontier:
@@ -50,8 +55,13 @@ def cascade_keys(tables: Tables, table: str, keys: DataFrame,
             gone = (child.join(removed[parent].withColumnRenamed("key", fk.column), fk.column,
                                "left_semi")
                     .select(F.col(TABLES[fk.child].key).alias("key")))
-            removed[fk.child] = (gone if fk.child not in removed
-                                 else removed[fk.child].unionByName(gone)).distinct()
+            if fk.child in removed:
+                further = materialize(gone.join(removed[fk.child], "key", "left_anti").distinct())
+                if further.isEmpty():
+                    continue
+                removed[fk.child] = materialize(removed[fk.child].unionByName(further))
+            else:
+                removed[fk.child] = gone.distinct()
             frontier.append(fk.child)
     return removed
 

@@ -53,9 +53,14 @@ def check_not_null(tables: Tables, names: Sequence[str] = CHECKED_TABLES) -> Dat
     return _union(parts)
 
 
-def repeated_keys(df: DataFrame, table: str, key: str) -> DataFrame:
-    """(table_name, key_value, occurrences) for non-NULL keys on two or more rows."""
-    return (df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("key_value"))
+def repeated_keys(df: DataFrame, table: str, key: str | Sequence[str]) -> DataFrame:
+    """(table_name, key_value, occurrences) for non-NULL keys on two or more rows.
+
+    The ``key_value`` of a key of several columns is a struct of them.
+    """
+    columns = [key] if isinstance(key, str) else list(key)
+    value = F.col(columns[0]) if len(columns) == 1 else F.struct(*columns)
+    return (df.dropna(subset=columns).groupBy(value.alias("key_value"))
             .agg(F.count(F.lit(1)).alias("occurrences"))
             .where(F.col("occurrences") > 1)
             .select(F.lit(table).alias("table_name"), "key_value", "occurrences"))
@@ -101,6 +106,21 @@ def check_foreign_key(tables: Tables, keys: Sequence[ForeignKey] = FOREIGN_KEYS)
                    for fk in keys])
 
 
+def dangling_references(tables: Tables, table: str, keys: Sequence[ForeignKey] = FOREIGN_KEYS) -> DataFrame:
+    """(table_name, violations) per value that ``table`` refers to and no parent row holds.
+
+    All references of the table are read in one scan and counted per value
+    before they meet the parents' keys.
+    """
+    own = [fk for fk in keys if fk.child == table]
+    held = F.array(*[F.struct(F.lit(fk.column).alias("column"), F.col(fk.column).alias("value")) for fk in own])
+    counted = (tables[table].select(F.inline(held)).where("value is not null").groupBy("column", "value")
+               .agg(F.count(F.lit(1)).alias("violations")))
+    parents = _union([tables[fk.parent].select(F.lit(fk.column).alias("column"), F.col(fk.parent_key).alias("value"))
+                      for fk in own])
+    return counted.join(parents, ["column", "value"], "left_anti").select(F.lit(table).alias("table_name"), "violations")
+
+
 def over_length(df: DataFrame, table: str, widths: Mapping[str, int], key: str) -> DataFrame:
     """(table_name, column_name, row_id, length, max_length) for text over its width."""
     findings = F.array(*[
@@ -157,17 +177,15 @@ def row_rule_findings(df: DataFrame, table: str) -> DataFrame:
 def integrity_audit(tables: Tables) -> DataFrame:
     """(table_name, rule, violations) per table and rule with findings.
 
-    Row-level rules take one scan per table; key and reference rules add one
-    aggregation or anti-join each.
+    Row-level rules and references take one scan per table each; key rules add
+    one aggregation each.
     """
     unique_tables = F.element_at(F.split(F.col("rule"), r"\."), 1)
     row_tables = sorted(set(CHECKED_TABLES) | set(LENGTH_TABLES))
-    counted = [row_rule_findings(tables[t], t) for t in row_tables] + [
+    found = [row_rule_findings(tables[t], t) for t in row_tables] + [
         check_primary_key(tables).select("table_name", F.lit("primary_key").alias("rule")),
-        check_unique(tables).select(unique_tables.alias("table_name"),
-                                    F.lit("unique").alias("rule")),
-        check_foreign_key(tables).select(F.col("child_table").alias("table_name"),
-                                         F.lit("foreign_key").alias("rule")),
-    ]
-    return (_union(counted).groupBy("table_name", "rule")
-            .agg(F.count(F.lit(1)).alias("violations")))
+        check_unique(tables).select(unique_tables.alias("table_name"), F.lit("unique").alias("rule"))]
+    dangling = _union([dangling_references(tables, t) for t in dict.fromkeys(fk.child for fk in FOREIGN_KEYS)])
+    counted = _union(found).withColumn("violations", F.lit(1).cast("long")).unionByName(
+        dangling.withColumn("rule", F.lit("foreign_key")))
+    return counted.groupBy("table_name", "rule").agg(F.sum("violations").alias("violations"))

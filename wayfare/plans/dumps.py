@@ -26,8 +26,8 @@ from wayfare.functions.numbers import (boolean_from_text, decimal_from_text, int
 from wayfare.functions.text import char_length_rtrim, collated, normalize_name
 from wayfare.operators.keys import dense_ids
 from wayfare.operators.mutations import delete_and_reload
-from wayfare.schema import (COLUMN_DEFAULTS, FLIGHT_CLASSES, FLIGHT_DEFAULTS, FOREIGN_KEYS,
-                            NORMALIZED_COLUMNS, TABLES)
+from wayfare.schema import (COLUMN_DEFAULTS, FLIGHT_CLASSES, FOREIGN_KEYS, NORMALIZED_COLUMNS,
+                            TABLES)
 from wayfare.session import materialize, run_dir
 from wayfare.sources import dumps
 from wayfare.sources.tables import Tables, stage, swap_table, write_and_read, write_table
@@ -68,27 +68,31 @@ def flight_tuples_with_ids(lines: DataFrame) -> DataFrame:
     return rows.select("file_name", "line_no", "tuple_no", *typed, ok.alias("converts"))
 
 
-def flights_without_ids(lines: DataFrame) -> DataFrame:
-    """Multi-line flight tuples whose column list lacks fli_id, as full flight rows.
+def rows_with_defaults(lines: DataFrame, table: str) -> DataFrame:
+    """Column-list tuples for ``table`` that don't give its key, as rows without the key.
 
     Listed columns take their typed value (an explicit NULL stays NULL);
     omitted columns take their declared defaults. ``converts`` tells whether
     every given value fits its column's type.
     """
+    spec = TABLES[table]
     batches = dumps.as_text(lines).batches.where(
-        (F.lower("table_name") == "flights")
-        & ~F.map_contains_key("field_map", "fli_id"))
+        (F.lower("table_name") == table) & ~F.map_contains_key("field_map", spec.key))
     cols, ok = [], F.lit(True)
-    for name, dtype in TABLES["flights"].columns[1:]:
+    for name, dtype in spec.columns[1:]:
         raw = F.try_element_at("field_map", F.lit(name))
         given = convert(raw, dtype)
         ok = ok & (raw.isNull() | given.isNotNull())
-        default = F.lit(FLIGHT_DEFAULTS.get(name)).cast(dtype)
-        cols.append(F.when(F.map_contains_key("field_map", name), given)
-                    .otherwise(default).alias(name))
+        default = F.lit(COLUMN_DEFAULTS.get(table, {}).get(name)).cast(dtype)
+        cols.append(F.when(F.map_contains_key("field_map", name), given).otherwise(default).alias(name))
     return batches.select("file_name", "line_no", *cols, ok.alias("converts"))
 
 
+def flights_without_ids(lines: DataFrame) -> DataFrame:
+    """Column-list flight tuples without ids, as full flight rows."""
+    return rows_with_defaults(lines, "flights")
+
+
 def flight_high_water_mark(lines: DataFrame, flights: DataFrame) -> int:
     """Largest flight id in the table and in dump tuples that carry ids."""
     rows = dumps.as_text(lines).rows.where(F.lower("table_name") == "flights")
