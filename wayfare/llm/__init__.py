@@ -2,8 +2,9 @@
 
 Each module holds one operator and the job that applies it to stored tables:
 near-duplicate search, language identification, URL filtering, toxicity and
-quality scoring, line deduplication, benchmark decontamination, source mixing
-and n-gram scoring. Nothing else in the library depends on this subpackage.
+quality scoring, line deduplication, benchmark decontamination, source mixing,
+n-gram scoring, importance resampling, main-text extraction and hard-negative
+mining. Nothing else in the library depends on this subpackage.
 """
 
 import sys
