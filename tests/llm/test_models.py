@@ -6,6 +6,8 @@ from itertools import pairwise
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.linalg import Vectors
 
 from wayfare.llm import hosts, languages, ngram_scores, quality, toxicity
 from wayfare.llm.near_vectors import near_vector_groups
@@ -100,6 +102,30 @@ def test_toxicity_keeps_the_true_shares_when_sampling(spark):
     assert abs(scores.where("doc_id % 40 < 2").first()["score"] - 0.5) < 0.1
 
 
+def test_quality_keeps_the_true_shares_when_sampling(spark):
+    # Half of the texts in capitals are bad, but few of all texts are.
+    rows = [(i, f"A LOUD LINE {i}." if i % 40 < 2 else f"A quiet line {i}.", int(i % 40 != 0)) for i in range(8000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    scores = quality.quality_scores(docs.drop("quality"), docs.drop("text"), sample_docs=1000)
+    loud = [r["score"] for r in scores.where("doc_id % 40 < 2").collect()]
+    assert abs(sum(loud) / len(loud) - 0.5) < 0.1
+
+
+def test_parsed_rules_are_the_forest_s(spark):
+    # The rules of a forest of one tree have to lead every row to the leaf that the tree takes.
+    rows = [(float(i % 7 > 3 and i % 5 < 2), Vectors.dense(i % 7, i % 5)) for i in range(200)]
+    df = spark.createDataFrame(rows, ["label", "features"])
+    forest = RandomForestClassifier(numTrees=1, maxDepth=3, seed=1, featureSubsetStrategy="all").fit(df)
+    rules = quality.tree_rules(forest.toDebugString)
+    leaves = [r for r in rules if not any(o != r and o[:len(r)] == r for o in rules)]
+    groups = {}
+    for r in forest.transform(df).collect():
+        held = [leaf for leaf in leaves if all((r["features"][i] <= limit) == (sign == "<=") for i, sign, limit in leaf)]
+        assert len(held) == 1
+        groups.setdefault(held[0], set()).add(tuple(r["probability"]))
+    assert len(groups) > 2 and all(len(found) == 1 for found in groups.values())
+
+
 def test_trie_round_trip():
     random = np.random.default_rng(3)
     pairs = np.unique(np.concatenate([random.integers(0, 2**63, 3000, np.uint64) << np.uint64(1),

@@ -18,7 +18,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfare.llm.samples import balanced_sample, remainder
+from wayfare.llm.samples import balanced_sample, remainder, rows_stood_for
 from wayfare.session import materialize
 from wayfare.sources.tables import table_path
 
@@ -72,18 +72,21 @@ def rule_holds(rule: Rule, statistics: list[Column]) -> Column:
 
 def fit_rules(points: DataFrame, names: list[str], trees: int = 20, depth: int = 3,
               penalty: float = 0.002) -> tuple[float, list[tuple[Rule, float]]]:
-    """The intercept and the weighted rules that tell ``label`` 1 from 0."""
+    """The intercept and the weighted rules that tell ``label`` 1 from 0.
+
+    Each point counts ``stands_for`` times.
+    """
     columns = [F.col(n) for n in names]
-    vectors = points.select("label", array_to_vector(F.array(*columns)).alias("features"))
-    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=7,
+    vectors = points.select("label", "stands_for", array_to_vector(F.array(*columns)).alias("features"))
+    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=7, weightCol="stands_for",
                                     featureSubsetStrategy="onethird").fit(vectors)
     rules = tree_rules(forest.toDebugString)
     if not rules:
         return 0.0, []
     held = F.array(*[rule_holds(r, columns).cast("double") for r in rules])
-    matched = materialize(points.select("label", array_to_vector(held).alias("features")))
+    matched = materialize(points.select("label", "stands_for", array_to_vector(held).alias("features")))
     lasso = LogisticRegression(elasticNetParam=1.0, regParam=penalty, standardization=False,
-                               maxIter=60).fit(matched)
+                               weightCol="stands_for", maxIter=60).fit(matched)
     weights = [(r, float(w)) for r, w in zip(rules, lasso.coefficients) if w]
     return float(lasso.intercept), weights
 
@@ -94,17 +97,21 @@ def quality_scores(docs: DataFrame, labels: DataFrame, sample_docs: int = 10_000
     ``score`` is the probability of the label ``quality``, and ``predicted``
     is 1 from 0.3 on, so that a document is turned down only on clear
     evidence. A fifth of the documents is held out; the rules are learned from
-    about ``sample_docs`` labelled documents of either kind among the rest.
+    about ``sample_docs`` labelled documents of either kind among the rest,
+    weighted so that both kinds keep their true shares.
     Null texts score as empty ones. If the labelled documents are all of one
     kind, every score is 1.
     """
     held_out = F.coalesce(remainder("doc_id", 5) == 0, F.lit(False))
     labelled = labels.where("quality in (0, 1)").select("doc_id", "quality").where(~held_out)
     chosen = balanced_sample(labelled, "quality", sample_docs)
+    stands_for = F.lit(1.0)
+    for value, count in rows_stood_for(labelled, chosen, "quality").items():
+        stands_for = F.when(F.col("quality") == value, count).otherwise(stands_for)
     statistics = text_statistics(F.col("text"))
     names = list(statistics)
     points = materialize(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-                         .select(F.col("quality").cast("double").alias("label"),
+                         .select(F.col("quality").cast("double").alias("label"), stands_for.alias("stands_for"),
                                  *[c.alias(n) for n, c in statistics.items()]))
     if points.select("label").distinct().count() < 2:
         score = F.lit(1.0)
