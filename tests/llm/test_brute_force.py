@@ -29,6 +29,13 @@ def test_fingerprints_equal_a_plain_version():
         assert near_texts.text_fingerprint(text) & (2 ** 64 - 1) == plain_fingerprint(text)
 
 
+def test_few_strangers_are_compared(spark):
+    rng = random.Random(9)
+    prints = spark.createDataFrame([(rng.getrandbits(64) - 2 ** 63,) for _ in range(20_000)], "bits long")
+    # 200 million pairs, of which 1 in 60 million agrees in a half but for one bit.
+    assert near_texts.close_candidates(prints).count() < 30
+
+
 def plain_hits(text, items, window):
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(LOWER))
     hit, found = set(), set()

@@ -12,7 +12,11 @@ counts are divided into ``d // 2 + 1`` parts, two fingerprints at most ``d``
 bits apart have a part in which their counts differ by one step at most.
 A range join on the grid of count vectors finds exactly those: each
 fingerprint meets the ones in its own cell and in the cells one step away.
-The pairs found are then compared bit by bit, so the links are exact.
+
+One differing bit changes one segment and leaves the part's others equal bit
+by bit, so cells also tell apart which bit makes up a count of one. That
+leaves far fewer strangers in a cell and loses no link. The pairs found are
+then compared bit by bit, so the links are exact.
 
 Copies collapse into one fingerprint before the search, so a large group of
 copies costs one row.
@@ -73,7 +77,10 @@ def _signed(mask: int) -> Column:
 
 
 def _cells(counts: Column, parts: int) -> tuple[Column, Column]:
-    """Per part of the count vector: its own cell, and the cells one step below it."""
+    """Per part of the count vector: its own cell, and the cells one step below it.
+
+    A segment's count is 0, 2, or one of 1 and 3, which both stand for one set bit.
+    """
     own, below = [], []
     for part in range(parts):
         segments = range(part, SEGMENTS, parts)
@@ -81,32 +88,37 @@ def _cells(counts: Column, parts: int) -> tuple[Column, Column]:
         own.append(F.struct(F.lit(part).alias("part"), cell.alias("cell")))
         for s in segments:
             count = F.shiftrightunsigned(counts, 2 * s).bitwiseAND(F.lit(3))
-            # One step down turns a count of 1 into 0, and a count of 2 into 1.
-            changed = F.when(count == 1, _signed(1 << 2 * s)).when(count == 2, _signed(3 << 2 * s))
-            below.append(F.when(count > 0, F.struct(F.lit(part).alias("part"),
-                                                    cell.bitwiseXOR(changed).alias("cell"))))
+            # A single set bit goes away; of two set bits either one may stay.
+            for one in (1, 3):
+                changed = F.when(count == one, _signed(one << 2 * s)).when(count == 2, _signed((2 ^ one) << 2 * s))
+                below.append(F.when(changed.isNotNull(), F.struct(F.lit(part).alias("part"),
+                                                                  cell.bitwiseXOR(changed).alias("cell"))))
     return F.array(*own), F.array_compact(F.array(*below))
 
 
-def linked_fingerprints(prints: DataFrame, max_bits: int = 3) -> DataFrame:
-    """Every pair ``(a, b)`` of distinct fingerprints at most ``max_bits`` apart.
+def close_candidates(prints: DataFrame, max_bits: int = 3) -> DataFrame:
+    """Pairs ``(a, b)`` that hold every two fingerprints at most ``max_bits`` apart.
 
-    ``prints`` has one column of distinct 64-bit integers. A pair may be
-    returned more than once, and in either order.
+    Other pairs are rare: the two agree in a whole part but for one bit.
     """
     bits = prints.select(F.col(f"`{prints.columns[0]}`").alias("bits"))
     upper, low = F.shiftrightunsigned("bits", 1), F.lit(_LOW_BITS)
-    twos = F.shiftleft(F.col("bits").bitwiseAND(upper).bitwiseAND(low), 1)
     ones = F.col("bits").bitwiseXOR(upper).bitwiseAND(low)
-    counts = bits.select("bits", twos.bitwiseOR(ones).alias("counts"))
+    counts = bits.select("bits", F.shiftleft(upper.bitwiseAND(low), 1).bitwiseOR(ones).alias("counts"))
     own, below = _cells(F.col("counts"), max_bits // 2 + 1)
     here = counts.select(F.col("bits").alias("a"), F.inline(own))
     near = counts.select(F.col("bits").alias("b"), F.lit(False).alias("same"), F.inline(below))
     near = near.union(here.select("a", F.lit(True), "part", "cell"))
-    return (here.join(near, ["part", "cell"])
-            .where((~F.col("same") | (F.col("a") < F.col("b")))
-                   & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits))
-            .select("a", "b"))
+    return here.join(near, ["part", "cell"]).where(~F.col("same") | (F.col("a") < F.col("b"))).select("a", "b")
+
+
+def linked_fingerprints(prints: DataFrame, max_bits: int = 3) -> DataFrame:
+    """Every pair ``(a, b)`` of distinct fingerprints at most ``max_bits`` apart.
+
+    ``prints`` has one column of distinct 64-bit integers. A pair may be
+    returned more than once, and in either order.
+    """
+    return close_candidates(prints, max_bits).where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
 
 
 def near_text_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
