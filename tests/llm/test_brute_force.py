@@ -86,10 +86,10 @@ def test_ranks_equal_a_plain_pagerank(spark):
     rng = random.Random(7)
     edges = sorted({(f"h{rng.randint(0, 9)}", f"h{rng.randint(0, 9)}") for _ in range(25)})
     edges = [(a, b) for a, b in edges if a != b]
-    seeds = {"allow": ["h1", "h2"], "block": ["h3"]}
+    seeds = {"allow": {"h1": 1.0, "h2": 0.25}, "block": {"h3": 0.5}}
     expected = {}
-    for kind, moves in (("allow", edges), ("block", [(b, a) for a, b in edges])):
-        start = {h: 1 / len(seeds[kind]) for h in seeds[kind]}
+    for kind, start in seeds.items():
+        moves = [(b, a) for a, b in edges] if kind == "block" else edges
         rank = dict(start)
         for _ in range(15):
             following = {h: (1 - hosts.DAMPING) * r for h, r in start.items()}
@@ -99,7 +99,8 @@ def test_ranks_equal_a_plain_pagerank(spark):
             rank = following
         expected[kind] = rank
     got = hosts.spread_trust(spark.createDataFrame(edges, "source string, target string"), spark.createDataFrame(
-        [(h, kind) for kind, own in seeds.items() for h in own], "host string, kind string")).collect()
+        [(h, kind, w) for kind, own in seeds.items() for h, w in own.items()],
+        "host string, kind string, weight double")).collect()
     for r in got:
         assert r["trust"] == pytest.approx(expected["allow"].get(r["host"], 0))
         assert r["distrust"] == pytest.approx(expected["block"].get(r["host"], 0))

@@ -47,11 +47,25 @@ def test_url_rules(spark):
 def test_distrust_runs_against_the_links(spark):
     edges = spark.createDataFrame([("links", "bad"), ("bad", "linked"), ("good", "fine")],
                                   "source string, target string")
-    seeds = spark.createDataFrame([("bad", "block"), ("good", "allow")], "host string, kind string")
+    seeds = spark.createDataFrame([("bad", "block", 1.0), ("good", "allow", 1.0)],
+                                  "host string, kind string, weight double")
     got = {r["host"]: (r["trust"] > 0, r["distrust"] > 0) for r in hosts.spread_trust(edges, seeds).collect()}
     assert got == {"bad": (False, True), "links": (False, True), "good": (True, False), "fine": (True, False)}
 
 
+def test_urls_without_a_rule_follow_their_neighbourhood(spark):
+    def links(*targets):
+        return "".join(f'<a href="https://{t}/">x</a>' for t in targets)
+
+    pages = spark.createDataFrame([
+        (1, "http://bad1.net/fr/", ""), (2, "http://bad2.net/es/", ""),
+        (3, "http://fan.org/", links("bad1.net", "bad2.net")), (4, "http://once.org/", links("bad3.net", "good.com")), (5, "http://good.com/", ""),
+        (6, "http://bad3.net/fr/", ""), (7, "http://alone.org/", ""), (8, "http://bad1.net/de/", ""),
+        (9, "http://bad1.net/fr/2", "")], "page_id long, url string, html string")
+    got = {r["host"]: r["verdict"] for r in hosts.judge_urls(pages).where("rule is null").collect()}
+    assert got == {"fan.org": "block", "bad1.net": "block", "once.org": "allow", "alone.org": "allow"}
+
+
 def test_segmentations_are_summed():
     pieces = ["▁", "▁a", "a", "b", "ab"]
     shares = np.array([[0.1], [0.2], [0.3], [0.15], [0.25]])

@@ -1,12 +1,14 @@
 """URL filtering by host rules and by trust spread over the link graph.
 
 Rules name hosts and path beginnings to allow or block. Urls that no rule
-covers are judged by their host's neighbourhood in the link graph. Trust
-starts at hosts whose pages the rules mostly allow and follows links forward:
-good hosts tend to link to good ones. Distrust starts at hosts whose pages
-the rules mostly block and follows links backward: those who link to bad
-hosts are suspect. Both are personalised PageRanks, computed side by side as
-joins over host edges, and a host is blocked if distrust outweighs trust.
+covers are judged by their host's neighbourhood in the link graph. Each host
+starts with the shares of its pages that the rules allow, block and say
+nothing about. What is allowed spreads as trust and follows links forward:
+good hosts tend to link to good ones. What is blocked spreads as distrust and
+follows links backward: those who link to bad hosts are suspect. Both are
+personalised PageRanks, computed side by side as joins over host edges. Pages
+without a rule stay with their host as a counterweight, so one blocked page
+doesn't condemn a large host. A host is blocked if distrust outweighs the rest.
 
 Edges are the links between hosts found in the pages, and a link in each
 direction between a host and the domain above it.
@@ -79,12 +81,11 @@ def host_edges(pages: DataFrame) -> DataFrame:
 def spread_trust(edges: DataFrame, seeds: DataFrame, rounds: int = 15) -> DataFrame:
     """``(host, trust, distrust)`` after ``rounds`` steps from the seeds.
 
-    ``seeds`` holds ``host`` and ``kind``, which is ``allow`` or ``block``.
-    Each kind starts with a total of 1, shared evenly by its seeds.
+    ``seeds`` holds ``host``, ``kind`` and ``weight``, with one row per host
+    and kind. The kind ``allow`` spreads along the links as trust, and
+    ``block`` against them as distrust.
     """
-    kinds = seeds.groupBy("kind").agg(F.count("*").alias("hosts"))
-    start = materialize(seeds.join(F.broadcast(kinds), "kind")
-                        .select("kind", "host", (1 / F.col("hosts")).alias("rank")))
+    start = materialize(seeds.select("kind", "host", F.col("weight").cast("double").alias("rank")))
     steps = (edges.select(F.lit("allow").alias("kind"), F.col("source").alias("host"),
                           F.col("target").alias("next"))
              .union(edges.select(F.lit("block"), "target", "source")))
@@ -110,21 +111,21 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES,
     """``(page_id, host, path, rule, verdict, distrust)`` for every row of ``pages``.
 
     The longest matching rule decides. Without one, the url is blocked if
-    distrust makes up more than ``max_distrust`` of what its host has of trust
-    and distrust; hosts that neither reaches are allowed. A null url, or one
-    without ``://``, has an empty host and is allowed.
+    distrust makes up more than ``max_distrust`` of its host's trust, distrust and
+    pages without a rule.
+    A null url, or one without ``://``, has an empty host and is allowed.
     """
     host, path = url_host(F.col("url")), url_path(F.col("url"))
     judged = (pages.select("page_id", host.alias("host"), path.alias("path"))
               .withColumn("match", matching_rule(F.col("host"), F.col("path"), rules)))
     verdict = F.col("match.verdict")
-    shares = judged.where("host != ''").groupBy("host").agg(
-        F.avg((F.coalesce(verdict, F.lit("")) == "allow").cast("int")).alias("allow"),
-        F.avg((F.coalesce(verdict, F.lit("")) == "block").cast("int")).alias("block"))
-    seeds = shares.select("host", F.when(F.col("allow") > 0.5, "allow").when(
-        F.col("block") > 0.5, "block").alias("kind")).where("kind is not null")
-    ranks = spread_trust(materialize(host_edges(pages)), seeds)
-    part = ranks.select("host", (F.col("distrust") / (F.col("trust") + F.col("distrust"))).alias("distrust"))
+    shares = materialize(judged.where("host != ''").groupBy("host").agg(
+        *(F.avg((F.coalesce(verdict, F.lit("none")) == kind).cast("int")).alias(kind)
+          for kind in ("allow", "block", "none"))))
+    seeds = shares.unpivot("host", ["allow", "block"], "kind", "weight").where("weight > 0")
+    ranks = spread_trust(materialize(host_edges(pages)), seeds).join(shares, "host")
+    rest = F.col("trust") + (1 - DAMPING) * F.col("none")
+    part = ranks.select("host", (F.col("distrust") / (F.col("distrust") + rest)).alias("distrust"))
     return (judged.join(part, "host", "left")
             .select("page_id", "host", "path", F.col("match.rule").alias("rule"),
                     F.coalesce(verdict, F.when(F.col("distrust") > max_distrust, "block").otherwise("allow"))
