@@ -35,6 +35,8 @@ RULES = (
 )
 DAMPING = 0.85
 _CHECKPOINT_EVERY = 5
+# A host with more than one in this many pages is large, so there are never more large hosts than this.
+_LARGE_HOSTS = 1000
 
 
 def _lower(text: Column) -> Column:
@@ -119,18 +121,23 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES,
     judged = (pages.select("page_id", host.alias("host"), path.alias("path"))
               .withColumn("match", matching_rule(F.col("host"), F.col("path"), rules)))
     verdict = F.col("match.verdict")
-    shares = materialize(judged.where("host != ''").groupBy("host").agg(
-        *(F.avg((F.coalesce(verdict, F.lit("none")) == kind).cast("int")).alias(kind)
+    shares = materialize(judged.groupBy("host").agg(
+        F.count("*").alias("pages"), *(F.avg((F.coalesce(verdict, F.lit("none")) == kind).cast("int")).alias(kind)
           for kind in ("allow", "block", "none"))))
     seeds = shares.unpivot("host", ["allow", "block"], "kind", "weight").where("weight > 0")
-    ranks = spread_trust(materialize(host_edges(pages)), seeds).join(shares, "host")
+    ranks = shares.join(spread_trust(materialize(host_edges(pages)), seeds), "host", "left").fillna(0.0)
     rest = F.col("trust") + (1 - DAMPING) * F.col("none")
-    part = ranks.select("host", (F.col("distrust") / (F.col("distrust") + rest)).alias("distrust"))
-    return (judged.join(part, "host", "left")
-            .select("page_id", "host", "path", F.col("match.rule").alias("rule"),
-                    F.coalesce(verdict, F.when(F.col("distrust") > max_distrust, "block").otherwise("allow"))
-                    .alias("verdict"),
-                    F.coalesce("distrust", F.lit(0.0)).alias("distrust")))
+    total = shares.agg(F.sum("pages")).first()[0] or 0
+    part = materialize(ranks.select("host", (F.col("distrust") / (F.col("distrust") + rest)).alias("distrust"),
+                                    (F.col("pages") * _LARGE_HOSTS > total).alias("large")))
+    # Pages of large hosts stay where they are, so no task gets all pages of such a host.
+    large = F.broadcast(part.where("large").drop("large"))
+    scored = judged.join(large, "host").union(
+        judged.join(large, "host", "left_anti").join(part.where("not large").drop("large"), "host"))
+    return scored.select(
+        "page_id", "host", "path", F.col("match.rule").alias("rule"),
+        F.coalesce(verdict, F.when(F.col("distrust") > max_distrust, "block").otherwise("allow")).alias("verdict"),
+        "distrust")
 
 
 def judge_urls_job(spark: SparkSession, root: str) -> DataFrame:
