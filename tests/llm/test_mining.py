@@ -147,3 +147,13 @@ def test_main_text_of_pages(spark):
 def test_the_tree_learns_its_labels(spark):
     tree = main_text.train_tree(spark)
     assert all(main_text.belongs(tree, features) == (label == 1) for label, features in main_text.labelled_blocks())
+
+
+def test_anchors_are_not_broadcast(spark):
+    rows = [(i, i % 3, [float(i), 1.0], i % 2 == 0) for i in range(60)]
+    table = spark.createDataFrame(rows, "id long, label long, vector array<double>, is_anchor boolean")
+    windows = F.array(F.lit(-10 ** 9), F.lit(10 ** 9)).cast("array<long>").alias("windows")
+    blocks = hard_negatives._packed(table.select("id", "label", "vector", windows), 16, by_label=True)
+    found = hard_negatives._search(blocks, table.where("is_anchor").select("id", "label", "vector", windows), 2, True)
+    assert len(found.collect()) == 60
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()

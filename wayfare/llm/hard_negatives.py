@@ -32,6 +32,7 @@ LEAF_ROWS = 64
 FAN_OUT = 16
 BLOCK_ROWS = 4096
 ANCHOR_ROWS = 512
+LANES = 128  # every anchor is sent to each lane, so more lanes mean more copies of the anchors
 _PACK = "length int, label long, ids binary, labels binary, vectors binary, windows binary"
 _FOUND = "anchor_id long, low long, high long, other_id long, score long"
 _LONG = 2 ** 63 - 1
@@ -166,7 +167,7 @@ def _search(blocks: DataFrame, anchors: DataFrame, k: int, same_label: bool) ->
 
     Without windows the whole range of scores is searched.
     """
-    lanes = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lanes = min(LANES, int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     groups = _packed(anchors, ANCHOR_ROWS, by_label=False)
     # Blocks are dealt to lanes, and every group of anchors visits all of them.
     visitors = groups.select("length", F.col("ids").alias("anchor_ids"), F.col("labels").alias("anchor_labels"),
@@ -195,7 +196,9 @@ def _search(blocks: DataFrame, anchors: DataFrame, k: int, same_label: bool) ->
                                     "other_id": found[hit], "score": scores[hit]})
 
     # A fixed number of partitions: the work lies in the search, not in the bytes.
-    found = (dealt.repartition(lanes, "length", "lane").join(visitors, ["length", "lane"])
+    # A merge join: Spark takes the anchors for small, as it doesn't count their copies,
+    # and would gather them all on the driver to broadcast them.
+    found = (dealt.repartition(lanes, "length", "lane").join(visitors.hint("merge"), ["length", "lane"])
              .mapInPandas(visit, _FOUND))
     best = Window.partitionBy("anchor_id", "low", "high").orderBy(F.desc("score"), "other_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
