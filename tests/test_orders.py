@@ -6,6 +6,7 @@ from decimal import Decimal as D
 import pytest
 
 from tests.conftest import assert_matches_sql, data_set, rows_of
+from wayfare import session
 from wayfare.plans import orders
 
 CASES = [
@@ -31,3 +32,11 @@ def test_day_orders_name_what_differs(spark):
                                     (4, D(1), D(1), day, 1, 1)], schema)
     assert rows_of(orders.reconcile_day_orders(reported, booked)) == [
         (1, "match", ()), (2, "differs", ("order_amount", "advance_amount")), (3, "missing", ())]
+
+
+def test_pairs_of_larger_tables_take_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 20)
+    lines = spark.createDataFrame([(i // 4, i % 5) for i in range(200)], "l_orderkey long, l_partkey long")
+    got = orders.products_bought_together(lines)
+    assert got.rdd.getNumPartitions() > 20
+    assert rows_of(got) == [(a, b, 30, 40, 40) for a in range(5) for b in range(a + 1, 5)]

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfare.functions.numbers import integer_from_text
+from wayfare.session import spread
 from wayfare.sources.tables import table_path
 
 COMPARED = ("order_amount", "advance_amount", "order_date", "customer_id", "agent_id")
+PAIRS_PER_LINE = 3  # roughly, for orders of about seven products; only sets how many tasks share the pairs
 
 CATEGORY_SALES_BY_MONTH_SQL = """
 SELECT CAST(date_trunc('month', o_orderdate) AS DATE) AS month, p_type AS category,
@@ -58,16 +60,22 @@ def category_sales_by_month(lineitem: DataFrame, orders: DataFrame, part: DataFr
 
 
 def products_bought_together(lineitem: DataFrame) -> DataFrame:
-    """Every pair of products that an order holds, with the orders of both and of each."""
-    held = lineitem.where("l_partkey is not null").select("l_orderkey", "l_partkey").distinct()
-    pairs = (held.withColumnRenamed("l_partkey", "product_a")
-             .join(held.withColumnRenamed("l_partkey", "product_b"), "l_orderkey")
-             .where("product_a < product_b")
-             .groupBy("product_a", "product_b").agg(F.count("*").alias("orders")))
+    """Every pair of products that an order holds, with the orders of both and of each.
+
+    Each product takes its number of orders along into the pairs, which far
+    outnumber the order lines and so are shuffled only once.
+    """
+    rows = lineitem.count()
+    held = spread(lineitem.where("l_partkey is not null").select("l_orderkey", "l_partkey"),
+                  rows, "l_orderkey").distinct()
     uses = held.groupBy("l_partkey").agg(F.count("*").alias("n"))
-    return (pairs.join(uses.toDF("product_a", "orders_a"), "product_a")
-            .join(uses.toDF("product_b", "orders_b"), "product_b")
-            .select("product_a", "product_b", "orders", "orders_a", "orders_b"))
+    used = spread(held.join(uses, "l_partkey"), rows, "l_orderkey")
+    pairs = (used.toDF("product_a", "l_orderkey", "orders_a")
+             .join(used.toDF("product_b", "l_orderkey", "orders_b"), "l_orderkey")
+             .where("product_a < product_b").select("product_a", "product_b", "orders_a", "orders_b"))
+    return (spread(pairs, PAIRS_PER_LINE * rows, "product_a", "product_b")
+            .groupBy("product_a", "product_b")
+            .agg(F.count("*").alias("orders"), F.min("orders_a").alias("orders_a"), F.min("orders_b").alias("orders_b")))
 
 
 def reconcile_day_orders(reported: DataFrame, booked: DataFrame) -> DataFrame:

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 # The setting that names the shared folder for job outputs.
 OUTPUT_DIR = "spark.wayfare.output.dir"
 
+# Rows of one task where a job deals out a large table itself.
+TASK_ROWS = 250_000
+
 # Settings every job relies on: adaptive execution (runtime re-planning,
 # skew-join splitting, partition coalescing), ANSI SQL semantics, UTC, and a
 # state store that keeps large streaming state on local disk, not the heap.
@@ -79,6 +82,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def spread(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """``df`` dealt out by ``keys`` over one partition per ``TASK_ROWS`` of its ``rows``.
+
+    Adaptive execution leaves these partitions as they are, so what a task sorts
+    or groups does not grow with the table.
+    """
+    return df.repartition(rows // TASK_ROWS + 1, *keys)
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for the outputs of one run of one job.
 
