@@ -13,6 +13,13 @@ OUTPUT_DIR = "spark.wayfare.output.dir"
 # Rows of one task where a job deals out a large table itself.
 TASK_ROWS = 250_000
 
+# Rows of one task where it only counts or sums them by a key.
+GROUPED_ROWS = 1_000_000
+
+# Up to so many shuffle partitions Spark writes rows straight to a file for each;
+# with more, a task holds and sorts what it writes in memory.
+DIRECT_PARTITIONS = 200
+
 # Settings every job relies on: adaptive execution (runtime re-planning,
 # skew-join splitting, partition coalescing), ANSI SQL semantics, UTC, and a
 # state store that keeps large streaming state on local disk, not the heap.
@@ -91,6 +98,11 @@ def spread(df: DataFrame, rows: int, *keys: str) -> DataFrame:
     return df.repartition(rows // TASK_ROWS + 1, *keys)
 
 
+def task_count(rows: int) -> int:
+    """How many tasks share ``rows`` rows so that neither writing nor grouping them takes much memory."""
+    return min(rows // GROUPED_ROWS + 1, DIRECT_PARTITIONS)
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for the outputs of one run of one job.
 

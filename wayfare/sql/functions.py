@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfare.plans.lists import NO_CITIES, NO_PACKAGES
+from wayfare.session import task_count
 from wayfare.sources.tables import Tables
 
 LIST_TABLES = ("packages", "cities", "hotels", "countries", "continents")
@@ -46,13 +47,21 @@ JOIN cities ci ON ci.id_country = n.ctry_id
 WHERE collate(k.cont_name, '{CI_AI}') = collate(p_name, '{CI_AI}')
 """
 
+# Some customers and packages hold a large share of all bookings. So prices are looked
+# up in a hash table, without sorting bookings by package, and sums are taken per
+# customer and slice of packages before they are taken per customer. {tasks} grows with
+# the bookings, so what one task groups or sorts does not.
 _SPEND_BODY = """
-SELECT c.cust_id AS customer_id, concat(c.cust_name, ' ', c.cust_surname) AS name,
-       CAST(count(*) AS BIGINT) AS bookings,
-       CAST(sum(p.pack_price) AS DECIMAL(20,2)) AS total_spent
-FROM bookings b
-JOIN customers c ON b.book_customer_id = c.cust_id
-JOIN packages p ON b.book_package_id = p.pack_id
+SELECT /*+ SHUFFLE_HASH(c) */ c.cust_id AS customer_id, concat(c.cust_name, ' ', c.cust_surname) AS name,
+       CAST(sum(s.bookings) AS BIGINT) AS bookings,
+       CAST(sum(s.spent) AS DECIMAL(20,2)) AS total_spent
+FROM (SELECT /*+ REPARTITION({tasks}, customer) */ customer, bookings, spent
+      FROM (SELECT customer, slice, count(*) AS bookings, sum(price) AS spent
+            FROM (SELECT /*+ SHUFFLE_HASH(p), REPARTITION({tasks}, customer, slice) */
+                         b.book_customer_id AS customer, b.book_package_id % 64 AS slice, p.pack_price AS price
+                  FROM bookings b JOIN packages p ON b.book_package_id = p.pack_id)
+            GROUP BY customer, slice)) s
+JOIN customers c ON s.customer = c.cust_id
 {where}
 GROUP BY c.cust_id, c.cust_name, c.cust_surname
 """
@@ -62,13 +71,13 @@ _SPEND_COLUMNS = "customer_id BIGINT, name STRING, bookings BIGINT, total_spent
 CUSTOMER_STATUS_FN = f"""
 CREATE OR REPLACE TEMPORARY FUNCTION customer_status(p_cust_id BIGINT)
 RETURNS TABLE ({_SPEND_COLUMNS})
-RETURN {_SPEND_BODY.format(where="WHERE b.book_customer_id = p_cust_id")}
+RETURN {_SPEND_BODY.replace("{where}", "WHERE c.cust_id = p_cust_id")}
 """
 
 CUSTOMER_STATUS_ALL_FN = f"""
 CREATE OR REPLACE TEMPORARY FUNCTION customer_status_all()
 RETURNS TABLE ({_SPEND_COLUMNS})
-RETURN {_SPEND_BODY.format(where="")}
+RETURN {_SPEND_BODY.replace("{where}", "")}
 """
 
 PACKAGE_STATUS_FN = """
@@ -100,8 +109,9 @@ def register_list_functions(spark: SparkSession, tables: Tables) -> None:
 def register_report_functions(spark: SparkSession, tables: Tables) -> None:
     """Register views of the report tables and the three table functions."""
     register_views(tables, REPORT_TABLES)
+    tasks = task_count(tables["bookings"].count())
     for ddl in (CUSTOMER_STATUS_FN, CUSTOMER_STATUS_ALL_FN, PACKAGE_STATUS_FN):
-        spark.sql(ddl)
+        spark.sql(ddl.replace("{tasks}", str(tasks)))
 
 
 def sql_list_functions_job(spark: SparkSession, root: str) -> DataFrame:
