@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_matches_sql, data_set, rows_of
+from wayfare import session
 from wayfare.functions.text import collated_latin
 from wayfare.operators import constraints as C
 from wayfare.plans import checks
@@ -76,3 +77,16 @@ def test_old_tables_compare_accents_but_not_trailing_blanks(spark):
     row = spark.range(1).select(*[collated_latin(F.lit(a)) == collated_latin(F.lit(b))
                                   for a, b in (("Rome  ", "ROME"), ("Rôme", "Rome"), (" Rome", "Rome"))]).first()
     assert tuple(row) == (True, False, False)
+
+
+def test_references_and_keys_are_dealt_out_by_the_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(session, "GROUPED_ROWS", 10)
+    # Buses and drivers made up for the test: drivers 0 to 19 exist, the rest and NULL don't.
+    buses = spark.range(30).selectExpr("id % 25 as bus_id", "if(id = 29, null, id) as driver_id")
+    employees = spark.range(20).selectExpr("id as emp_id").unionByName(spark.createDataFrame([(None,)], "emp_id long"))
+    dangling = C.dangling_references({"buses": buses, "employees": employees}, "buses")
+    assert rows_of(dangling) == [("buses", 1)] * 9
+    assert dangling.rdd.getNumPartitions() == 6
+    repeated = C.repeated_keys(buses, "buses", "bus_id")
+    assert rows_of(repeated) == [("buses", i, 2) for i in range(5)]
+    assert repeated.rdd.getNumPartitions() == 4

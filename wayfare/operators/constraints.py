@@ -7,9 +7,9 @@ break; the caller decides whether to fail or to set the rows aside.
 * Row rules (required values, text widths, allowed values) need one pass
   over a table and no shuffle: every row yields an array of its findings,
   which is filtered and exploded.
-* Key rules (primary keys, unique names) count rows per key, a partial
-  aggregate that Spark combines map-side, so a hot key costs one row per
-  task before the shuffle.
+* Key rules (primary keys, unique names) count rows per key. Primary keys
+  are nearly all different, so they are first dealt out over enough tasks
+  that none has to hold many of them.
 * References are anti-joins of the child's non-NULL values against the
   parent's distinct keys.
 """
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from wayfare.functions.text import char_length_rtrim, collated
 from wayfare.schema import (CHECKED_TABLES, FLIGHT_CLASSES, FOREIGN_KEYS, KEYED_TABLES, TABLES,
                             UNIQUE_RULES, ForeignKey, UniqueRule)
+from wayfare.session import task_count
 
 Tables = Mapping[str, DataFrame]
 
@@ -60,7 +61,8 @@ def repeated_keys(df: DataFrame, table: str, key: str | Sequence[str]) -> DataFr
     """
     columns = [key] if isinstance(key, str) else list(key)
     value = F.col(columns[0]) if len(columns) == 1 else F.struct(*columns)
-    return (df.dropna(subset=columns).groupBy(value.alias("key_value"))
+    keys = df.dropna(subset=columns).select(value.alias("key_value"))
+    return (keys.repartition(task_count(df.count()), "key_value").groupBy("key_value")
             .agg(F.count(F.lit(1)).alias("occurrences"))
             .where(F.col("occurrences") > 1)
             .select(F.lit(table).alias("table_name"), "key_value", "occurrences"))
@@ -109,16 +111,18 @@ def check_foreign_key(tables: Tables, keys: Sequence[ForeignKey] = FOREIGN_KEYS)
 def dangling_references(tables: Tables, table: str, keys: Sequence[ForeignKey] = FOREIGN_KEYS) -> DataFrame:
     """(table_name, violations) per value that ``table`` refers to and no parent row holds.
 
-    All references of the table are read in one scan and counted per value
-    before they meet the parents' keys.
+    All references of the table are read in one scan. They meet the parents' keys
+    in one grouping, dealt out by value so that a task's groups don't grow with the tables.
     """
     own = [fk for fk in keys if fk.child == table]
-    held = F.array(*[F.struct(F.lit(fk.column).alias("column"), F.col(fk.column).alias("value")) for fk in own])
-    counted = (tables[table].select(F.inline(held)).where("value is not null").groupBy("column", "value")
-               .agg(F.count(F.lit(1)).alias("violations")))
-    parents = _union([tables[fk.parent].select(F.lit(fk.column).alias("column"), F.col(fk.parent_key).alias("value"))
-                      for fk in own])
-    return counted.join(parents, ["column", "value"], "left_anti").select(F.lit(table).alias("table_name"), "violations")
+    held = F.array(*[F.struct(F.lit(i).alias("reference"), F.col(fk.column).alias("value")) for i, fk in enumerate(own)])
+    used = tables[table].select(F.inline(held)).where("value is not null").withColumn("used", F.lit(1).cast("long"))
+    known = _union([tables[fk.parent].select(F.lit(i).alias("reference"), F.col(fk.parent_key).alias("value"))
+                    for i, fk in enumerate(own)]).where("value is not null").withColumn("used", F.lit(None).cast("long"))
+    rows = len(own) * tables[table].count() + sum(tables[fk.parent].count() for fk in own)
+    return (used.unionByName(known).repartition(task_count(rows), "reference", "value").groupBy("reference", "value")
+            .agg(F.sum("used").alias("violations"), F.count_if(F.col("used").isNull()).alias("parents"))
+            .where("parents = 0").select(F.lit(table).alias("table_name"), "violations"))
 
 
 def over_length(df: DataFrame, table: str, widths: Mapping[str, int], key: str) -> DataFrame:
