@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_matches_sql, data_set, rows_of
+from wayfare.operators import table_keys
 from wayfare.operators.compare import changed_rows
 from wayfare.operators.layout import cluster_by_all
 from wayfare.operators.table_keys import find_table_keys
@@ -45,6 +46,26 @@ def test_keys_of_small_tables(spark):
     assert find_table_keys({"e": empty}).count() == 0
 
 
+def test_few_column_sets_are_confirmed_on_every_row(spark, monkeypatch):
+    n = F.col("id")
+    rows = spark.range(20_000).select(
+        # Only the last two rows agree in "near".
+        F.least(n, F.lit(19_998)).alias("near"), (n % 7).alias("a"), (n % 11).alias("b"), (n % 13).alias("c"),
+        (n % 17).cast("string").alias("d"), F.when(n > 0, n).alias("gap"), n.alias("k"))
+    confirmed, search = [], table_keys._disproved
+
+    def recorded(searched, sets, size, expected, share=1):
+        if expected > len(sets) * 1_000 and share == 1:
+            confirmed.extend(sets)
+        return search(searched, sets, size, expected, share)
+
+    monkeypatch.setattr(table_keys, "FIRST_ROWS", 1_000)
+    monkeypatch.setattr(table_keys, "_disproved", recorded)
+    found = {k for _, k in rows_of(find_table_keys({"t": rows.unionByName(rows.limit(50))}))}
+    assert found == {"k", "near,a", "near,b", "near,c", "near,d"}
+    assert len(confirmed) < 10
+
+
 def test_changed_rows_turn_one_table_into_the_other(spark):
     before = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (3, "c"), (None, "n"), (12, "x")], "k int, v string")
     after = spark.createDataFrame([(1, "a"), (2, None), (2, None), (3, "C"), (12, "x"), (25, None)], "k int, v string")
