@@ -1,8 +1,11 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tests import plain_dump_reader
 from tests.conftest import data_set, rows_of
+from wayfare import session
 from wayfare.plans import dumps as D
+from wayfare.schema import TABLES
 from wayfare.sources import dumps
 from wayfare.sources.tables import Tables
 
@@ -92,6 +95,25 @@ def test_accepted_plus_rejected_hotels_are_the_candidates(spark, name):
                for r in added)
 
 
+def test_tuples_that_share_a_value_do_not_meet_in_one_task(spark, monkeypatch):
+    # Dump lines made up for the test: flights without ids, from one city that exists and one that doesn't.
+    head = "INSERT INTO flights (fli_start_point, fli_end_point, fli_start_time, fli_end_time, fli_class) VALUES"
+    lines = [head] + [f"({1 if i % 2 else 77},{i % 9 + 1},'2019-01-01 08:00','2019-01-01 10:00','First')," for i in range(2000)]
+    df = spark.createDataFrame([("f", i, x) for i, x in enumerate(lines)], "file_name string, line_no long, line string")
+    tables = {"cities": spark.range(1, 10).withColumnRenamed("id", "cit_id"),
+              "flights": spark.createDataFrame([], TABLES["flights"].struct)}
+    monkeypatch.setattr(session, "TASK_ROWS", 200)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = D.dump_candidates(df, "flights", tables).groupBy(F.spark_partition_id().alias("task"), "rule").count().collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert {rule: sum(r["count"] for r in found if r["rule"] == rule) for rule in (None, "foreign_key")} == {
+        None: 1000, "foreign_key": 1000}
+    assert max(sum(r["count"] for r in found if r["task"] == t) for t in {r["task"] for r in found}) < 500
+
+
 def test_load_is_resumable(spark, tmp_path):
     root = data_set("sf0.001")
     t = Tables(spark, root)

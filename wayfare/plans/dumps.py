@@ -28,7 +28,7 @@ from wayfare.operators.keys import dense_ids
 from wayfare.operators.mutations import delete_and_reload
 from wayfare.schema import (COLUMN_DEFAULTS, FLIGHT_CLASSES, FOREIGN_KEYS, NORMALIZED_COLUMNS,
                             TABLES)
-from wayfare.session import materialize, run_dir
+from wayfare.session import materialize, run_dir, spread
 from wayfare.sources import dumps
 from wayfare.sources.tables import Tables, stage, swap_table, write_and_read, write_table
 
@@ -193,6 +193,31 @@ def _given_by_name(text: dumps.DumpText, table: str) -> DataFrame:
     return by_position.unionByName(by_name)
 
 
+# Values that more than one in so many rows hold are looked up apart from the others.
+SHARED_BY = 1000
+
+
+def look_up(checked: DataFrame, found: DataFrame, column: str, rows: DataFrame, count: int) -> DataFrame:
+    """``checked`` left-joined with ``found``, which holds each value of ``column`` once.
+
+    Many tuples may have no value there, or all the same one. They don't meet in
+    one task: their few values are sent to every task, and they are dealt out by
+    their place in the dumps. ``rows`` are the ``count`` tuples to find these values in.
+    """
+    extra = [c for c in found.columns if c != column]
+    shared = (rows.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_rows"))
+              .where(F.col("_rows") * SHARED_BY > count).join(found, column, "left")
+              .select(column, F.lit(True).alias("_shared"), *[F.col(c).alias(f"_shared{c}") for c in extra]))
+    marked = checked.join(F.broadcast(shared), column, "left")
+    apart = F.col(column).isNull() | F.col("_shared").isNotNull()
+    dealt = marked.withColumns({
+        "_value": F.when(~apart, F.col(column)),
+        "_deal": F.when(apart, F.xxhash64("file_name", "line_no", "tuple_no")).otherwise(F.xxhash64(column))})
+    single = found.select(F.col(column).alias("_value"), F.xxhash64(column).alias("_deal"), *extra)
+    return spread(dealt, count, "_value", "_deal").join(single, ["_value", "_deal"], "left").select(
+        *checked.columns, *[F.coalesce(c, f"_shared{c}").alias(c) for c in extra])
+
+
 def dump_candidates(text: dumps.DumpText | DataFrame, table: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every tuple for ``table``, typed, with the first rule that it breaks (or NULL).
 
@@ -218,13 +243,14 @@ def dump_candidates(text: dumps.DumpText | DataFrame, table: str, tables: Mappin
     place = F.struct("file_name", "line_no", "tuple_no")
     first = (rows.where(F.col(spec.key).isNotNull()).groupBy(spec.key).agg(F.min(place).alias("_first"))
              .join(tables[table].select(spec.key, F.lit(True).alias("_stored")).distinct(), spec.key, "left"))
-    checked = rows.join(first, spec.key, "left")
+    count = rows.count()
+    checked = look_up(rows, first, spec.key, rows, count)
     dangling = F.lit(False)
     for fk in FOREIGN_KEYS:
         if fk.child == table:
             keys = tables[fk.parent].select(F.col(fk.parent_key).alias(fk.column),
                                             F.lit(True).alias(f"_{fk.column}")).distinct()
-            checked = checked.join(keys, fk.column, "left")
+            checked = look_up(checked, keys, fk.column, rows, count)
             dangling = dangling | (F.col(fk.column).isNotNull() & F.col(f"_{fk.column}").isNull())
     missing, too_long, outside = F.lit(False), F.lit(False), F.lit(False)
     for column in spec.required:
